@@ -16,7 +16,7 @@ from carepulse.operators.campaigns import (
 )
 from carepulse.operators.enrichment import CAMPAIGN_COLUMNS, enrich_campaigns
 from carepulse.plans import _sql as q
-from carepulse.sources import read_table, write_table
+from carepulse.sources import read_table, source_tag, table_location, write_table
 
 CLEAN = q.CLEAN_CAMPAIGN_DAYS
 
@@ -29,8 +29,14 @@ def campaign_daily_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw deliveries into one clean row per campaign day and write the clean
     table partitioned by report_date (a later load of a day replaces it)."""
     days = clean_days(spark, data_dir)
+    # One clean table per source folder; reloading a source replaces only its days.
+    location = f"{table_location(spark, 'campaign_days_clean')}/{source_tag(data_dir)}"
     written = write_table(
-        days.repartition("report_date"), "campaign_days_clean", partition_by=["report_date"], replace_partitions=True
+        days.repartition("report_date"),
+        "campaign_days_clean",
+        partition_by=["report_date"],
+        location=location,
+        replace_partitions=True,
     )
     return written.select(*days.columns)
 

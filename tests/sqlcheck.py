@@ -1,4 +1,4 @@
-"""Run registered jobs and compare them with their DuckDB reference SQL."""
+"""Compare a Spark DataFrame with DuckDB SQL over the same raw tables."""
 
 from __future__ import annotations
 
