@@ -290,3 +290,49 @@ FROM (SELECT task_id, min(event_time) AS completed_at FROM task_events
       WHERE event_type = 'status_change' AND {q.has('new_status', 'complete')} GROUP BY 1) d
 JOIN tasks k USING (task_id)
 """
+
+
+def blocker_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every task waiting on another, the task blocking it at the root of its
+    dependency chain and the chain's length; null for chains that enter a cycle."""
+    from carepulse.operators.graph import chain_roots
+
+    return chain_roots(_tasks(spark, data_dir))
+
+
+BLOCKER_CHAIN_ROOTS_SQL = """
+WITH RECURSIVE walk(task_id, cur, depth, seen) AS (
+  SELECT task_id, depends_on, 1, [task_id] FROM tasks WHERE depends_on IS NOT NULL
+  UNION ALL
+  SELECT w.task_id, t.depends_on, w.depth + 1, list_append(w.seen, w.cur)
+  FROM walk w JOIN tasks t ON t.task_id = w.cur
+  WHERE t.depends_on IS NOT NULL AND NOT list_contains(w.seen, w.cur)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY depth DESC) AS rn FROM walk)
+         WHERE rn = 1)
+SELECT l.task_id,
+  CASE WHEN t.task_id IS NULL OR t.depends_on IS NULL THEN l.cur END AS root_id,
+  CAST(CASE WHEN t.task_id IS NULL OR t.depends_on IS NULL THEN l.depth END AS INTEGER) AS depth
+FROM last l LEFT JOIN tasks t ON t.task_id = l.cur
+"""
+
+
+def blocked_impact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task that others wait on (directly or through others): how many distinct
+    tasks wait on it and their total financial impact. Referenced but unknown task
+    ids are included, since tasks wait on them too."""
+    from carepulse.operators.graph import waiting_rollup
+
+    return waiting_rollup(_tasks(spark, data_dir))
+
+
+BLOCKED_IMPACT_ROLLUP_SQL = f"""
+WITH RECURSIVE reach(src, cur, seen) AS (
+  SELECT task_id, depends_on, [task_id] FROM tasks WHERE depends_on IS NOT NULL
+  UNION ALL
+  SELECT r.src, t.depends_on, list_append(r.seen, r.cur)
+  FROM reach r JOIN tasks t ON t.task_id = r.cur
+  WHERE t.depends_on IS NOT NULL AND NOT list_contains(r.seen, r.cur)),
+pairs AS (SELECT DISTINCT src, cur FROM reach WHERE src <> cur)
+SELECT p.cur AS task_id, count(*) AS n_waiting, sum({q.n('t.financial_impact')}) AS impact_waiting
+FROM pairs p JOIN tasks t ON t.task_id = p.src GROUP BY 1
+"""

@@ -55,6 +55,8 @@ JOBS = [
     (loans.debt_service_by_lender, loans.DEBT_SERVICE_BY_LENDER_SQL),
     (portfolio.portfolio_summary, portfolio.PORTFOLIO_SUMMARY_SQL),
     (events.event_volume_by_day, events.EVENT_VOLUME_BY_DAY_SQL),
+    (tasks.blocker_chain_roots, tasks.BLOCKER_CHAIN_ROOTS_SQL),
+    (tasks.blocked_impact_rollup, tasks.BLOCKED_IMPACT_ROLLUP_SQL),
 ]
 
 
