@@ -17,9 +17,15 @@ def group_key(c: ColumnOrName) -> Column:
     return F.when(v.isNull() | (v == ""), F.lit(UNKNOWN)).otherwise(v)
 
 
+def trim_text(c: ColumnOrName) -> Column:
+    """Text without leading and trailing whitespace, Unicode spaces included (a
+    no-break space typed after a word is trimmed like an ordinary space)."""
+    return F.regexp_replace(col(c), "(?U)^\\s+|\\s+$", "")
+
+
 def state_code(c: ColumnOrName) -> Column:
     """A postal state code as typed, trimmed and upper-cased (null stays null)."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(trim_text(c))
 
 
 def state_group(c: ColumnOrName) -> Column:
@@ -30,7 +36,7 @@ def state_group(c: ColumnOrName) -> Column:
 
 def channel_name(c: ColumnOrName) -> Column:
     """A marketing channel trimmed and lower-cased, so spellings merge."""
-    return F.lower(F.trim(col(c)))
+    return F.lower(trim_text(c))
 
 
 def _pattern(words: tuple[str, ...]) -> str:

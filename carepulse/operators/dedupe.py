@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.numeric import ColumnOrName, col
+from carepulse.functions.text import trim_text
 
 # Legal-form words dropped from the end of a practice name by the duplicate rule.
 DROPPED_SUFFIXES = ("pc", "llc")
@@ -20,7 +21,7 @@ DROPPED_SUFFIXES = ("pc", "llc")
 
 def _words(text: Column) -> Column:
     """Lower-cased words of a name, periods and commas removed, spaces collapsed."""
-    cleaned = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), "[.,]", ""), "\\s+", " "))
+    cleaned = trim_text(F.regexp_replace(F.regexp_replace(F.lower(text), "[.,]", ""), "(?U)\\s+", " "))
     return F.split(cleaned, " ")
 
 
@@ -41,8 +42,8 @@ def with_match_key(leads: DataFrame) -> DataFrame:
     return leads.withColumns(
         {
             "_name_key": practice_name_key("practice_name"),
-            "_state_key": F.upper(F.trim(col("state"))),
-            "_city_key": F.lower(F.trim(col("city"))),
+            "_state_key": F.upper(trim_text("state")),
+            "_city_key": F.lower(trim_text("city")),
         }
     )
 

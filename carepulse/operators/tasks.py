@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.numeric import col
+from carepulse.functions.text import trim_text
 
 # Which event type changes which task field, and the event column holding the new value.
 FIELD_EVENTS: dict[str, tuple[str, str]] = {
@@ -72,7 +73,7 @@ def unknown_task_events(tasks: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trim_text(c) == "")
 
 
 def quarantine_reason(known_task: Column) -> Column:

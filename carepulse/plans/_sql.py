@@ -81,12 +81,17 @@ def open_status(status: str) -> str:
     return f"(NOT {has(status, 'complete', 'closed', 'cancelled')})"
 
 
+def trim(x: str) -> str:
+    """Text without leading and trailing Unicode whitespace."""
+    return f"regexp_replace({x}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')"
+
+
 def state(x: str) -> str:
-    return f"upper(trim({x}))"
+    return f"upper({trim(x)})"
 
 
 def state_unknown(x: str) -> str:
-    return f"(CASE WHEN {x} IS NULL OR trim({x}) = '' THEN 'Unknown' ELSE upper(trim({x})) END)"
+    return f"(CASE WHEN {x} IS NULL OR {trim(x)} = '' THEN 'Unknown' ELSE upper({trim(x)}) END)"
 
 
 CLEAN_CAMPAIGN_DAYS = """

@@ -109,7 +109,7 @@ SELECT channel, spend, leads, {q.r('spend', 'leads')} AS cost_per_lead,
   {q.r('spend', 'qualified_leads')} AS cost_per_qualified_lead,
   {q.r('spend', 'patients_acquired')} AS cost_per_patient,
   {q.r('spend', 'trial_patients_enrolled')} AS cost_per_trial_patient
-FROM (SELECT {q.unknown('lower(trim(channel))')} AS channel, {_SUMS} FROM ({CLEAN}) GROUP BY 1)
+FROM (SELECT {q.unknown('lower(' + q.trim('channel') + ')')} AS channel, {_SUMS} FROM ({CLEAN}) GROUP BY 1)
 """
 
 
@@ -134,7 +134,7 @@ def campaign_monthly_roas(spark: SparkSession, data_dir: str) -> DataFrame:
 CAMPAIGN_MONTHLY_ROAS_SQL = f"""
 SELECT channel, month, spend, revenue_generated, {q.r('revenue_generated', 'spend')} AS roas,
        {q.r('revenue_generated - spend', 'spend')} AS roi
-FROM (SELECT lower(trim(channel)) AS channel, CAST(date_trunc('month', report_date) AS DATE) AS month,
+FROM (SELECT lower({q.trim('channel')}) AS channel, CAST(date_trunc('month', report_date) AS DATE) AS month,
              sum({q.n('spend')}) AS spend, sum({q.n('revenue_generated')}) AS revenue_generated
       FROM ({CLEAN}) GROUP BY 1, 2)
 """
@@ -190,7 +190,7 @@ def channel_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANNEL_MONTH_OVER_MONTH_SQL = f"""
-WITH m AS (SELECT lower(trim(channel)) AS channel, CAST(date_trunc('month', report_date) AS DATE) AS month,
+WITH m AS (SELECT lower({q.trim('channel')}) AS channel, CAST(date_trunc('month', report_date) AS DATE) AS month,
                   sum({q.n('spend')}) AS spend, CAST(sum({q.n('leads')}) AS BIGINT) AS leads
            FROM ({CLEAN}) GROUP BY 1, 2)
 SELECT a.channel, a.month, a.spend, a.leads, b.spend AS prev_spend, b.leads AS prev_leads,

@@ -186,7 +186,7 @@ TOP_LEADS_BY_STATE_SQL = f"""
 SELECT state, rank, lead_id, acquisition_score FROM (
   SELECT {q.state('state')} AS state, lead_id, acquisition_score,
     CAST(row_number() OVER (PARTITION BY {q.state('state')} ORDER BY acquisition_score DESC, lead_id) AS INTEGER) AS rank
-  FROM ({LEAD_BOOK_SQL}) WHERE state IS NOT NULL AND trim(state) <> '') WHERE rank <= 5
+  FROM ({LEAD_BOOK_SQL}) WHERE state IS NOT NULL AND state <> '') WHERE rank <= 5
 """
 
 
@@ -312,7 +312,8 @@ def lead_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _practice_name_key(x: str) -> str:
-    words = f"string_split(trim(regexp_replace(regexp_replace(lower({x}), '[.,]', '', 'g'), '\\s+', ' ', 'g')), ' ')"
+    collapsed = f"regexp_replace(regexp_replace(lower({x}), '[.,]', '', 'g'), '[\\s\\pZ]+', ' ', 'g')"
+    words = f"string_split({q.trim(collapsed)}, ' ')"
     dropped = (
         f"(CASE WHEN {words}[-1] IN ('pc', 'llc') THEN list_slice({words}, 1, len({words}) - 1) ELSE {words} END)"
     )
@@ -320,8 +321,8 @@ def _practice_name_key(x: str) -> str:
 
 
 LEAD_DEDUPE_SQL = f"""
-WITH k AS (SELECT lead_id, {_practice_name_key('practice_name')} AS nk, upper(trim(state)) AS sk,
-                  lower(trim(city)) AS ck FROM practice_leads),
+WITH k AS (SELECT lead_id, {_practice_name_key('practice_name')} AS nk, upper({q.trim('state')}) AS sk,
+                  lower({q.trim('city')}) AS ck FROM practice_leads),
 g AS (SELECT nk, sk, ck, min(lead_id) AS survivor_id, count(*) AS c FROM k
       WHERE nk IS NOT NULL AND sk IS NOT NULL AND ck IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1)
 SELECT k.lead_id, g.survivor_id FROM k JOIN g USING (nk, sk, ck)

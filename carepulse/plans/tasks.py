@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.dates import date_lit, days_overdue, is_open, resolve_as_of
 from carepulse.functions.numeric import col, num
-from carepulse.functions.text import group_key, has_any, tone
+from carepulse.functions.text import group_key, has_any, tone, trim_text
 from carepulse.operators import aggregates, reports
 from carepulse.operators.scoring import task_priority_score
 from carepulse.operators.tasks import (
@@ -253,15 +253,15 @@ def task_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(bad, "task_events_quarantine")
 
 
-TASK_EVENT_QUARANTINE_SQL = """
+TASK_EVENT_QUARANTINE_SQL = f"""
 SELECT DISTINCT event_id, task_id, reason FROM (
   SELECT e.event_id, e.task_id, CASE
     WHEN k.task_id IS NULL THEN 'unknown_task'
-    WHEN e.event_type = 'status_change' AND (e.new_status IS NULL OR trim(e.new_status) = '') THEN 'empty_status'
+    WHEN e.event_type = 'status_change' AND (e.new_status IS NULL OR {q.trim('e.new_status')} = '') THEN 'empty_status'
     WHEN e.event_type = 'due_change' AND e.new_due_date IS NULL THEN 'missing_due_date'
     WHEN e.event_type = 'impact_change' AND (e.new_financial_impact IS NULL OR e.new_financial_impact < 0)
       THEN 'bad_impact'
-    WHEN e.event_type = 'comment' AND (e.comment IS NULL OR trim(e.comment) = '') THEN 'empty_comment'
+    WHEN e.event_type = 'comment' AND (e.comment IS NULL OR {q.trim('e.comment')} = '') THEN 'empty_comment'
   END AS reason
   FROM task_events e LEFT JOIN tasks k USING (task_id)) WHERE reason IS NOT NULL
 """
@@ -336,3 +336,140 @@ pairs AS (SELECT DISTINCT src, cur FROM reach WHERE src <> cur)
 SELECT p.cur AS task_id, count(*) AS n_waiting, sum({q.n('t.financial_impact')}) AS impact_waiting
 FROM pairs p JOIN tasks t ON t.task_id = p.src GROUP BY 1
 """
+
+
+def status_events(events: DataFrame, with_null_status: bool = True) -> DataFrame:
+    """Status changes of the log, each event once (copies removed by a shuffle on
+    event_id, which spreads evenly whatever the task skew)."""
+    s = events.where(col("event_type") == "status_change")
+    if not with_null_status:
+        s = s.where(col("new_status").isNotNull())
+    return s.dropDuplicates(["event_id"])
+
+
+def task_status_durations(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Hours each task spent in each status (trimmed, lower-cased; empty reads as
+    'unknown') up to a cut-off instant, from its status-change history: each change
+    opens an interval ending at the task's next change or at the cut-off."""
+    from carepulse.functions.dates import instant_lit, resolve_cutoff
+    from carepulse.operators.sequence import with_neighbors
+
+    cutoff = instant_lit(resolve_cutoff(spark, as_of))
+    events = status_events(read_table(spark, data_dir, "task_events"), with_null_status=False)
+    events = events.where(col("event_time") < cutoff).select("event_id", "task_id", "event_time", "new_status")
+    linked = with_neighbors(events, "task_id", "event_time", "event_id", [])
+    ends = F.coalesce(col("next.t"), cutoff)
+    label = F.lower(trim_text("new_status"))
+    return (
+        linked.select(
+            "task_id",
+            F.when(label == "", F.lit("unknown")).otherwise(label).alias("status"),
+            ((F.unix_micros(ends) - F.unix_micros("event_time")) / F.lit(3_600_000_000.0)).alias("_hours"),
+        )
+        .groupBy("task_id", "status")
+        .agg(F.sum("_hours").alias("hours"), F.count(F.lit(1)).alias("n_entries"))
+    )
+
+
+TASK_STATUS_DURATIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (event_id) * FROM task_events
+           WHERE event_type = 'status_change' AND new_status IS NOT NULL
+             AND event_time < CAST(current_date AS TIMESTAMPTZ)),
+o AS (SELECT task_id, CASE WHEN {q.trim('new_status')} = '' THEN 'unknown' ELSE lower({q.trim('new_status')}) END AS status,
+        event_time, coalesce(lead(event_time) OVER (PARTITION BY task_id ORDER BY event_time, event_id),
+                             CAST(current_date AS TIMESTAMPTZ)) AS ends FROM s)
+SELECT task_id, status, sum(epoch_us(ends) - epoch_us(event_time)) / 3600000000e0 AS hours, count(*) AS n_entries
+FROM o GROUP BY 1, 2
+"""
+
+
+def blocked_alerts(events: DataFrame) -> DataFrame:
+    """Status changes into a blocked status: new_status contains 'blocked' (case
+    ignored) and the task's previous status change did not, or there was none."""
+    from carepulse.operators.sequence import with_neighbors
+
+    changes = status_events(events).select("event_id", "task_id", "event_time", "new_status")
+    linked = with_neighbors(changes, "task_id", "event_time", "event_id", ["new_status"])
+    return linked.where(has_any("new_status", "blocked") & ~has_any(col("prev.new_status"), "blocked")).select(
+        "event_id", "task_id", "event_time", "new_status"
+    )
+
+
+BLOCKED_ALERTS_SQL = f"""
+SELECT event_id, task_id, event_time, new_status FROM (
+  SELECT *, lag(new_status) OVER (PARTITION BY task_id ORDER BY event_time, event_id) AS prev_status
+  FROM (SELECT DISTINCT ON (event_id) * FROM task_events WHERE event_type = 'status_change'))
+WHERE {q.has('new_status', 'blocked')} AND NOT {q.has('prev_status', 'blocked')}
+"""
+
+# Month ends of the overdue trend: the last day of each month from January 2024 to
+# December 2026.
+TREND_FIRST_MONTH, TREND_MONTHS = dt.date(2024, 1, 1), 36
+
+
+def task_overdue_trend(
+    spark: SparkSession, data_dir: str, first_month: dt.date = TREND_FIRST_MONTH, months: int = TREND_MONTHS
+) -> DataFrame:
+    """Open and overdue tasks at each month end, replaying the change log.
+
+    The state of a task at month end M applies every change made up to M (midnight
+    UTC starting that day) to its snapshot row. Changes are first reduced to the
+    latest change per (task, month, field), a partial aggregate; then each task fans
+    out to one row per month end (a fixed fan-out) and a running max over at most
+    `months` rows per task carries the latest change forward.
+    """
+    from carepulse.operators.tasks import latest_changes
+
+    tasks = _tasks(spark, data_dir)
+    events = read_table(spark, data_dir, "task_events")
+    # Month index of a change: the first month end M with event_time <= M 00:00 UTC.
+    day_before = F.date_from_unix_date(
+        F.floor((F.unix_micros("event_time") - F.lit(1)) / F.lit(86_400_000_000)).cast("int")
+    )
+    month_end = F.last_day(F.date_add(day_before, 1))
+    first = F.lit(first_month)
+    idx = (F.year(month_end) - F.year(first)) * 12 + (F.month(month_end) - F.month(first))
+    staged = events.withColumn("m", idx).where(col("m") < months)
+    staged = staged.withColumn("m", F.greatest(col("m"), F.lit(0)))
+    per_month = latest_changes(staged, ["task_id", "m"])
+    grid = tasks.select(
+        "task_id", "status", "due_date", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("m")
+    )
+    w = Window.partitionBy("task_id").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = grid.join(per_month, ["task_id", "m"], "left").withColumns(
+        {f"_{f}": F.max(f"_{f}").over(w) for f in ("status", "due_date")}
+    )
+    m_end = F.last_day(F.add_months(first, col("m").cast("int")))
+    status = F.when(col("_status").isNotNull(), col("_status.v")).otherwise(col("status"))
+    due = F.when(col("_due_date").isNotNull(), col("_due_date.v")).otherwise(col("due_date"))
+    return (
+        carried.select(
+            m_end.alias("month_end"),
+            is_open(status).alias("_open"),
+            (days_overdue(due, status, m_end) > 0).alias("_overdue"),
+        )
+        .groupBy("month_end")
+        .agg(F.count_if("_open").alias("n_open"), F.count_if("_overdue").alias("n_overdue"))
+    )
+
+
+TASK_OVERDUE_TREND_SQL = f"""
+WITH m AS (SELECT CAST(last_day(d) AS DATE) AS month_end
+           FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH) g(d)),
+e AS (SELECT DISTINCT ON (event_id) * FROM task_events),
+l AS (SELECT * FROM (
+        SELECT m.month_end, e.task_id, e.event_type, e.new_status, e.new_due_date,
+          row_number() OVER (PARTITION BY m.month_end, e.task_id, e.event_type
+                             ORDER BY e.event_time DESC, e.event_id DESC) AS rn
+        FROM e JOIN m ON e.event_time <= CAST(m.month_end AS TIMESTAMPTZ)
+        WHERE e.event_type IN ('status_change', 'due_change')) WHERE rn = 1),
+st AS (SELECT m.month_end, t.task_id,
+         CASE WHEN s.task_id IS NOT NULL THEN s.new_status ELSE t.status END AS status,
+         CASE WHEN d.task_id IS NOT NULL THEN d.new_due_date ELSE t.due_date END AS due_date
+       FROM tasks t CROSS JOIN m
+       LEFT JOIN l s ON s.task_id = t.task_id AND s.month_end = m.month_end AND s.event_type = 'status_change'
+       LEFT JOIN l d ON d.task_id = t.task_id AND d.month_end = m.month_end AND d.event_type = 'due_change')
+SELECT month_end, count(*) FILTER (WHERE {q.open_status('status')}) AS n_open,
+       count(*) FILTER (WHERE {q.days_overdue('due_date', 'status', 'month_end')} > 0) AS n_overdue
+FROM st GROUP BY 1
+"""

@@ -57,9 +57,20 @@ JOBS = [
     (events.event_volume_by_day, events.EVENT_VOLUME_BY_DAY_SQL),
     (tasks.blocker_chain_roots, tasks.BLOCKER_CHAIN_ROOTS_SQL),
     (tasks.blocked_impact_rollup, tasks.BLOCKED_IMPACT_ROLLUP_SQL),
+    (tasks.task_status_durations, tasks.TASK_STATUS_DURATIONS_SQL),
+    (tasks.task_overdue_trend, tasks.TASK_OVERDUE_TREND_SQL),
 ]
 
 
+def blocked_alerts_job(spark, data_dir):
+    from carepulse.sources import read_table
+
+    return tasks.blocked_alerts(read_table(spark, data_dir, "task_events"))
+
+
+JOBS.append((blocked_alerts_job, tasks.BLOCKED_ALERTS_SQL))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
