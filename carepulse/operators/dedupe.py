@@ -62,3 +62,95 @@ def survivor_map(leads: DataFrame) -> DataFrame:
         .where(col("_n") > 1)
     )
     return keyed.join(groups, keys).select("lead_id", "survivor_id")
+
+
+# Abbreviations spelled out before names are compared, and designation words that
+# carry no identity (legal forms, titles) dropped from practice names.
+ABBREVIATIONS = {
+    "med": "medicine",
+    "ctr": "center",
+    "cntr": "center",
+    "assoc": "associates",
+    "assocs": "associates",
+    "fam": "family",
+    "hlth": "health",
+    "grp": "group",
+    "intl": "international",
+    "st": "saint",
+    "&": "and",
+}
+DESIGNATIONS = ("pc", "llc", "pllc", "inc", "pa", "md", "do", "ltd", "corp", "co", "the", "of", "and")
+
+
+def name_tokens(name: ColumnOrName) -> Column:
+    """Comparable words of a practice name: lower case, punctuation removed,
+    abbreviations spelled out, designation words dropped, sorted and distinct (so
+    word order does not matter)."""
+    text = F.regexp_replace(F.lower(col(name)), "[.'’]", "")
+    text = F.regexp_replace(text, "&", " & ")
+    text = F.regexp_replace(text, "[^\\p{L}\\p{N}&]+", " ")
+    words = F.split(trim_text(text), " ")
+    mapping = F.create_map(*[F.lit(x) for kv in ABBREVIATIONS.items() for x in kv])
+    spelled = F.transform(words, lambda w: F.coalesce(F.element_at(mapping, w), w))
+    kept = F.filter(spelled, lambda w: (w != "") & ~w.isin(*DESIGNATIONS))
+    return F.array_sort(F.array_distinct(kept))
+
+
+def fuzzy_keys(df: DataFrame, name: str, state: str) -> DataFrame:
+    """Append the two match keys: ``_name_key`` (the comparable words) and
+    ``_sound_key`` (their Soundex codes, catching misspellings), plus ``_state``."""
+    tokens = name_tokens(name)
+    return df.withColumns(
+        {
+            "_state": F.upper(trim_text(state)),
+            "_name_key": F.array_join(tokens, " "),
+            "_sound_key": F.array_join(F.array_sort(F.transform(tokens, lambda w: F.soundex(w))), " "),
+        }
+    )
+
+
+def _per_key(candidates: DataFrame, key: str) -> DataFrame:
+    """One row per (state, key): the smallest candidate id, the second smallest, its
+    name and the number of candidates. Aggregates only; no pairs are formed."""
+    first = candidates.groupBy("_state", key).agg(
+        F.min("_id").alias("_m1"), F.count(F.lit(1)).alias("_n"), F.min_by("_name", "_id").alias("_name1")
+    )
+    second = (
+        candidates.join(first.select("_state", key, "_m1"), ["_state", key])
+        .where(col("_id") > col("_m1"))
+        .groupBy("_state", key)
+        .agg(F.min("_id").alias("_m2"), F.min_by("_name", "_id").alias("_name2"))
+    )
+    return first.join(second, ["_state", key], "left")
+
+
+def match_names(
+    probes: DataFrame, candidates: DataFrame, same_table: bool, source: str
+) -> DataFrame:
+    """Match probe records (_id, _name, _state) to candidate records by exact name key
+    first, then by sound key, within the same state. Each probe gets at most one
+    match: the smallest matching candidate id other than itself."""
+    out = None
+    for method, key in (("name_key", "_name_key"), ("phonetic", "_sound_key")):
+        table = _per_key(candidates, key)
+        hit = probes.join(table, ["_state", key])
+        pick_second = F.lit(same_table) & (col("_id") == col("_m1"))
+        hit = hit.select(
+            col("_id").alias("lead_id"),
+            F.lit(source).alias("source"),
+            F.when(pick_second, col("_m2")).otherwise(col("_m1")).alias("match_id"),
+            F.when(pick_second, col("_name2")).otherwise(col("_name1")).alias("match_name"),
+            F.lit(method).alias("method"),
+            col("_name").alias("_probe_name"),
+            (col("_n") - F.when(F.lit(same_table), F.lit(1)).otherwise(F.lit(0))).alias("n_candidates"),
+        ).where(col("match_id").isNotNull())
+        out = hit if out is None else out.unionByName(hit)
+    # Keep the name-key match when both methods found one.
+    best = out.withColumn("_rank", F.when(col("method") == "name_key", 0).otherwise(1))
+    first = best.groupBy("lead_id", "source").agg(F.min("_rank").alias("_rank"))
+    chosen = best.join(first, ["lead_id", "source", "_rank"])
+    a, b = F.lower(col("_probe_name")), F.lower(col("match_name"))
+    longest = F.greatest(F.length(a), F.length(b))
+    similarity = F.when(longest == 0, F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein(a, b) / longest)
+    return chosen.select("lead_id", "source", "match_id", "match_name", "method", similarity.alias("similarity"),
+                         "n_candidates")

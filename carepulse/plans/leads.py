@@ -346,3 +346,31 @@ __all__ = [
     "top_leads_by_state",
     "total_asking_price",
 ]
+
+
+def lead_match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match leads to practices already under MSO contract and to other leads despite
+    spelling differences in practice names (case, punctuation, abbreviations, legal
+    forms, word order, misspellings), within the same state.
+
+    Returns lead_id, source ('mso_contract' or 'lead'), match_id (the smallest matching
+    id), match_name, method ('name_key' or 'phonetic'), a 0-1 edit-distance
+    similarity of the two names and the number of candidates sharing the key.
+    """
+    from carepulse.operators.dedupe import fuzzy_keys, match_names
+
+    probes = fuzzy_keys(
+        _leads(spark, data_dir).select(col("lead_id").alias("_id"), col("practice_name").alias("_name"), "state"),
+        "_name",
+        "state",
+    ).where(col("_name_key") != "")
+    contracts = fuzzy_keys(
+        read_table(spark, data_dir, "mso_contracts").select(
+            col("contract_id").alias("_id"), col("client_name").alias("_name"), "state"
+        ),
+        "_name",
+        "state",
+    ).where(col("_name_key") != "")
+    return match_names(probes, contracts, False, "mso_contract").unionByName(
+        match_names(probes, probes, True, "lead")
+    )

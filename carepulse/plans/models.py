@@ -174,3 +174,74 @@ def campaign_spend_forecast(spark: SparkSession, data_dir: str, history_months:
         trend("_ap", "_bp", "_lp").alias("forecast_patients"),
         "months_used",
     )
+
+
+DELAY_FEATURES = [
+    "priority_points",
+    "log_impact",
+    "dependency_importance",
+    "waits_on_task",
+    "planned_days",
+    "n_status_changes",
+    "n_blocked",
+    "n_waiting",
+    "n_due_changes",
+]
+
+
+def task_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task: outcome so far and features from its snapshot and change history.
+
+    A task is done at its first status change to a completed status (not
+    'incomplete'); late means done after its due date. For done tasks only changes
+    before completion count, so the features are those known while the task was open.
+    All history features are partial aggregates per task.
+    """
+    from carepulse.functions.text import has_any
+    from carepulse.operators.scoring import priority_points
+    from carepulse.operators.tasks import snapshot_merge
+
+    events = read_table(spark, data_dir, "task_events").dropDuplicates(["event_id"])
+    tasks = snapshot_merge(read_table(spark, data_dir, "tasks"), events)
+    done_word = has_any("new_status", "complete") & ~has_any("new_status", "incomplete")
+    done = (
+        events.where((col("event_type") == "status_change") & done_word)
+        .groupBy("task_id")
+        .agg(F.min("event_time").alias("done_at"))
+    )
+    history = events.join(done, "task_id", "left").where(col("done_at").isNull() | (col("event_time") < col("done_at")))
+    is_status = col("event_type") == "status_change"
+    counts = history.groupBy("task_id").agg(
+        F.count_if(is_status).alias("n_status_changes"),
+        F.count_if(is_status & has_any("new_status", "blocked")).alias("n_blocked"),
+        F.count_if(is_status & has_any("new_status", "waiting")).alias("n_waiting"),
+        F.count_if(col("event_type") == "due_change").alias("n_due_changes"),
+    )
+    base = tasks.join(done, "task_id", "left").join(counts, "task_id", "left")
+    created = F.to_date(F.timestamp_micros(F.unix_micros("created_at")))
+    return base.select(
+        "task_id",
+        "status",
+        "due_date",
+        "done_at",
+        F.when(col("done_at").isNotNull(), col("done_at") > F.to_timestamp(F.date_add(col("due_date"), 1))).alias("late"),
+        priority_points("priority").alias("priority_points"),
+        F.log1p(F.greatest(num("financial_impact"), F.lit(0.0))).alias("log_impact"),
+        num("dependency_importance").alias("dependency_importance"),
+        col("depends_on").isNotNull().cast("double").alias("waits_on_task"),
+        F.coalesce(F.datediff("due_date", created), F.lit(0)).cast("double").alias("planned_days"),
+        *[F.coalesce(col(c), F.lit(0)).cast("double").alias(c) for c in DELAY_FEATURES[5:]],
+    )
+
+
+def task_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict which open tasks will run late: a logistic model learned from completed
+    tasks with a due date (done after it = late), applied to open tasks with a due
+    date (task_id, due_date, p_late)."""
+    from carepulse.functions.dates import is_open
+
+    rows = task_delay_features(spark, data_dir).where(col("due_date").isNotNull())
+    train = rows.where(col("late").isNotNull())
+    fit = fit_logistic(train, DELAY_FEATURES, "late")
+    open_tasks = rows.where(col("done_at").isNull() & is_open("status"))
+    return predicted(open_tasks, fit, "p_late").select("task_id", "due_date", "p_late")

@@ -69,3 +69,14 @@ def test_calibrated_weights_keep_the_score_range(spark, small_dir):
     assert sum(r.calibrated_weight for r in out) == pytest.approx(100.0)
     assert all(r.calibrated_weight >= 0 for r in out)
     assert 0.0 <= out[0].holdout_auc_calibrated <= 1.0
+
+
+def test_delay_model_scores_open_tasks(spark, small_dir):
+    from carepulse.plans.models import task_delay_features, task_delay_model
+
+    out = task_delay_model(spark, small_dir)
+    rows = out.collect()
+    assert rows and all(0.0 <= r.p_late <= 1.0 for r in rows)
+    feats = task_delay_features(spark, small_dir)
+    assert feats.where("late is not null").count() > 0
+    assert len({r.task_id for r in rows}) == len(rows)
