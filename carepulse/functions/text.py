@@ -110,12 +110,38 @@ def num_display(v: Column) -> Column:
     return _unsigned_zero(F.call_function("format_number", rounded, F.lit("#,##0.###")))
 
 
-def kpi_display(v: Column, kind: str) -> Column:
-    """Display text of a KPI value of kind 'money', 'pct' or 'num'."""
+# Label words that make an 'auto' KPI money (when at least 1000) or a percent.
+MONEY_LABEL_WORDS = ("revenue", "spend", "staffing", "rent", "cost", "collection", "marketing", "fee", "patient")
+PERCENT_LABEL_WORDS = ("%", "margin", "rate", "adoption", "close")
+
+
+def plain_number_text(v: Column) -> Column:
+    """A number as plain text: whole numbers without a decimal point."""
+    whole = (v == F.floor(v)) & (F.abs(v) < F.lit(1e15))
+    return F.when(whole, v.cast("long").cast("string")).otherwise(v.cast("string"))
+
+
+def auto_display(v: Column, label: str) -> Column:
+    """Display chosen from the metric's label: money for money-like labels at 1000 or
+    more, the raw value with a % sign for rate-like labels, else a plain number."""
+    low = label.lower()
+    money_label = any(w in low for w in MONEY_LABEL_WORDS)
+    pct_label = any(w in low for w in PERCENT_LABEL_WORDS)
+    plain = F.concat(plain_number_text(v), F.lit("%")) if pct_label else num_display(v)
+    if money_label:
+        return F.when(v >= 1000, money_display(v)).otherwise(plain)
+    return plain
+
+
+def kpi_display(v: Column, kind: str, label: str = "") -> Column:
+    """Display text of a KPI value of kind 'money', 'pct', 'num' or 'auto' (chosen
+    from the label)."""
     if kind == "money":
         return money_display(v)
     if kind == "pct":
         return pct_display(v)
     if kind == "num":
         return num_display(v)
-    raise ValueError(f"unknown KPI kind {kind!r}; expected money, pct or num")
+    if kind == "auto":
+        return auto_display(v, label)
+    raise ValueError(f"unknown KPI kind {kind!r}; expected money, pct, num or auto")

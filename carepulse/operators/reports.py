@@ -89,7 +89,7 @@ def status_breakdown(df: DataFrame, status: ColumnOrName, name: str = "status")
 @dataclass(frozen=True)
 class Measure:
     """One KPI: a label, an aggregate Column, and how to display it
-    ('money', 'pct' or 'num')."""
+    ('money', 'pct', 'num', or 'auto' to choose from the label)."""
 
     label: str
     aggregate: Column
@@ -110,7 +110,7 @@ def kpi_report(df: DataFrame, key: ColumnOrName, measures: list[Measure], name:
     long = wide.unpivot([name], [m.label for m in measures], "metric", "value")
     display = None
     for m in measures:
-        branch = kpi_display(col("value"), m.kind)
+        branch = kpi_display(col("value"), m.kind, m.label)
         display = (
             F.when(col("metric") == m.label, branch)
             if display is None

@@ -82,3 +82,30 @@ FROM (SELECT state, sum(ebitda_contribution) AS contribution,
              sum({q.n('churn_probability')} * ebitda_contribution) AS at_risk
       FROM ({CONTRACT_BOOK_SQL}) GROUP BY 1)
 """
+
+
+# KPIs of the contract book per segment, displayed by label: (metric, aggregate).
+MSO_KPIS = (
+    ("annual_revenue", "sum"),
+    ("cost_to_serve", "sum"),
+    ("gross_margin_pct", "margin"),
+    ("contracts", "count"),
+)
+
+
+def mso_kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI report of the contract book per segment with displays chosen from each
+    metric's label: money-like labels show as short money, rate-like labels as a
+    percent, others as plain numbers."""
+    from carepulse.operators.reports import Measure, kpi_report
+
+    book = contract_book(spark, data_dir)
+    margin_pct = ratio(F.sum("ebitda_contribution"), F.sum("annual_revenue")) * F.lit(100.0)
+    aggregates = {
+        "annual_revenue": F.sum("annual_revenue"),
+        "cost_to_serve": F.sum(num("cost_to_serve") * F.lit(12.0)),
+        "gross_margin_pct": F.round(margin_pct, 1),
+        "contracts": F.count(F.lit(1)),
+    }
+    measures = [Measure(name, aggregates[name], "auto") for name, _ in MSO_KPIS]
+    return kpi_report(book, "segment", measures)

@@ -266,3 +266,10 @@ def test_scorecard_terms_and_rejection(spark):
     assert column(scorecard(df, terms), "score") == [0, 70, 20]
     with pytest.raises(ValueError):
         scorecard(df, [Factor("a", 3, 3, 10)])
+
+
+def test_auto_display_follows_the_label(spark):
+    df = one_col(spark, [5000.0, 500.0, 75.0, 12345.0, 0.5])
+    assert column(df, kpi_display(F.col("v"), "auto", "Monthly revenue")) == ["$5K", "500", "75", "$12K", "0.5"]
+    assert column(df, kpi_display(F.col("v"), "auto", "Gross margin")) == ["5000%", "500%", "75%", "12345%", "0.5%"]
+    assert column(df, kpi_display(F.col("v"), "auto", "count")) == ["5,000", "500", "75", "12,345", "0.5"]
