@@ -24,21 +24,21 @@ def event_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task changes per UTC day and event type (copies of an event once), with the
     tasks touched and the changes that arrived more than a day late.
 
-    Copies are removed by a shuffle on event_id (uniform, unlike task_id); the day
-    counts are then partial aggregates. Distinct tasks per (day, type) use a second
-    partial distinct on (day, type, task_id), never a per-group set.
+    One scan: copies are identical rows, so a hash distinct over the few projected
+    columns removes them (partially on every map task); counts per (day, type, task)
+    are then rolled up to (day, type), so distinct tasks never need a per-group set.
     """
-    events = _events(spark, data_dir).select("event_id", "task_id", "event_time", "ingested_at", "event_type")
-    once = events.dropDuplicates(["event_id"])
+    events = _events(spark, data_dir)
     late = F.unix_micros("ingested_at") - F.unix_micros("event_time") > F.lit(24 * 3600 * 1_000_000)
-    keyed = once.select(utc_day("event_time").alias("day"), "event_type", "task_id", late.alias("_late"))
-    counts = keyed.groupBy("day", "event_type").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(col("_late")).alias("n_late")
+    once = events.select(
+        "event_id", utc_day("event_time").alias("day"), "event_type", "task_id", late.alias("_late")
+    ).distinct()
+    per_task = once.groupBy("day", "event_type", "task_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(col("_late")).alias("_n_late")
     )
-    tasks = keyed.select("day", "event_type", "task_id").distinct().groupBy("day", "event_type").agg(
-        F.count(F.lit(1)).alias("n_tasks")
+    return per_task.groupBy("day", "event_type").agg(
+        F.sum("_n").alias("n"), F.count(F.lit(1)).alias("n_tasks"), F.sum("_n_late").alias("n_late")
     )
-    return counts.join(tasks, ["day", "event_type"]).select("day", "event_type", "n", "n_tasks", "n_late")
 
 
 EVENT_VOLUME_BY_DAY_SQL = """

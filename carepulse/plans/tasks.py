@@ -340,11 +340,14 @@ FROM pairs p JOIN tasks t ON t.task_id = p.src GROUP BY 1
 
 def status_events(events: DataFrame, with_null_status: bool = True) -> DataFrame:
     """Status changes of the log, each event once (copies removed by a shuffle on
-    event_id, which spreads evenly whatever the task skew)."""
-    s = events.where(col("event_type") == "status_change")
+    the event's columns, which spreads evenly whatever the task skew)."""
+    s = events.where(col("event_type") == "status_change").select(
+        "event_id", "task_id", "event_time", "event_type", "new_status"
+    )
     if not with_null_status:
         s = s.where(col("new_status").isNotNull())
-    return s.dropDuplicates(["event_id"])
+    # Copies are identical rows: a hash distinct over these columns removes them.
+    return s.distinct()
 
 
 def task_status_durations(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
