@@ -161,14 +161,23 @@ def site_rank_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of every site within its state by site score (equal scores share a
     rank), with the number of sites in the state.
 
-    The ranking window is per state; states are few and bounded, while the number of
-    sites per state grows with the data, so the window sorts on disk if it must.
+    Scores are integers from 0 to 100, so a state's ranking only needs its distinct
+    scores: sites are first reduced to (state, score, count) by a partial aggregate,
+    ranked in a window of at most 101 rows per state, and joined back. A state holding
+    most of the sites never sends them all to one task.
     """
     board = site_board(spark, data_dir).select("site_id", "state", "site_score")
-    w = Window.partitionBy("state").orderBy(col("site_score").desc())
-    counts = board.groupBy("state").agg(F.count(F.lit(1)).alias("state_sites"))
-    ranked = board.withColumn("site_rank", F.dense_rank().over(w))
-    return ranked.join(counts, "state").select("site_id", "state", "site_score", "site_rank", "state_sites")
+    per_score = board.groupBy("state", "site_score").agg(F.count(F.lit(1)).alias("_n"))
+    by_state = Window.partitionBy("state")
+    ranks = per_score.select(
+        "state",
+        "site_score",
+        F.dense_rank().over(by_state.orderBy(col("site_score").desc())).alias("site_rank"),
+        F.sum("_n").over(by_state).alias("state_sites"),
+    )
+    return board.join(ranks, ["state", "site_score"]).select(
+        "site_id", "state", "site_score", "site_rank", "state_sites"
+    )
 
 
 SITE_RANK_BY_STATE_SQL = f"""

@@ -186,3 +186,26 @@ def approx_median_revenue_by_sponsor(spark: SparkSession, data_dir: str, accurac
         F.percentile_approx("net_projected_revenue", 0.5, accuracy).alias("median_revenue"),
         F.count(F.lit(1)).alias("n_trials"),
     )
+
+
+def screen_failure_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen-failure rate per therapeutic area as a ratio of sums (failures over
+    failures plus enrolled subjects), so large trials weigh in proportion."""
+    from carepulse.operators.aggregates import ratio_by
+
+    trials = _trials(spark, data_dir).withColumn("_screened", num("screen_failures") + num("enrolled"))
+    out = ratio_by(trials, "therapeutic_area", "screen_failures", "_screened")
+    return out.select(
+        "therapeutic_area",
+        col("numerator").cast("long").alias("screen_failures"),
+        col("denominator").cast("long").alias("screened"),
+        col("ratio").alias("screen_failure_rate"),
+    )
+
+
+SCREEN_FAILURE_BY_AREA_SQL = f"""
+SELECT therapeutic_area, CAST(f AS BIGINT) AS screen_failures, CAST(s AS BIGINT) AS screened,
+       {q.r('f', 's')} AS screen_failure_rate
+FROM (SELECT {q.unknown('therapeutic_area')} AS therapeutic_area, sum({_F}) AS f, sum({_F} + {_E}) AS s
+      FROM trials GROUP BY 1)
+"""

@@ -59,6 +59,7 @@ JOBS = [
     (tasks.blocked_impact_rollup, tasks.BLOCKED_IMPACT_ROLLUP_SQL),
     (tasks.task_status_durations, tasks.TASK_STATUS_DURATIONS_SQL),
     (tasks.task_overdue_trend, tasks.TASK_OVERDUE_TREND_SQL),
+    (trials.screen_failure_by_area, trials.SCREEN_FAILURE_BY_AREA_SQL),
 ]
 
 
