@@ -15,6 +15,7 @@ from carepulse.operators.export import export_csv, read_csv
 from carepulse.operators.reports import Measure, kpi_report
 from carepulse.operators.scoring import score_states
 from carepulse.plans import _sql as q
+from carepulse.plans.places import STATE_BOARD_SQL
 from carepulse.sources import read_table, source_tag, warehouse, write_table
 from carepulse.sources.schemas import PRACTICE_LEADS
 
@@ -264,15 +265,6 @@ def lead_state_shortlist(
     )
 
 
-STATE_BOARD_SQL = f"""
-SELECT *, {q.score(
-    "(" + " + ".join(q.n(c) for c in ['pcp_opportunity_score', 'trials_opportunity_score', 'medicare_opportunity',
-                                      'rural_opportunity', 'trial_recruitment_potential'])
-    + ") / 5e0 - ((CASE WHEN cpom_risk = 'High' THEN 12e0 WHEN cpom_risk = 'Medium' THEN 5e0 ELSE 0e0 END)"
-    + " + (CASE WHEN licensing_complexity = 'High' THEN 8e0 ELSE 3e0 END))")} AS state_score
-FROM state_ratings
-"""
-
 LEAD_STATE_SHORTLIST_SQL = f"""
 SELECT b.lead_id, s.state, b.acquisition_score, s.state_score
 FROM ({LEAD_BOOK_SQL}) b JOIN ({STATE_BOARD_SQL}) s ON {q.state('b.state')} = s.state
