@@ -197,6 +197,7 @@ def task_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     before completion count, so the features are those known while the task was open.
     All history features are partial aggregates per task.
     """
+    from carepulse.functions.dates import utc_day
     from carepulse.functions.text import has_any
     from carepulse.operators.scoring import priority_points
     from carepulse.operators.tasks import snapshot_merge
@@ -218,13 +219,13 @@ def task_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(col("event_type") == "due_change").alias("n_due_changes"),
     )
     base = tasks.join(done, "task_id", "left").join(counts, "task_id", "left")
-    created = F.to_date(F.timestamp_micros(F.unix_micros("created_at")))
+    created = utc_day("created_at")
     return base.select(
         "task_id",
         "status",
         "due_date",
         "done_at",
-        F.when(col("done_at").isNotNull(), col("done_at") > F.to_timestamp(F.date_add(col("due_date"), 1))).alias("late"),
+        F.when(col("done_at").isNotNull(), utc_day("done_at") > col("due_date")).alias("late"),
         priority_points("priority").alias("priority_points"),
         F.log1p(F.greatest(num("financial_impact"), F.lit(0.0))).alias("log_impact"),
         num("dependency_importance").alias("dependency_importance"),
