@@ -198,10 +198,11 @@ def lead_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     band = (F.least(F.floor(col("acquisition_score") / 10), F.lit(9)) * 10).cast("int")
     counts = book.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("n"))
     bands = book.sparkSession.range(0, 100, 10).select(col("id").cast("int").alias("band"))
+    total = book.agg(F.count(F.lit(1)).cast("double").alias("_all"), F.lit(1).alias("_one"))
     # Ten bands and a one-row total: both sides are tiny and fixed in size.
     joined = bands.join(F.broadcast(counts), "band", "left").select("band", F.coalesce("n", F.lit(0)).alias("n"))
-    w = Window.partitionBy()
-    return joined.withColumn("share", ratio(col("n").cast("double"), F.sum("n").over(w).cast("double")))
+    with_total = joined.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return with_total.select("band", "n", ratio(col("n").cast("double"), col("_all")).alias("share"))
 
 
 LEAD_SCORE_HISTOGRAM_SQL = f"""

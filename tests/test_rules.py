@@ -273,3 +273,14 @@ def test_auto_display_follows_the_label(spark):
     assert column(df, kpi_display(F.col("v"), "auto", "Monthly revenue")) == ["$5K", "500", "75", "$12K", "0.5"]
     assert column(df, kpi_display(F.col("v"), "auto", "Gross margin")) == ["5000%", "500%", "75%", "12345%", "0.5%"]
     assert column(df, kpi_display(F.col("v"), "auto", "count")) == ["5,000", "500", "75", "12,345", "0.5"]
+
+
+def test_falsy_keys_follow_the_key_type(spark):
+    from carepulse.operators.aggregates import count_by, group_sum
+
+    nums = spark.createDataFrame([(0, 1.0), (None, 2.0), (3, 4.0), (3, None)], "k long, v double")
+    assert {r.k: r.total for r in group_sum(nums, "k", "v").collect()} == {"Unknown": 3.0, "3": 4.0}
+    flags = spark.createDataFrame([(True,), (False,), (None,)], "k boolean")
+    assert {r.k: r.n for r in count_by(flags, "k").collect()} == {"true": 1, "Unknown": 2}
+    text = spark.createDataFrame([("0",), ("",), (None,)], "k string")
+    assert {r.k: r.n for r in count_by(text, "k").collect()} == {"0": 1, "Unknown": 2}
