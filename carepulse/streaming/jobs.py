@@ -148,58 +148,89 @@ def task_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- campaign_spend_stream ----------------------------------------------------------
 
-DAY_FIELDS = ("spend", "leads", "patients_acquired")
+CAMPAIGN_TOTALS_SCHEMA = "campaign_id long, n_days long, spend double, leads long, patients_acquired long"
+# A campaign's current figures, one entry per report day (days since 1970-01-01).
+CAMPAIGN_DAYS_STATE = (
+    "days array<int>, loaded array<long>, spend array<double>, leads array<long>, patients array<long>"
+)
+_DAY_COLUMNS = ["day", "loaded", "spend", "leads", "patients"]
+
+
+def update_campaign_days(key, batches, state):
+    """Fold a micro-batch of one campaign's loads into its per-day figures (the load
+    with the greatest loaded_at wins; copies are identical) and emit its new totals.
+
+    The state holds one entry per report day, so it is bounded by the calendar, not
+    by the number of reloads or restatements.
+    """
+    import pandas as pd
+
+    (campaign_id,) = key
+    frames = [pdf for pdf in batches]
+    current = (
+        pd.DataFrame(dict(zip(_DAY_COLUMNS, (list(v) for v in state.get))))
+        if state.exists
+        else pd.DataFrame({c: [] for c in _DAY_COLUMNS})
+    )
+    merged = pd.concat([current.astype({"day": "int64", "loaded": "int64"}), *frames], ignore_index=True)
+    latest = merged.sort_values(["day", "loaded"], kind="stable").drop_duplicates("day", keep="last")
+    state.update(
+        (
+            latest["day"].astype("int32").tolist(),
+            latest["loaded"].astype("int64").tolist(),
+            latest["spend"].astype("float64").tolist(),
+            latest["leads"].astype("int64").tolist(),
+            latest["patients"].astype("int64").tolist(),
+        )
+    )
+    yield pd.DataFrame(
+        {
+            "campaign_id": [campaign_id],
+            "n_days": [len(latest)],
+            "spend": [float(latest["spend"].sum())],
+            "leads": [int(latest["leads"].sum())],
+            "patients_acquired": [int(latest["patients"].sum())],
+        }
+    )
 
 
 def start_campaign_spend(spark: SparkSession, data_dir: str, once: bool = True) -> StreamingQuery:
     """Running totals per campaign where a restatement replaces its day's figures.
 
-    The state store keeps, per campaign day, the load with the greatest loaded_at.
-    Each micro-batch upserts the changed days, then recomputes and upserts the totals
-    of the campaigns it touched from the current day table.
+    Loads are grouped by campaign in each micro-batch and folded into the campaign's
+    per-day state (see :func:`update_campaign_days`); the new totals of the touched
+    campaigns are upserted into the totals table. No batch reads earlier output.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     root = stream_root(spark, "campaign_spend_stream", data_dir)
-    loads = stream_table(spark, data_dir, "campaign_results")
-    days = loads.groupBy("campaign_id", "report_date").agg(
-        F.max(F.struct(col("loaded_at"), *[col(c) for c in DAY_FIELDS])).alias("day")
+    loads = stream_table(spark, data_dir, "campaign_results").select(
+        "campaign_id",
+        F.unix_date("report_date").cast("long").alias("day"),
+        F.unix_micros("loaded_at").alias("loaded"),
+        num("spend").alias("spend"),
+        num("leads").cast("long").alias("leads"),
+        num("patients_acquired").cast("long").alias("patients"),
     )
-    day_schema = (
-        spark.createDataFrame([], "campaign_id long, report_date date")
-        .withColumn("day", F.struct(F.lit(None).cast("timestamp").alias("loaded_at"),
-                                    *[F.lit(None).cast(t).alias(c) for c, t in
-                                      zip(DAY_FIELDS, ("double", "int", "int"))]))
-        .schema
+    totals = loads.groupBy("campaign_id").applyInPandasWithState(
+        update_campaign_days,
+        CAMPAIGN_TOTALS_SCHEMA,
+        CAMPAIGN_DAYS_STATE,
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.append_batch(batch, f"{root}/days", batch_id)
-        touched = batch.select("campaign_id").distinct()
-        day_table = keyed_log.latest_row(
-            keyed_log.read_log(batch.sparkSession, f"{root}/days", day_schema), ["campaign_id", "report_date"]
-        )
-        totals = campaign_day_totals(day_table.join(touched, "campaign_id", "left_semi"))
-        keyed_log.append_batch(totals, f"{root}/totals", batch_id)
+        keyed_log.append_batch(batch, f"{root}/totals", batch_id)
 
-    return _start(days, "campaign_spend", root, "update", upsert, once)
-
-
-def campaign_day_totals(day_table: DataFrame) -> DataFrame:
-    """Totals per campaign over its current days (nulls as 0)."""
-    return day_table.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("n_days"),
-        F.sum(num("day.spend")).alias("spend"),
-        F.sum(num("day.leads")).cast("long").alias("leads"),
-        F.sum(num("day.patients_acquired")).cast("long").alias("patients_acquired"),
-    )
+    return _start(totals, "campaign_spend", root, "update", upsert, once)
 
 
 def campaign_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final totals per campaign (campaign_id, n_days, spend, leads, patients_acquired)."""
     _run(start_campaign_spend(spark, data_dir))
     root = stream_root(spark, "campaign_spend_stream", data_dir)
-    schema = spark.createDataFrame(
-        [], "campaign_id long, n_days long, spend double, leads long, patients_acquired long"
-    ).schema
+    schema = spark.createDataFrame([], CAMPAIGN_TOTALS_SCHEMA).schema
     return keyed_log.latest_row(keyed_log.read_log(spark, f"{root}/totals", schema), ["campaign_id"])
 
 
