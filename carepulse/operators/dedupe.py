@@ -128,8 +128,12 @@ def match_names(
     probes: DataFrame, candidates: DataFrame, same_table: bool, source: str
 ) -> DataFrame:
     """Match probe records (_id, _name, _state) to candidate records by exact name key
-    first, then by sound key, within the same state. Each probe gets at most one
-    match: the smallest matching candidate id other than itself."""
+    first, then by sound key, within the same state.
+
+    Each probe gets one row per source: the smallest matching candidate id other than
+    itself, the number of candidates sharing its key, and the key itself
+    (``match_key``), so the full set of partners is an equi-join on the key away and
+    no pairs are ever formed here."""
     out = None
     for method, key in (("name_key", "_name_key"), ("phonetic", "_sound_key")):
         table = _per_key(candidates, key)
@@ -141,6 +145,7 @@ def match_names(
             F.when(pick_second, col("_m2")).otherwise(col("_m1")).alias("match_id"),
             F.when(pick_second, col("_name2")).otherwise(col("_name1")).alias("match_name"),
             F.lit(method).alias("method"),
+            F.concat_ws("|", col("_state"), col(key)).alias("match_key"),
             col("_name").alias("_probe_name"),
             (col("_n") - F.when(F.lit(same_table), F.lit(1)).otherwise(F.lit(0))).alias("n_candidates"),
         ).where(col("match_id").isNotNull())
@@ -152,5 +157,7 @@ def match_names(
     a, b = F.lower(col("_probe_name")), F.lower(col("match_name"))
     longest = F.greatest(F.length(a), F.length(b))
     similarity = F.when(longest == 0, F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein(a, b) / longest)
-    return chosen.select("lead_id", "source", "match_id", "match_name", "method", similarity.alias("similarity"),
-                         "n_candidates")
+    return chosen.select(
+        "lead_id", "source", "match_id", "match_name", "method", "match_key", similarity.alias("similarity"),
+        "n_candidates",
+    )

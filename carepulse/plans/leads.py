@@ -347,8 +347,9 @@ def lead_match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     forms, word order, misspellings), within the same state.
 
     Returns lead_id, source ('mso_contract' or 'lead'), match_id (the smallest matching
-    id), match_name, method ('name_key' or 'phonetic'), a 0-1 edit-distance
-    similarity of the two names and the number of candidates sharing the key.
+    id), match_name, method ('name_key' or 'phonetic'), match_key (state and key shared
+    by all candidates of the match), a 0-1 edit-distance similarity of the two names
+    and the number of candidates sharing the key.
     """
     from carepulse.operators.dedupe import fuzzy_keys, match_names
 
