@@ -368,3 +368,25 @@ def lead_match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_names(probes, contracts, False, "mso_contract").unionByName(
         match_names(probes, probes, True, "lead")
     )
+
+
+def lead_pipeline_by_deal_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acquisition funnel per deal status as typed ('Unknown' when missing): its
+    display tone, leads, total asking price and cash required, and the mean
+    acquisition score over all its leads."""
+    book = lead_book(spark, data_dir)
+    return book.groupBy(aggregates.typed_group_key(book, "deal_status").alias("deal_status")).agg(
+        F.first(tone("deal_status")).alias("tone"),
+        F.count(F.lit(1)).alias("n_leads"),
+        F.sum(num("asking_price")).alias("asking_price"),
+        F.sum("cash_required").alias("cash_required"),
+        F.avg(col("acquisition_score").cast("double")).alias("mean_acquisition_score"),
+    )
+
+
+LEAD_PIPELINE_BY_DEAL_STATUS_SQL = f"""
+SELECT {q.unknown('deal_status')} AS deal_status, any_value({q.tone('deal_status')}) AS tone, count(*) AS n_leads,
+       sum({q.n('asking_price')}) AS asking_price, sum(cash_required) AS cash_required,
+       avg(acquisition_score::DOUBLE) AS mean_acquisition_score
+FROM ({LEAD_BOOK_SQL}) GROUP BY 1
+"""
