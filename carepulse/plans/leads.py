@@ -45,7 +45,7 @@ SELECT lead_id, state, deal_status, practice_name, acquired, ebitda_margin, reve
   estimated_purchase_price, debt_required, seller_note, cash_required, optimized_revenue, optimized_ebitda,
   payback_years, value_after_optimization, value_creation_multiple, partner_a_value, partner_b_value,
   acquisition_score, dscr, owner_motivation, succession_issue, strategic_fit, financial_fit, clinical_fit,
-  data_quality, valuation_multiple, estimated_ebitda, estimated_revenue
+  data_quality, valuation_multiple, estimated_ebitda, estimated_revenue, asking_price
 FROM (
 SELECT *,
   price * 0.78e0 AS debt_required,
