@@ -7,12 +7,15 @@ its checkpoint: batches already committed are not replayed, and a batch that was
 interrupted is rewritten as a whole, so nothing is lost or counted twice.
 
 Each ``*_stream`` function processes everything available (trigger availableNow)
-and returns the job's final table. ``start_*`` functions return the running query
-for callers that keep a job running with their own trigger.
+and returns the job's final table; without a root it runs in a fresh folder, so its
+result is the complete answer over the source. ``start_*`` functions return the
+running query on a long-lived root (resumed on every start) for callers that keep a
+job running with their own trigger.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +33,15 @@ LATENESS_BOUND = "7 days"
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Checkpoint and sink folder of a job for one source folder."""
-    return f"{warehouse(spark)}/streams/{job}/{source_tag(data_dir)}"
+    """The long-lived checkpoint and sink folder of a job for one source folder: a job
+    started again with it resumes where it stopped."""
+    return f"{warehouse(spark)}/streams/{job}/{source_tag(data_dir)}/live"
+
+
+def run_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A fresh checkpoint and sink folder for one complete run of a job, so its result
+    never depends on what an earlier run (or an earlier version of the job) left."""
+    return f"{warehouse(spark)}/streams/{job}/{source_tag(data_dir)}/run-{uuid.uuid4().hex[:12]}"
 
 
 def _run(query: StreamingQuery) -> None:
@@ -54,7 +64,9 @@ def _start(df: DataFrame, name: str, root: str, output_mode: str, batch: Callabl
 # --- event_dedup_stream -------------------------------------------------------------
 
 
-def start_event_dedup(spark: SparkSession, data_dir: str, once: bool = True) -> StreamingQuery:
+def start_event_dedup(
+    spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
+) -> StreamingQuery:
     """Forward the change log without redelivered copies into a deduplicated table.
 
     Deduplication keys on event_id in the state store with no time bound, because
@@ -62,22 +74,24 @@ def start_event_dedup(spark: SparkSession, data_dir: str, once: bool = True) ->
     sink commits each batch atomically through its own log, so a restart never emits
     an event twice.
     """
-    root = stream_root(spark, "event_dedup_stream", data_dir)
+    root = root or stream_root(spark, "event_dedup_stream", data_dir)
     once_each = stream_table(spark, data_dir, "task_events").dropDuplicates(["event_id"])
     return _start(once_each, "event_dedup", root, "append", None, once, sink=f"{root}/events")
 
 
-def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_dedup_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The deduplicated change log: one row per distinct event_id, all columns."""
-    _run(start_event_dedup(spark, data_dir))
-    root = stream_root(spark, "event_dedup_stream", data_dir)
+    root = root or run_root(spark, "event_dedup_stream", data_dir)
+    _run(start_event_dedup(spark, data_dir, root))
     return spark.read.schema(TASK_EVENTS).parquet(f"{root}/events")
 
 
 # --- event_counts_stream ------------------------------------------------------------
 
 
-def start_event_counts(spark: SparkSession, data_dir: str, once: bool = True) -> StreamingQuery:
+def start_event_counts(
+    spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
+) -> StreamingQuery:
     """Hourly counts per event type with a seven-day bound on lateness.
 
     A change counts only if it arrived within the bound after it was made. Copies
@@ -85,7 +99,7 @@ def start_event_counts(spark: SparkSession, data_dir: str, once: bool = True) ->
     them and their state is dropped. Updated counts are upserted into the count
     table every micro-batch.
     """
-    root = stream_root(spark, "event_counts_stream", data_dir)
+    root = root or stream_root(spark, "event_counts_stream", data_dir)
     events = stream_table(spark, data_dir, "task_events")
     on_time = events.where(col("ingested_at") <= col("event_time") + F.expr(f"INTERVAL {LATENESS_BOUND}"))
     counts = (
@@ -102,10 +116,10 @@ def start_event_counts(spark: SparkSession, data_dir: str, once: bool = True) ->
     return _start(counts, "event_counts", root, "update", upsert, once)
 
 
-def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_counts_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Final hourly counts (window_start, event_type, n)."""
-    _run(start_event_counts(spark, data_dir))
-    root = stream_root(spark, "event_counts_stream", data_dir)
+    root = root or run_root(spark, "event_counts_stream", data_dir)
+    _run(start_event_counts(spark, data_dir, root))
     schema = "window_start timestamp, event_type string, n long"
     log = keyed_log.read_log(spark, f"{root}/counts", spark.createDataFrame([], schema).schema)
     return keyed_log.latest_row(log, ["window_start", "event_type"])
@@ -114,36 +128,38 @@ def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- task_state_stream --------------------------------------------------------------
 
 
-def start_task_state(spark: SparkSession, data_dir: str, once: bool = True) -> StreamingQuery:
+def start_task_state(
+    spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
+) -> StreamingQuery:
     """Keep the latest change of every task field from the change log.
 
     The state store holds, per task, the latest change of each field as a max over
     (event_time, event_id): late changes of any delay still apply, an older late
     change changes nothing, and redelivered copies cannot change a max. Every
-    micro-batch upserts the touched tasks' latest changes into the change table.
+    micro-batch applies the touched tasks' latest changes to their snapshot rows and
+    upserts those rows into the task table; events of unknown tasks touch nothing.
     """
-    root = stream_root(spark, "task_state_stream", data_dir)
+    root = root or stream_root(spark, "task_state_stream", data_dir)
     events = stream_table(spark, data_dir, "task_events")
     latest = events.groupBy("task_id").agg(*[F.max(change_struct(f)).alias(f"_{f}") for f in FIELD_EVENTS])
+    snapshot = read_table(spark, data_dir, "tasks")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.append_batch(batch, f"{root}/latest_changes", batch_id)
+        touched = snapshot.join(batch.select("task_id"), "task_id", "left_semi")
+        keyed_log.append_batch(apply_changes(touched, batch), f"{root}/task_table", batch_id)
 
     return _start(latest, "task_state", root, "update", upsert, once)
 
 
-def task_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every task: the snapshot with the streamed changes applied."""
-    _run(start_task_state(spark, data_dir))
-    root = stream_root(spark, "task_state_stream", data_dir)
+def task_state_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The task table: every snapshot row, with the rows of tasks that changed replaced
+    by their upserted current state."""
+    root = root or run_root(spark, "task_state_stream", data_dir)
+    _run(start_task_state(spark, data_dir, root))
     tasks = read_table(spark, data_dir, "tasks")
-    sample = (
-        read_table(spark, data_dir, "task_events")
-        .groupBy("task_id")
-        .agg(*[F.max(change_struct(f)).alias(f"_{f}") for f in FIELD_EVENTS])
-    )
-    log = keyed_log.read_log(spark, f"{root}/latest_changes", sample.schema)
-    return apply_changes(tasks, keyed_log.latest_row(log, ["task_id"])).select(*STATE_COLUMNS)
+    upserted = keyed_log.latest_row(keyed_log.read_log(spark, f"{root}/task_table", tasks.schema), ["task_id"])
+    untouched = tasks.join(upserted.select("task_id"), "task_id", "left_anti")
+    return untouched.unionByName(upserted).select(*STATE_COLUMNS)
 
 
 # --- campaign_spend_stream ----------------------------------------------------------
@@ -156,54 +172,63 @@ CAMPAIGN_DAYS_STATE = (
 _DAY_COLUMNS = ["day", "loaded", "spend", "leads", "patients"]
 
 
-def update_campaign_days(key, batches, state):
-    """Fold a micro-batch of one campaign's loads into its per-day figures (the load
-    with the greatest loaded_at wins; copies are identical) and emit its new totals.
+def campaign_days_updater():
+    """The per-campaign state function: it folds a micro-batch of one campaign's loads
+    into its per-day figures (the load with the greatest loaded_at wins; copies are
+    identical) and emits the campaign's new totals.
 
     The state holds one entry per report day, so it is bounded by the calendar, not
-    by the number of reloads or restatements.
+    by the number of reloads or restatements. The function is built as a closure so
+    it ships to executors by value, without the package installed there.
     """
-    import pandas as pd
-
-    (campaign_id,) = key
-    frames = [pdf for pdf in batches]
-    current = (
-        pd.DataFrame(dict(zip(_DAY_COLUMNS, (list(v) for v in state.get))))
-        if state.exists
-        else pd.DataFrame({c: [] for c in _DAY_COLUMNS})
-    )
-    merged = pd.concat([current.astype({"day": "int64", "loaded": "int64"}), *frames], ignore_index=True)
-    latest = merged.sort_values(["day", "loaded"], kind="stable").drop_duplicates("day", keep="last")
-    state.update(
-        (
-            latest["day"].astype("int32").tolist(),
-            latest["loaded"].astype("int64").tolist(),
-            latest["spend"].astype("float64").tolist(),
-            latest["leads"].astype("int64").tolist(),
-            latest["patients"].astype("int64").tolist(),
+    columns = list(_DAY_COLUMNS)
+
+    def update(key, batches, state):
+        import pandas as pd
+
+        (campaign_id,) = key
+        frames = [pdf for pdf in batches]
+        current = (
+            pd.DataFrame(dict(zip(columns, (list(v) for v in state.get))))
+            if state.exists
+            else pd.DataFrame({c: [] for c in columns})
         )
-    )
-    yield pd.DataFrame(
-        {
-            "campaign_id": [campaign_id],
-            "n_days": [len(latest)],
-            "spend": [float(latest["spend"].sum())],
-            "leads": [int(latest["leads"].sum())],
-            "patients_acquired": [int(latest["patients"].sum())],
-        }
-    )
+        merged = pd.concat([current.astype({"day": "int64", "loaded": "int64"}), *frames], ignore_index=True)
+        latest = merged.sort_values(["day", "loaded"], kind="stable").drop_duplicates("day", keep="last")
+        state.update(
+            (
+                latest["day"].astype("int32").tolist(),
+                latest["loaded"].astype("int64").tolist(),
+                latest["spend"].astype("float64").tolist(),
+                latest["leads"].astype("int64").tolist(),
+                latest["patients"].astype("int64").tolist(),
+            )
+        )
+        yield pd.DataFrame(
+            {
+                "campaign_id": [campaign_id],
+                "n_days": [len(latest)],
+                "spend": [float(latest["spend"].sum())],
+                "leads": [int(latest["leads"].sum())],
+                "patients_acquired": [int(latest["patients"].sum())],
+            }
+        )
+
+    return update
 
 
-def start_campaign_spend(spark: SparkSession, data_dir: str, once: bool = True) -> StreamingQuery:
+def start_campaign_spend(
+    spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
+) -> StreamingQuery:
     """Running totals per campaign where a restatement replaces its day's figures.
 
     Loads are grouped by campaign in each micro-batch and folded into the campaign's
-    per-day state (see :func:`update_campaign_days`); the new totals of the touched
+    per-day state (see :func:`campaign_days_updater`); the new totals of the touched
     campaigns are upserted into the totals table. No batch reads earlier output.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    root = stream_root(spark, "campaign_spend_stream", data_dir)
+    root = root or stream_root(spark, "campaign_spend_stream", data_dir)
     loads = stream_table(spark, data_dir, "campaign_results").select(
         "campaign_id",
         F.unix_date("report_date").cast("long").alias("day"),
@@ -213,7 +238,7 @@ def start_campaign_spend(spark: SparkSession, data_dir: str, once: bool = True)
         num("patients_acquired").cast("long").alias("patients"),
     )
     totals = loads.groupBy("campaign_id").applyInPandasWithState(
-        update_campaign_days,
+        campaign_days_updater(),
         CAMPAIGN_TOTALS_SCHEMA,
         CAMPAIGN_DAYS_STATE,
         "update",
@@ -226,10 +251,10 @@ def start_campaign_spend(spark: SparkSession, data_dir: str, once: bool = True)
     return _start(totals, "campaign_spend", root, "update", upsert, once)
 
 
-def campaign_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_spend_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Final totals per campaign (campaign_id, n_days, spend, leads, patients_acquired)."""
-    _run(start_campaign_spend(spark, data_dir))
-    root = stream_root(spark, "campaign_spend_stream", data_dir)
+    root = root or run_root(spark, "campaign_spend_stream", data_dir)
+    _run(start_campaign_spend(spark, data_dir, root))
     schema = spark.createDataFrame([], CAMPAIGN_TOTALS_SCHEMA).schema
     return keyed_log.latest_row(keyed_log.read_log(spark, f"{root}/totals", schema), ["campaign_id"])
 
@@ -237,7 +262,9 @@ def campaign_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- blocked_alert_stream -----------------------------------------------------------
 
 
-def start_blocked_alerts(spark: SparkSession, data_dir: str, once: bool = True) -> StreamingQuery:
+def start_blocked_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
+) -> StreamingQuery:
     """Alert whenever a task moves into a blocked status.
 
     Each micro-batch appends its status changes to the status history, then
@@ -247,7 +274,7 @@ def start_blocked_alerts(spark: SparkSession, data_dir: str, once: bool = True)
     """
     from carepulse.plans.tasks import blocked_alerts
 
-    root = stream_root(spark, "blocked_alert_stream", data_dir)
+    root = root or stream_root(spark, "blocked_alert_stream", data_dir)
     changes = stream_table(spark, data_dir, "task_events").where(col("event_type") == "status_change")
     changes = changes.select("event_id", "task_id", "event_time", "event_type", "new_status")
     history_schema = spark.createDataFrame(
@@ -266,10 +293,10 @@ def start_blocked_alerts(spark: SparkSession, data_dir: str, once: bool = True)
     return _start(changes, "blocked_alerts", root, "append", upsert, once)
 
 
-def blocked_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Final alerts (event_id, task_id, event_time, new_status)."""
-    _run(start_blocked_alerts(spark, data_dir))
-    root = stream_root(spark, "blocked_alert_stream", data_dir)
+    root = root or run_root(spark, "blocked_alert_stream", data_dir)
+    _run(start_blocked_alerts(spark, data_dir, root))
     schema = spark.createDataFrame(
         [], "task_id long, event_id long, event_time timestamp, new_status string"
     ).schema

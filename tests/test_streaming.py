@@ -57,25 +57,27 @@ def _release(folder, held):
 
 def test_streams_survive_restart_and_match_batch(spark, split_source):
     folder, held, origin = split_source
+    # Long-lived roots: the second run of each job resumes from its checkpoint.
+    roots = {name: jobs.stream_root(spark, name, folder) for name in ("state", "alerts", "counts", "dedup", "spend")}
     first = {
-        "state": jobs.task_state_stream(spark, folder).count(),
-        "alerts": jobs.blocked_alert_stream(spark, folder).count(),
-        "counts": jobs.event_counts_stream(spark, folder).count(),
-        "dedup": jobs.event_dedup_stream(spark, folder).count(),
-        "spend": jobs.campaign_spend_stream(spark, folder).count(),
+        "state": jobs.task_state_stream(spark, folder, roots["state"]).count(),
+        "alerts": jobs.blocked_alert_stream(spark, folder, roots["alerts"]).count(),
+        "counts": jobs.event_counts_stream(spark, folder, roots["counts"]).count(),
+        "dedup": jobs.event_dedup_stream(spark, folder, roots["dedup"]).count(),
+        "spend": jobs.campaign_spend_stream(spark, folder, roots["spend"]).count(),
     }
     assert all(v > 0 for v in first.values())
     _release(folder, held)
     checks = {
-        "task_state": (jobs.task_state_stream(spark, folder), task_jobs.TASK_SNAPSHOT_MERGE_SQL),
-        "alerts": (jobs.blocked_alert_stream(spark, folder), task_jobs.BLOCKED_ALERTS_SQL),
-        "counts": (jobs.event_counts_stream(spark, folder), jobs.EVENT_COUNTS_STREAM_SQL),
-        "dedup": (jobs.event_dedup_stream(spark, folder), jobs.EVENT_DEDUP_STREAM_SQL),
-        "spend": (jobs.campaign_spend_stream(spark, folder), jobs.CAMPAIGN_SPEND_STREAM_SQL),
+        "task_state": (jobs.task_state_stream(spark, folder, roots["state"]), task_jobs.TASK_SNAPSHOT_MERGE_SQL),
+        "alerts": (jobs.blocked_alert_stream(spark, folder, roots["alerts"]), task_jobs.BLOCKED_ALERTS_SQL),
+        "counts": (jobs.event_counts_stream(spark, folder, roots["counts"]), jobs.EVENT_COUNTS_STREAM_SQL),
+        "dedup": (jobs.event_dedup_stream(spark, folder, roots["dedup"]), jobs.EVENT_DEDUP_STREAM_SQL),
+        "spend": (jobs.campaign_spend_stream(spark, folder, roots["spend"]), jobs.CAMPAIGN_SPEND_STREAM_SQL),
     }
     for name, (df, sql) in checks.items():
         ok, message = compare(df, sql, origin)
         assert ok, f"{name}: {message}"
     # A rerun with no new files changes nothing.
-    again = jobs.event_dedup_stream(spark, folder)
+    again = jobs.event_dedup_stream(spark, folder, roots["dedup"])
     assert again.count() == again.select("event_id").distinct().count()
