@@ -261,6 +261,10 @@ def campaign_spend_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 # --- blocked_alert_stream -----------------------------------------------------------
 
+# Hash buckets of task_id in the status history of the alert stream: more buckets
+# let a small batch read less history, at the cost of more files per batch.
+HISTORY_BUCKETS = 16
+
 
 def start_blocked_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
@@ -268,9 +272,11 @@ def start_blocked_alerts(
     """Alert whenever a task moves into a blocked status.
 
     Each micro-batch appends its status changes to the status history, then
-    re-evaluates the alerts of the tasks it touched over their whole history, so a
-    late change re-orders its task correctly; the touched tasks' alert sets replace
-    the earlier ones in the alert table (an empty set is recorded as a marker row).
+    re-evaluates the alerts of the tasks it touched over their history, so a late
+    change re-orders its task correctly; the touched tasks' alert sets replace the
+    earlier ones in the alert table (an empty set is recorded as a marker row). The
+    history is partitioned by a hash bucket of task_id, so a batch reads only the
+    buckets of the tasks it touched.
     """
     from carepulse.plans.tasks import blocked_alerts
 
@@ -278,14 +284,22 @@ def start_blocked_alerts(
     changes = stream_table(spark, data_dir, "task_events").where(col("event_type") == "status_change")
     changes = changes.select("event_id", "task_id", "event_time", "event_type", "new_status")
     history_schema = spark.createDataFrame(
-        [], "event_id long, task_id long, event_time timestamp, event_type string, new_status string"
+        [], "event_id long, task_id long, event_time timestamp, event_type string, new_status string, bucket int"
     ).schema
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keyed_log.append_batch(batch.dropDuplicates(["event_id"]), f"{root}/history", batch_id)
-        touched = batch.select("task_id").distinct()
-        history = keyed_log.read_log(session, f"{root}/history", history_schema).drop(keyed_log.BATCH)
+        bucketed = batch.distinct().withColumn("bucket", F.pmod(F.xxhash64("task_id"), F.lit(HISTORY_BUCKETS)))
+        keyed_log.append_batch(bucketed, f"{root}/history", batch_id, partition_by=["bucket"])
+        touched = bucketed.select("task_id", "bucket").distinct()
+        # At most HISTORY_BUCKETS small integers reach the driver.
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        history = (
+            keyed_log.read_log(session, f"{root}/history", history_schema)
+            .where(col("bucket").isin(buckets))
+            .drop(keyed_log.BATCH, "bucket")
+        )
+        touched = touched.select("task_id")
         alerts = blocked_alerts(history.join(touched, "task_id", "left_semi"))
         marked = touched.join(alerts, "task_id", "left").select("task_id", "event_id", "event_time", "new_status")
         keyed_log.append_batch(marked, f"{root}/alerts", batch_id)

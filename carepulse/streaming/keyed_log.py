@@ -17,13 +17,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH = "batch_id"
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own partition of the log (idempotent)."""
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows to its own partition of the log (idempotent).
+
+    ``partition_by`` adds leading partition columns (for example a hash bucket of the
+    key) so readers can prune the log to the part they need.
+    """
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*(partition_by or []), BATCH)
         .parquet(root)
     )
 
