@@ -416,43 +416,89 @@ def task_overdue_trend(
     """Open and overdue tasks at each month end, replaying the change log.
 
     The state of a task at month end M applies every change made up to M (midnight
-    UTC starting that day) to its snapshot row. Changes are first reduced to the
-    latest change per (task, month, field), a partial aggregate; then each task fans
-    out to one row per month end (a fixed fan-out) and a running max over at most
-    `months` rows per task carries the latest change forward.
+    UTC starting that day) to its snapshot row. Nothing is expanded per task and
+    month: changes are reduced to the latest status and due-date change per (task,
+    month), a partial aggregate; a running max over a task's change months (at most
+    `months` rows) gives the state in force from each change on. Between changes a
+    task's open flag is constant and its overdue flag switches on at most once (when
+    a month end passes the due date), so each such segment contributes +1/-1 at its
+    bounds. Summing those deltas per month and running them over the months gives
+    the counts; the shuffle carries deltas, not tasks times months.
     """
     from carepulse.operators.tasks import latest_changes
 
-    tasks = _tasks(spark, data_dir)
-    events = read_table(spark, data_dir, "task_events")
-    # Month index of a change: the first month end M with event_time <= M 00:00 UTC.
+    tasks = _tasks(spark, data_dir).select("task_id", "status", "due_date")
+    events = read_table(spark, data_dir, "task_events").where(
+        col("event_type").isin("status_change", "due_change")
+    )
+    first = F.lit(first_month)
+
+    def month_index(day: F.Column) -> F.Column:
+        return (F.year(day) - F.year(first)) * 12 + (F.month(day) - F.month(first))
+
+    # Month of a change: the first month end M with event_time <= M 00:00 UTC.
     day_before = F.date_from_unix_date(
         F.floor((F.unix_micros("event_time") - F.lit(1)) / F.lit(86_400_000_000)).cast("int")
     )
-    month_end = F.last_day(F.date_add(day_before, 1))
-    first = F.lit(first_month)
-    idx = (F.year(month_end) - F.year(first)) * 12 + (F.month(month_end) - F.month(first))
-    staged = events.withColumn("m", idx).where(col("m") < months)
-    staged = staged.withColumn("m", F.greatest(col("m"), F.lit(0)))
-    per_month = latest_changes(staged, ["task_id", "m"])
-    grid = tasks.select(
-        "task_id", "status", "due_date", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("m")
+    staged = events.withColumn("m", F.greatest(month_index(F.last_day(F.date_add(day_before, 1))), F.lit(0)))
+    per_month = latest_changes(staged.where(col("m") < months), ["task_id", "m"]).select(
+        "task_id", "m", "_status", "_due_date"
     )
-    w = Window.partitionBy("task_id").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = grid.join(per_month, ["task_id", "m"], "left").withColumns(
-        {f"_{f}": F.max(f"_{f}").over(w) for f in ("status", "due_date")}
+    by_task = Window.partitionBy("task_id").orderBy("m")
+    running = by_task.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changed = per_month.select(
+        "task_id",
+        col("m").alias("a"),
+        (F.coalesce(F.lead("m").over(by_task), F.lit(months)) - 1).alias("b"),
+        F.max("_status").over(running).alias("_status"),
+        F.max("_due_date").over(running).alias("_due_date"),
+    ).join(tasks, "task_id")
+    first_change = per_month.groupBy("task_id").agg(F.min("m").alias("_first"))
+    before = tasks.join(first_change, "task_id", "left").select(
+        "task_id",
+        F.lit(0).alias("a"),
+        (F.coalesce(col("_first"), F.lit(months)) - 1).alias("b"),
+        F.lit(None).alias("_status"),
+        F.lit(None).alias("_due_date"),
+        "status",
+        "due_date",
     )
-    m_end = F.last_day(F.add_months(first, col("m").cast("int")))
+    segments = changed.unionByName(before, allowMissingColumns=True).where(col("b") >= col("a"))
     status = F.when(col("_status").isNotNull(), col("_status.v")).otherwise(col("status"))
     due = F.when(col("_due_date").isNotNull(), col("_due_date.v")).otherwise(col("due_date"))
-    return (
-        carried.select(
-            m_end.alias("month_end"),
-            is_open(status).alias("_open"),
-            (days_overdue(due, status, m_end) > 0).alias("_overdue"),
-        )
-        .groupBy("month_end")
-        .agg(F.count_if("_open").alias("n_open"), F.count_if("_overdue").alias("n_overdue"))
+    flagged = segments.select(
+        "a", "b", is_open(status).alias("_open"), due.alias("_due"), has_any(status, "complete", "cancelled").alias("_done")
+    )
+    # Overdue from the first month end after the due date (a task due on a month end
+    # is not late on it).
+    due_month = month_index(col("_due")) + F.when(col("_due") == F.last_day(col("_due")), 1).otherwise(0)
+    late_from = F.greatest(col("a"), due_month)
+    can_be_late = col("_due").isNotNull() & ~col("_done") & (late_from <= col("b"))
+    one = F.lit(1).cast("long")
+    zero = F.lit(0).cast("long")
+    deltas = flagged.select(
+        F.explode(
+            F.array(
+                F.struct(col("a").alias("m"), F.when(col("_open"), one).otherwise(zero).alias("d_open"), zero.alias("d_late")),
+                F.struct((col("b") + 1).alias("m"), F.when(col("_open"), -one).otherwise(zero).alias("d_open"), zero.alias("d_late")),
+                F.struct(late_from.alias("m"), zero.alias("d_open"), F.when(can_be_late, one).otherwise(zero).alias("d_late")),
+                F.struct((col("b") + 1).alias("m"), zero.alias("d_open"), F.when(can_be_late, -one).otherwise(zero).alias("d_late")),
+            )
+        ).alias("d")
+    ).select("d.*")
+    per_m = deltas.where(col("m") < months).groupBy("m").agg(F.sum("d_open").alias("_do"), F.sum("d_late").alias("_dl"))
+    grid = spark.range(months).select(col("id").cast("int").alias("m"))
+    # A table of `months` rows: the running sum over it is a fixed-size window.
+    over_months = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = grid.join(F.broadcast(per_m), "m", "left").select(
+        "m",
+        F.sum(F.coalesce(col("_do"), zero)).over(over_months).alias("n_open"),
+        F.sum(F.coalesce(col("_dl"), zero)).over(over_months).alias("n_overdue"),
+    )
+    return counts.select(
+        F.last_day(F.add_months(first, col("m"))).alias("month_end"),
+        col("n_open").cast("long"),
+        col("n_overdue").cast("long"),
     )
 
 
