@@ -109,55 +109,78 @@ def fuzzy_keys(df: DataFrame, name: str, state: str) -> DataFrame:
     )
 
 
-def _per_key(candidates: DataFrame, key: str) -> DataFrame:
-    """One row per (state, key): the smallest candidate id, the second smallest, its
-    name and the number of candidates. Aggregates only; no pairs are formed."""
-    first = candidates.groupBy("_state", key).agg(
+# Match methods in order of preference: the same comparable words, then the same
+# Soundex codes of those words.
+MATCH_METHODS = (("name_key", "_name_key"), ("phonetic", "_sound_key"))
+_KEYS = ["_state", "method", "_key"]
+
+
+def _stacked(records: DataFrame) -> DataFrame:
+    """One row per record and match method, carrying that method's key."""
+    methods = F.array(
+        *[
+            F.struct(F.lit(rank).alias("_rank"), F.lit(method).alias("method"), col(key).alias("_key"))
+            for rank, (method, key) in enumerate(MATCH_METHODS)
+        ]
+    )
+    return records.select("_id", "_name", "_state", F.explode(methods).alias("_m")).select(
+        "_id", "_name", "_state", "_m.*"
+    )
+
+
+def _per_key(candidates: DataFrame, need_second: bool) -> DataFrame:
+    """One row per (state, method, key): the smallest candidate id and its name, the
+    number of candidates and, if asked, the second smallest id and its name.
+    Aggregates only; no pairs are formed."""
+    first = candidates.groupBy(*_KEYS).agg(
         F.min("_id").alias("_m1"), F.count(F.lit(1)).alias("_n"), F.min_by("_name", "_id").alias("_name1")
     )
+    if not need_second:
+        return first.withColumns({"_m2": F.lit(None).cast("long"), "_name2": F.lit(None).cast("string")})
     second = (
-        candidates.join(first.select("_state", key, "_m1"), ["_state", key])
+        candidates.join(first.select(*_KEYS, "_m1"), _KEYS)
         .where(col("_id") > col("_m1"))
-        .groupBy("_state", key)
+        .groupBy(*_KEYS)
         .agg(F.min("_id").alias("_m2"), F.min_by("_name", "_id").alias("_name2"))
     )
-    return first.join(second, ["_state", key], "left")
+    return first.join(second, _KEYS, "left")
 
 
-def match_names(
-    probes: DataFrame, candidates: DataFrame, same_table: bool, source: str
-) -> DataFrame:
-    """Match probe records (_id, _name, _state) to candidate records by exact name key
-    first, then by sound key, within the same state.
+def match_names(probes: DataFrame, candidates: DataFrame, same_table: bool, source: str) -> DataFrame:
+    """Match probe records (_id, _name, _state and both keys) to candidate records by
+    exact name key first, then by sound key, within the same state.
 
     Each probe gets one row per source: the smallest matching candidate id other than
     itself, the number of candidates sharing its key, and the key itself
     (``match_key``), so the full set of partners is an equi-join on the key away and
     no pairs are ever formed here."""
-    out = None
-    for method, key in (("name_key", "_name_key"), ("phonetic", "_sound_key")):
-        table = _per_key(candidates, key)
-        hit = probes.join(table, ["_state", key])
-        pick_second = F.lit(same_table) & (col("_id") == col("_m1"))
-        hit = hit.select(
-            col("_id").alias("lead_id"),
-            F.lit(source).alias("source"),
+    table = _per_key(_stacked(candidates), need_second=same_table)
+    hit = _stacked(probes).join(table, _KEYS)
+    pick_second = F.lit(same_table) & (col("_id") == col("_m1"))
+    found = hit.select(
+        col("_id").alias("lead_id"),
+        F.struct(
+            col("_rank"),
             F.when(pick_second, col("_m2")).otherwise(col("_m1")).alias("match_id"),
             F.when(pick_second, col("_name2")).otherwise(col("_name1")).alias("match_name"),
-            F.lit(method).alias("method"),
-            F.concat_ws("|", col("_state"), col(key)).alias("match_key"),
-            col("_name").alias("_probe_name"),
+            col("method"),
+            F.concat_ws("|", col("_state"), col("_key")).alias("match_key"),
+            col("_name").alias("probe_name"),
             (col("_n") - F.when(F.lit(same_table), F.lit(1)).otherwise(F.lit(0))).alias("n_candidates"),
-        ).where(col("match_id").isNotNull())
-        out = hit if out is None else out.unionByName(hit)
-    # Keep the name-key match when both methods found one.
-    best = out.withColumn("_rank", F.when(col("method") == "name_key", 0).otherwise(1))
-    first = best.groupBy("lead_id", "source").agg(F.min("_rank").alias("_rank"))
-    chosen = best.join(first, ["lead_id", "source", "_rank"])
-    a, b = F.lower(col("_probe_name")), F.lower(col("match_name"))
+        ).alias("_hit"),
+    ).where(col("_hit.match_id").isNotNull())
+    # The preferred method wins: the smallest (rank, ...) struct per probe.
+    best = found.groupBy("lead_id").agg(F.min("_hit").alias("_best")).select("lead_id", "_best.*")
+    a, b = F.lower(col("probe_name")), F.lower(col("match_name"))
     longest = F.greatest(F.length(a), F.length(b))
     similarity = F.when(longest == 0, F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein(a, b) / longest)
-    return chosen.select(
-        "lead_id", "source", "match_id", "match_name", "method", "match_key", similarity.alias("similarity"),
-        "n_candidates",
+    return best.select(
+        "lead_id",
+        F.lit(source).alias("source"),
+        "match_id",
+        "match_name",
+        "method",
+        "match_key",
+        similarity.alias("similarity"),
+        col("n_candidates").cast("long"),
     )

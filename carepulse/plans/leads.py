@@ -352,12 +352,15 @@ def lead_match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     and the number of candidates sharing the key.
     """
     from carepulse.operators.dedupe import fuzzy_keys, match_names
+    from carepulse.sources.storage import cut_lineage
 
     probes = fuzzy_keys(
         _leads(spark, data_dir).select(col("lead_id").alias("_id"), col("practice_name").alias("_name"), "state"),
         "_name",
         "state",
     ).where(col("_name_key") != "")
+    # Keys are computed once and reused by both matches.
+    probes = cut_lineage(probes.select("_id", "_name", "_state", "_name_key", "_sound_key"))
     contracts = fuzzy_keys(
         read_table(spark, data_dir, "mso_contracts").select(
             col("contract_id").alias("_id"), col("client_name").alias("_name"), "state"
