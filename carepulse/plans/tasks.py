@@ -17,12 +17,7 @@ from carepulse.functions.numeric import col, num
 from carepulse.functions.text import group_key, has_any, tone, trim_text
 from carepulse.operators import aggregates, reports
 from carepulse.operators.scoring import task_priority_score
-from carepulse.operators.tasks import (
-    STATE_COLUMNS,
-    quarantine_events,
-    snapshot_merge,
-    unknown_task_events,
-)
+from carepulse.operators.tasks import STATE_COLUMNS, apply_changes, latest_changes, quarantine_events
 from carepulse.plans import _sql as q
 from carepulse.sources import read_table, write_table
 
@@ -218,10 +213,17 @@ def approx_impact_quantiles_by_priority(spark: SparkSession, data_dir: str, accu
 def task_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change log into the task snapshot and write the current task table;
     events of unknown tasks are set aside in their own table with their ids."""
+    from carepulse.sources.storage import cut_lineage
+
     tasks = _tasks(spark, data_dir)
     events = read_table(spark, data_dir, "task_events")
-    current = write_table(snapshot_merge(tasks, events), "tasks_current")
-    write_table(unknown_task_events(tasks, events), "task_events_unknown_task")
+    # One pass over the log: the latest change per task and field (a task-sized
+    # table) serves both the merge and the search for unknown tasks.
+    latest = cut_lineage(latest_changes(events))
+    current = write_table(apply_changes(tasks, latest), "tasks_current")
+    unknown_ids = latest.select("task_id").join(tasks.select("task_id"), "task_id", "left_anti")
+    unknown = events.join(unknown_ids, "task_id", "left_semi").select("event_id", "task_id").distinct()
+    write_table(unknown, "task_events_unknown_task")
     return current.select(*STATE_COLUMNS)
 
 
@@ -425,8 +427,6 @@ def task_overdue_trend(
     bounds. Summing those deltas per month and running them over the months gives
     the counts; the shuffle carries deltas, not tasks times months.
     """
-    from carepulse.operators.tasks import latest_changes
-
     tasks = _tasks(spark, data_dir).select("task_id", "status", "due_date")
     events = read_table(spark, data_dir, "task_events").where(
         col("event_type").isin("status_change", "due_change")
