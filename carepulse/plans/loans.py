@@ -64,3 +64,51 @@ def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
         principal_paid.alias("principal_paid"),
         (prev - principal_paid).alias("balance"),
     )
+
+
+def loan_book_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal outstanding per lender at each quarter end, to plan refinancing.
+
+    A loan is outstanding from its origination: at a quarter end its balance is the
+    balance after the last payment made by then (payment k falls k months after
+    origination), or the full principal before the first payment. Built from the
+    amortization schedule: one row per loan and month, reduced to the last payment
+    per (loan, quarter) by a partial aggregate, then summed per lender and quarter.
+    """
+    from carepulse.functions.text import group_key
+
+    schedule = loan_amortization_schedule(spark, data_dir)
+    loans = read_table(spark, data_dir, "practice_loans").where((col("months") > 0) & (col("principal") > 0))
+    info = loans.select("loan_id", group_key("lender").alias("lender"), "originated_on", "principal")
+    paid = schedule.join(info, "loan_id").select(
+        "loan_id", "lender", F.add_months("originated_on", col("month")).alias("_on"), col("month"), "balance"
+    )
+    opened = info.select(
+        "loan_id", "lender", col("originated_on").alias("_on"), F.lit(0).alias("month"), col("principal").alias("balance")
+    )
+    quarter_end = F.last_day(F.add_months(F.trunc(col("_on"), "quarter"), 2))
+    rows = paid.unionByName(opened).withColumn("quarter_end", quarter_end)
+    per_loan = rows.groupBy("lender", "loan_id", "quarter_end").agg(
+        F.max_by("balance", "month").alias("_balance")
+    )
+    return per_loan.groupBy("lender", "quarter_end").agg(
+        F.count_if(col("_balance") > 0.005).alias("n_loans"),
+        F.sum(F.greatest(col("_balance"), F.lit(0.0))).alias("outstanding"),
+    )
+
+
+LOAN_BOOK_MATURITY_SQL = f"""
+WITH l AS (SELECT loan_id, {q.unknown('lender')} AS lender, originated_on, principal AS p,
+                  coalesce(monthly_rate, 0e0) AS r, months::DOUBLE AS n
+           FROM practice_loans WHERE months > 0 AND principal > 0),
+s AS (SELECT l.*, k.k FROM l, LATERAL (SELECT range AS k FROM range(0, CAST(l.n AS BIGINT) + 1)) k),
+b AS (SELECT lender, loan_id, CAST(originated_on + to_months(CAST(k AS INTEGER)) AS DATE) AS on_day, k,
+        CASE WHEN k = 0 THEN p
+             WHEN r = 0 OR 1e0 + r = 1e0 THEN p * (1e0 - k / n)
+             ELSE p * (1e0 - pow(1e0 + r, k - n)) / (1e0 - pow(1e0 + r, -n)) END AS balance
+      FROM s),
+q AS (SELECT lender, loan_id, CAST(last_day(date_trunc('quarter', on_day) + INTERVAL 2 MONTH) AS DATE) AS quarter_end,
+        arg_max(balance, k) AS bal FROM b GROUP BY 1, 2, 3)
+SELECT lender, quarter_end, count(*) FILTER (WHERE bal > 0.005) AS n_loans, sum(greatest(bal, 0e0)) AS outstanding
+FROM q GROUP BY 1, 2
+"""

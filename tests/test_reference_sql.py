@@ -61,6 +61,7 @@ JOBS = [
     (tasks.task_overdue_trend, tasks.TASK_OVERDUE_TREND_SQL),
     (trials.screen_failure_by_area, trials.SCREEN_FAILURE_BY_AREA_SQL),
     (leads.lead_pipeline_by_deal_status, leads.LEAD_PIPELINE_BY_DEAL_STATUS_SQL),
+    (loans.loan_book_maturity, loans.LOAN_BOOK_MATURITY_SQL),
 ]
 
 
