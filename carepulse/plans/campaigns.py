@@ -16,7 +16,7 @@ from carepulse.operators.campaigns import (
 )
 from carepulse.operators.enrichment import CAMPAIGN_COLUMNS, enrich_campaigns
 from carepulse.plans import _sql as q
-from carepulse.sources import read_table, source_tag, table_location, write_table
+from carepulse.sources import read_table, table_location, write_table
 
 CLEAN = q.CLEAN_CAMPAIGN_DAYS
 
@@ -30,7 +30,7 @@ def campaign_daily_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     table partitioned by report_date (a later load of a day replaces it)."""
     days = clean_days(spark, data_dir)
     # One clean table per source folder; reloading a source replaces only its days.
-    location = f"{table_location(spark, 'campaign_days_clean')}/{source_tag(data_dir)}"
+    location = table_location(spark, "campaign_days_clean", data_dir)
     written = write_table(
         days.repartition("report_date"),
         "campaign_days_clean",
@@ -67,7 +67,7 @@ def campaign_book(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue_generated",
         *CAMPAIGN_COLUMNS,
     )
-    return write_table(book, "campaign_book")
+    return write_table(book, "campaign_book", source=data_dir)
 
 
 _SUMS = ", ".join(

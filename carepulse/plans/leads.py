@@ -34,7 +34,7 @@ def lead_deal_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rerun replaces the table. Returns the key and derived columns.
     """
-    written = write_table(lead_book(spark, data_dir), "lead_deal_book")
+    written = write_table(lead_book(spark, data_dir), "lead_deal_book", source=data_dir)
     return written.select("lead_id", *LEAD_COLUMNS)
 
 
@@ -301,7 +301,7 @@ def lead_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     from carepulse.operators.dedupe import survivor_map
 
     mapping = survivor_map(_leads(spark, data_dir))
-    return write_table(mapping, "lead_survivor_map")
+    return write_table(mapping, "lead_survivor_map", source=data_dir)
 
 
 def _practice_name_key(x: str) -> str:

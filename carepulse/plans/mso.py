@@ -19,7 +19,7 @@ def contract_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def mso_contract_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive revenue, margin, lifetime value, acquisition cost, payback and enterprise
     value for every contract and write the contract book, input columns kept."""
-    written = write_table(contract_book(spark, data_dir), "mso_contract_book")
+    written = write_table(contract_book(spark, data_dir), "mso_contract_book", source=data_dir)
     return written.select("contract_id", *CLIENT_COLUMNS)
 
 

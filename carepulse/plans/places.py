@@ -19,7 +19,7 @@ def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_startup_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every candidate market for a new primary-care practice and write the
     market board keyed by market_id, input columns kept."""
-    written = write_table(market_board(spark, data_dir), "market_startup_board")
+    written = write_table(market_board(spark, data_dir), "market_startup_board", source=data_dir)
     return written.select("market_id", "startup_score")
 
 
@@ -92,7 +92,7 @@ def state_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_expansion_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each state's combined opportunity less regulatory penalties and write the
     state board keyed by state."""
-    written = write_table(state_board(spark, data_dir), "state_expansion_board")
+    written = write_table(state_board(spark, data_dir), "state_expansion_board", source=data_dir)
     return written.select("state", "state_score")
 
 
@@ -138,7 +138,7 @@ def site_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_selection_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every research site for placing trials and write the site board keyed by
     site_id, input columns kept."""
-    written = write_table(site_board(spark, data_dir), "site_selection_board")
+    written = write_table(site_board(spark, data_dir), "site_selection_board", source=data_dir)
     return written.select("site_id", "site_score")
 
 

@@ -87,7 +87,7 @@ def task_priority_board(spark: SparkSession, data_dir: str, as_of: dt.date | Non
     """Score every task's urgency on the report date and write the task board
     (input columns kept); returns the board's key and scores."""
     board = priority_board(_tasks(spark, data_dir), resolve_as_of(spark, as_of))
-    written = write_table(board, "task_priority_board")
+    written = write_table(board, "task_priority_board", source=data_dir)
     return written.select("task_id", "days_overdue", "priority_score", "tone")
 
 
@@ -220,10 +220,10 @@ def task_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     # One pass over the log: the latest change per task and field (a task-sized
     # table) serves both the merge and the search for unknown tasks.
     latest = cut_lineage(latest_changes(events))
-    current = write_table(apply_changes(tasks, latest), "tasks_current")
+    current = write_table(apply_changes(tasks, latest), "tasks_current", source=data_dir)
     unknown_ids = latest.select("task_id").join(tasks.select("task_id"), "task_id", "left_anti")
     unknown = events.join(unknown_ids, "task_id", "left_semi").select("event_id", "task_id").distinct()
-    write_table(unknown, "task_events_unknown_task")
+    write_table(unknown, "task_events_unknown_task", source=data_dir)
     return current.select(*STATE_COLUMNS)
 
 
@@ -252,7 +252,7 @@ def task_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the change log; write the bad events, once each, with the first rule
     they break, to the quarantine table."""
     bad = quarantine_events(_tasks(spark, data_dir), read_table(spark, data_dir, "task_events"))
-    return write_table(bad, "task_events_quarantine")
+    return write_table(bad, "task_events_quarantine", source=data_dir)
 
 
 TASK_EVENT_QUARANTINE_SQL = f"""

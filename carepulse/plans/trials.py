@@ -25,7 +25,7 @@ def trial_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_portfolio_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every trial with funnel rates, per-subject economics and its trial score,
     and write the trial book keyed by trial_id, input columns kept."""
-    written = write_table(trial_book(spark, data_dir), "trial_portfolio_book")
+    written = write_table(trial_book(spark, data_dir), "trial_portfolio_book", source=data_dir)
     return written.select("trial_id", *TRIAL_COLUMNS)
 
 

@@ -63,9 +63,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Location of an output table in the warehouse."""
-    return f"{warehouse(spark)}/tables/{name}"
+def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of an output table in the warehouse; with a source folder, the table
+    built from that folder (so runs over different inputs never overwrite each other)."""
+    base = f"{warehouse(spark)}/tables/{name}"
+    return f"{base}/{source_tag(source)}" if source else base
 
 
 def source_tag(*parts: str) -> str:
@@ -80,6 +82,7 @@ def write_table(
     partition_by: list[str] | None = None,
     location: str | None = None,
     replace_partitions: bool = False,
+    source: str | None = None,
 ) -> DataFrame:
     """Write a DataFrame as a Parquet table and return the table read back (so callers
     continue from the written data).
@@ -89,7 +92,7 @@ def write_table(
     day rewrites that day alone.
     """
     spark = df.sparkSession
-    path = location or table_location(spark, name)
+    path = location or table_location(spark, name, source)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
