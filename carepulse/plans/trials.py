@@ -209,3 +209,47 @@ SELECT therapeutic_area, CAST(f AS BIGINT) AS screen_failures, CAST(s AS BIGINT)
 FROM (SELECT {q.unknown('therapeutic_area')} AS therapeutic_area, sum({_F}) AS f, sum({_F} + {_E}) AS s
       FROM trials GROUP BY 1)
 """
+
+
+def site_capacity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research capacity per state (as given): sites, coordinators and active studies,
+    next to the trials placed at those sites, their enrolment and trials per
+    coordinator (a ratio of sums), to find over-loaded states.
+
+    Trials are reduced to one row per site before the join, and sites to one row per
+    state after it.
+    """
+    per_site = (
+        _trials(spark, data_dir)
+        .where(col("site_id").isNotNull())
+        .groupBy("site_id")
+        .agg(F.count(F.lit(1)).alias("_trials"), F.sum(num("enrolled")).alias("_enrolled"))
+    )
+    sites = read_table(spark, data_dir, "research_sites").select(
+        "site_id", "state", num("coordinator_count").alias("_coord"), num("active_studies").alias("_studies")
+    )
+    per_state = (
+        sites.join(per_site, "site_id", "left")
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("n_sites"),
+            F.sum("_coord").cast("long").alias("coordinators"),
+            F.sum("_studies").cast("long").alias("active_studies"),
+            F.coalesce(F.sum("_trials"), F.lit(0)).cast("long").alias("n_trials"),
+            F.coalesce(F.sum("_enrolled"), F.lit(0.0)).cast("long").alias("enrolled"),
+        )
+    )
+    return per_state.withColumn(
+        "trials_per_coordinator", ratio(col("n_trials").cast("double"), col("coordinators").cast("double"))
+    )
+
+
+SITE_CAPACITY_BY_STATE_SQL = f"""
+SELECT *, {q.r('n_trials::DOUBLE', 'coordinators::DOUBLE')} AS trials_per_coordinator FROM (
+  SELECT s.state, count(*) AS n_sites, CAST(sum({q.n('s.coordinator_count')}) AS BIGINT) AS coordinators,
+         CAST(sum({q.n('s.active_studies')}) AS BIGINT) AS active_studies,
+         CAST(coalesce(sum(t.n), 0) AS BIGINT) AS n_trials, CAST(coalesce(sum(t.e), 0) AS BIGINT) AS enrolled
+  FROM research_sites s LEFT JOIN (
+    SELECT site_id, count(*) AS n, sum({_E}) AS e FROM trials WHERE site_id IS NOT NULL GROUP BY 1) t USING (site_id)
+  GROUP BY 1)
+"""

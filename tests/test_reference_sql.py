@@ -62,6 +62,7 @@ JOBS = [
     (trials.screen_failure_by_area, trials.SCREEN_FAILURE_BY_AREA_SQL),
     (leads.lead_pipeline_by_deal_status, leads.LEAD_PIPELINE_BY_DEAL_STATUS_SQL),
     (loans.loan_book_maturity, loans.LOAN_BOOK_MATURITY_SQL),
+    (trials.site_capacity_by_state, trials.SITE_CAPACITY_BY_STATE_SQL),
 ]
 
 
