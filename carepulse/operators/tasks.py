@@ -42,11 +42,6 @@ def latest_changes(events: DataFrame, keys: list[str] | None = None) -> DataFram
     return events.groupBy(*keys).agg(*[F.max(change_struct(f)).alias(f"_{f}") for f in FIELD_EVENTS])
 
 
-def merge_latest(left: Column, right: Column) -> Column:
-    """The later of two change structs (null-safe)."""
-    return F.greatest(left, right)
-
-
 def apply_changes(tasks: DataFrame, latest: DataFrame) -> DataFrame:
     """Current state of every task: each field takes the value of its latest change if
     that change happened after the task row's updated_at; updated_at becomes the

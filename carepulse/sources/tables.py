@@ -23,25 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table as a stream of files with its declared schema.
 
-    A table stored as a folder is streamed as that folder. A table stored as a single
-    ``<name>.parquet`` file is streamed from the data folder, keeping only files named
-    ``<name>*.parquet``, so a new export such as ``<name>-0002.parquet`` dropped next
-    to it arrives as a new micro-batch.
+    The stream watches ``<data_dir>/<name>*.parquet``: a table stored as a single
+    file, new exports dropped next to it (``<name>-0002.parquet``), or a table stored
+    as a folder of files, whose new files arrive as new micro-batches.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(data_dir, name)
-    if _is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
