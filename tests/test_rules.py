@@ -284,3 +284,11 @@ def test_falsy_keys_follow_the_key_type(spark):
     assert {r.k: r.n for r in count_by(flags, "k").collect()} == {"true": 1, "Unknown": 2}
     text = spark.createDataFrame([("0",), ("",), (None,)], "k string")
     assert {r.k: r.n for r in count_by(text, "k").collect()} == {"0": 1, "Unknown": 2}
+
+
+def test_dirty_numbers_read_as_zero(spark):
+    from carepulse.functions.numeric import num, ratio
+
+    df = spark.createDataFrame([("12.5",), ("abc",), (None,), ("NaN",), ("0",), ("  7 ",)], "v string")
+    assert column(df, num("v")) == [12.5, 0.0, 0.0, 0.0, 0.0, 7.0]
+    assert column(df, ratio(F.lit(10.0), num("v"))) == [0.8, 0.0, 0.0, 0.0, 0.0, 10.0 / 7.0]
