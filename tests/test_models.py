@@ -80,3 +80,16 @@ def test_delay_model_scores_open_tasks(spark, small_dir):
     feats = task_delay_features(spark, small_dir)
     assert feats.where("late is not null").count() > 0
     assert len({r.task_id for r in rows}) == len(rows)
+
+
+def test_delay_model_ranks_held_out_tasks(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from carepulse.operators.models import fit_logistic, predicted
+    from carepulse.plans.models import DELAY_FEATURES, _auc, task_delay_features
+
+    rows = task_delay_features(spark, f"{data_root}/sf0.1").where("due_date is not null and late is not null")
+    rows = rows.withColumn("_held", F.pmod(F.xxhash64("task_id"), F.lit(10)) < 3)
+    fit = fit_logistic(rows.where(~F.col("_held")), DELAY_FEATURES, "late")
+    held = predicted(rows.where(F.col("_held")), fit, "p").select("late", "p")
+    assert _auc(held, "p", "late").first().auc > 0.55
