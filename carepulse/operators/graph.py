@@ -26,6 +26,21 @@ def chain_roots(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Returns (task_id, root_id, depth).
     """
+    state = _doubled_pointers(tasks, max_rounds)
+    return state.select(
+        "task_id",
+        F.when(col("done"), col("ptr")).alias("root_id"),
+        F.when(col("done"), col("dist")).cast("int").alias("depth"),
+    )
+
+
+def _doubled_pointers(tasks: DataFrame, max_rounds: int) -> DataFrame:
+    """Pointer doubling along depends_on until no chain finishes in a round.
+
+    Returns (task_id, ptr, dist, done): finished chains point at their end, `dist`
+    edges away; the others run into a cycle, and all of them have jumped the same
+    2^rounds edges, so their pointers can be doubled further as one level.
+    """
     nodes = tasks.select("task_id", "depends_on").where(col("task_id").isNotNull())
     edges = nodes.where(col("depends_on").isNotNull())
     # A successor is terminal when it is unknown or waits on nothing.
@@ -58,11 +73,7 @@ def chain_roots(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
             # No chain finished this round: every pending chain runs into a cycle.
             break
         pending = still
-    return state.select(
-        "task_id",
-        F.when(col("done"), col("ptr")).alias("root_id"),
-        F.when(col("done"), col("dist")).cast("int").alias("depth"),
-    )
+    return state
 
 
 def _pointer_table(parent: DataFrame) -> DataFrame:
@@ -136,14 +147,14 @@ def _cycle_nodes(graph: DataFrame, max_rounds: int) -> DataFrame:
     """Nodes that lie on a cycle, with the smallest node id of their cycle (cycle_id).
 
     Pointers of nodes that never reach a chain end are doubled until the set of
-    nodes they point at stops shrinking; that set is exactly the cycle nodes.
+    nodes they point at stops shrinking; that set is exactly the cycle nodes. The
+    doubling continues from where the chain walk left those pointers.
     """
-    roots = chain_roots(
+    state = _doubled_pointers(
         graph.where(col("is_task")).select(col("node").alias("task_id"), col("parent").alias("depends_on")), max_rounds
     )
-    looping = roots.where(col("root_id").isNull()).select(col("task_id").alias("node"))
-    parent = graph.join(looping, "node", "left_semi").select("node", "parent")
-    ptr = cut_lineage(parent.select("node", col("parent").alias("ptr")))
+    ptr = cut_lineage(state.where(~col("done")).select(col("task_id").alias("node"), "ptr"))
+    parent = graph.join(ptr.select("node"), "node", "left_semi").select("node", "parent")
     size = ptr.select("ptr").distinct().count()
     for _ in range(max_rounds):
         step = ptr.join(ptr.select(col("node").alias("ptr"), col("ptr").alias("_next")), "ptr").select(
