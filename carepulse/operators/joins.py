@@ -1,0 +1,24 @@
+"""Joins against a lookup side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side shipped to every executor: a few thousand narrow rows.
+BROADCAST_MAX_ROWS = 10_000
+
+
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join `df` with a lookup table, broadcasting the lookup only when it holds at
+    most `max_rows` rows.
+
+    The row count is bounded (it stops at max_rows + 1), so checking a large lookup
+    costs no more than reading that many rows. Beyond the bound the join stays a
+    shuffle join on `on`, which adaptive execution may still turn into a broadcast
+    from measured sizes.
+    """
+    small = lookup.limit(max_rows + 1).count() <= max_rows
+    return df.join(F.broadcast(lookup) if small else lookup, on, how)

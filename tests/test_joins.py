@@ -1,0 +1,32 @@
+"""Size-checked broadcast of lookup tables."""
+
+from __future__ import annotations
+
+from carepulse.operators.joins import join_lookup
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookup_broadcast_only_under_the_bound(spark):
+    prior = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.createDataFrame([(i, f"S{i % 7}") for i in range(200)] + [(999, None)], "id long, state string")
+        states = spark.createDataFrame([(f"S{i}", float(i)) for i in range(5)], "state string, score double")
+
+        small = join_lookup(facts, states, "state")
+        large = join_lookup(facts, states, "state", max_rows=4)
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+
+        # Both ways give the same rows; ids of states missing from the lookup drop out.
+        expected = sorted((f"S{i % 7}", i, float(i % 7)) for i in range(200) if i % 7 < 5)
+        assert sorted(tuple(r) for r in small.collect()) == expected
+        assert sorted(tuple(r) for r in large.collect()) == expected
+
+        left = join_lookup(facts, states, "state", how="left", max_rows=4)
+        assert left.count() == facts.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prior)
