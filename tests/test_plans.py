@@ -7,7 +7,7 @@ import pytest
 
 from carepulse.operators.enrichment import enrich_campaigns, enrich_clients, enrich_leads, enrich_trials
 from carepulse.operators.scoring import score_markets, score_sites, score_states, score_trials
-from carepulse.plans import campaigns, events, leads, places, tasks, trials
+from carepulse.plans import campaigns, events, leads, loans, mso, places, tasks, trials
 from carepulse.sources import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
@@ -67,3 +67,32 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and not any("comment" in line or "notes" in line or "actor" in line for line in scans)
     assert any("PushedFilters: [IsNotNull(event_type), EqualTo(event_type,status_change)" in line for line in scans)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        tasks.task_status_counts,
+        tasks.impact_by_workstream,
+        loans.debt_service_by_lender,
+        mso.mso_revenue_by_segment,
+    ],
+)
+def test_grouped_reports_combine_before_the_shuffle(spark, small_dir, job):
+    # A partial aggregate on every map task means a key holding a large share of the
+    # rows ships one row per task, not its rows.
+    plan = plan_text(job(spark, small_dir))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("HashAggregate" in line and "partial_" in line for line in lines[exchange + 1 :])
+
+
+@pytest.mark.parametrize("job", [leads.lead_state_shortlist, places.market_state_shortlist])
+def test_state_lookups_are_broadcast_when_small(spark, small_dir, job):
+    prior = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(job(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prior)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
