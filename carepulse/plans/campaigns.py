@@ -31,8 +31,11 @@ def campaign_daily_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     days = clean_days(spark, data_dir)
     # One clean table per source folder; reloading a source replaces only its days.
     location = table_location(spark, "campaign_days_clean", data_dir)
+    # Rebalance by day rather than repartition: each task writes few days, and
+    # adaptive execution splits a day holding a large share of the rows over several
+    # tasks instead of writing it from one.
     written = write_table(
-        days.repartition("report_date"),
+        days.hint("rebalance", "report_date"),
         "campaign_days_clean",
         partition_by=["report_date"],
         location=location,
