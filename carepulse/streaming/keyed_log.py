@@ -10,7 +10,7 @@ sees a half-written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -52,6 +52,11 @@ def current(log: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_row(log: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the row of its latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH)
+    """One row per key: the row of its latest batch.
+
+    A max_by aggregate rather than a window: it combines on every map task, so a key
+    written by many batches ships one row per task to the shuffle.
+    """
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in log.columns if c != BATCH])

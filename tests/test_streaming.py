@@ -81,3 +81,21 @@ def test_streams_survive_restart_and_match_batch(spark, split_source):
     # A rerun with no new files changes nothing.
     again = jobs.event_dedup_stream(spark, folder, roots["dedup"])
     assert again.count() == again.select("event_id").distinct().count()
+
+
+def test_latest_row_keeps_the_newest_batch_per_key(spark):
+    from carepulse.streaming import keyed_log
+
+    log = spark.createDataFrame(
+        [
+            ("a", 1.0, "x", 0),
+            ("a", 2.0, None, 3),
+            ("a", 5.0, "y", 1),
+            ("b", None, "z", 2),
+            (None, 7.0, "n", 4),
+        ],
+        "k string, v double, s string, batch_id long",
+    )
+    rows = sorted(keyed_log.latest_row(log, ["k"]).collect(), key=lambda r: (r.k is None, r.k or ""))
+    assert [tuple(r) for r in rows] == [("a", 2.0, None), ("b", None, "z"), (None, 7.0, "n")]
+    assert keyed_log.latest_row(log, ["k"]).columns == ["k", "v", "s"]
