@@ -78,7 +78,7 @@ def drop_repeated_lines(
     characters and occurs in at least `min_docs` documents stays only in the largest
     doc_id that has it (every time it stands there).
 
-    Keeps all columns, with the shortened `text`, and adds a struct `lines` of n_lines
+    Returns each document's columns as a struct `row`, with the shortened text, and n_lines
     (before) and n_dropped. Texts that lose nothing stay as they are, null included. Each row
     counts as a document of its own. Documents go to the runs in `batches` parts.
     """
@@ -108,14 +108,11 @@ def drop_repeated_lines(
     n_lines = F.size(text_lines(text)).cast("long")
     n_dropped = F.when(lost.isNull(), 0).otherwise(n_lines - F.size("kept")).cast("long")
     text = F.when(lost.isNull(), text).otherwise(F.array_join("kept", "\n"))
-    return rows.select(
-        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns],
-        F.struct(n_lines.alias("n_lines"), n_dropped.alias("n_dropped")).alias("lines"),
-    )
+    return rows.select(F.col("row").withField("text", text).alias("row"), n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))
 
 
 def line_report(documents: DataFrame) -> DataFrame:
     """Per document: lines before, lines dropped, and a digest of the text that stays."""
     kept = drop_repeated_lines(documents.select("doc_id", "text"))
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", digest.alias("kept_sha256"))
+    digest = F.sha2(F.coalesce("row.text", F.lit("")).cast("binary"), 256)
+    return kept.select("row.doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))

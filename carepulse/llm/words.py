@@ -77,11 +77,6 @@ class Words:
         self.hashes = _hash_words(self.data, self.starts, self.lengths)
         self.bounds = np.searchsorted(self.starts, offsets - offsets[0])
 
-    def text(self, chosen: np.ndarray) -> bytes:
-        """The chosen words joined by single spaces."""
-        data, starts, lengths = self.data, self.starts, self.lengths
-        return b" ".join([data[starts[i] : starts[i] + lengths[i]].tobytes() for i in chosen])
-
 
 _NONE = np.zeros(0, np.uint8)
 
