@@ -27,10 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from carepulse.llm.shared_hashes import repeated_hashes
+from carepulse.llm.shared_hashes import repeated_hashes, unpack
 from carepulse.llm.words import WHITESPACE, Words, blocks, run_hashes, within
 from carepulse.sources.storage import cut_lineage
 
+# Shingles are compared by so many bytes of their hashes: two sets of a thousand shingles
+# then appear to share one that they don't in about one of 300 million pairs.
+HASH_BYTES = 6
+
 
 def _sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text of a block: text numbers and hashes, both in order. A text of
@@ -76,7 +80,7 @@ def _regions(candidates: DataFrame, percent: int) -> DataFrame:
     def rarest(size: pa.Array, hashes: pa.Array, copies: pa.Array) -> pa.Array:
         out = []
         for n, h, c in zip(size.to_pylist(), hashes.to_pylist(), copies.to_pylist(), strict=True):
-            keys, rare = np.frombuffer(h, "<u8"), np.frombuffer(c, np.uint8)
+            keys, rare = unpack(h, HASH_BYTES), np.frombuffer(c, np.uint8)
             windows = len(keys) - -(-percent * n // 100) + 1
             out.append(keys[np.lexsort((keys, rare))[:windows]].view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
@@ -88,7 +92,7 @@ def _regions(candidates: DataFrame, percent: int) -> DataFrame:
 def _common(a: pa.Array, b: pa.Array) -> pa.Array:
     """Number of shingles that two packed sets share."""
     pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
-    return pa.array([len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), True)) for x, y in pairs], pa.int64())
+    return pa.array([len(np.intersect1d(unpack(x, HASH_BYTES), unpack(y, HASH_BYTES), True)) for x, y in pairs], pa.int64())
 
 
 def _measured(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -165,17 +169,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     # Documents with equal sets are represented by the first of them.
     prints = summaries.where("size > 0").groupBy("size", "high", "low").agg(F.min("doc_id").alias("first"))
 
-    joined = repeated_hashes(documents, partial(_sets, n=shingle_words), lower=True)
-    enough = joined.where(100 * F.col("n_shared") >= percent * F.col("size"))
-
-    @F.arrow_udf("binary")
-    def together(parts: pa.Array) -> pa.Array:
-        return pa.array([b"".join(p) for p in parts.to_pylist()], pa.binary())
-
-    packed = enough.select(
-        "doc_id", "size", together(F.col("parts")["hashes"]).alias("hashes"), together(F.col("parts")["copies"]).alias("copies")
-    )
-    candidates = cut_lineage(packed.join(prints.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
+    shared = repeated_hashes(documents, partial(_sets, n=shingle_words), True, HASH_BYTES, percent)
+    candidates = cut_lineage(shared.join(prints.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
     found = _components(candidates, _regions(candidates, percent), percent)
     found = found.select(F.col("doc_id").alias("first"), "component")
     grouped = summaries.join(prints, ["size", "high", "low"], "left").join(found, "first", "left")

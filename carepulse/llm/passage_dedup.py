@@ -56,7 +56,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     texts have no words. A column named `passages` is replaced. Runs are judged on the texts as given, not on what is left.
     """
     found = repeated_hashes(documents.select("doc_id", "text"), partial(_windows, window=window))
-    found = found.select("doc_id", F.col("parts")["hashes"].alias("repeated"))
+    found = found.select("doc_id", F.col("hashes").alias("repeated"))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,text:string>")
     def remove(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -64,7 +64,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
         for at, words in blocks(texts, WHITESPACE):
             gone = []
             for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
-                known = np.frombuffer(b"".join(repeated[at + i].as_py() or []), "<u8")
+                known = np.frombuffer(repeated[at + i].as_py() or b"", "<u8")
                 gone.append(_covered(words.hashes[a:b], known, window))
             counts = zip(np.diff(words.bounds), gone, _kept_texts(words, np.concatenate(gone)), strict=True)
             out += [{"n_words": int(n), "n_removed": int(g.sum()), "text": t} for n, g, t in counts]

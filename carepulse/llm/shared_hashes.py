@@ -1,8 +1,9 @@
 """Find what texts have in common, by hashes of word runs counted over all texts.
 
 Hashes travel as packed arrays: a block of texts gives one row for each hash range, and a
-range is counted in one task. The number of ranges follows the amount of text, so a task's
-share stays the same at any size, and no hash, however common, fills a task of its own.
+range is counted in one task. What it finds goes back the same way, one row for each group of
+documents. The number of ranges and groups follows the amount of text, so a task's share
+stays the same at any size, and no hash, however common, fills a task of its own.
 """
 
 from __future__ import annotations
@@ -14,16 +15,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.words import WHITESPACE, Words, blocks
+from carepulse.llm.words import WHITESPACE, Words, blocks, mix
 
 # Text bytes whose hashes go to one range.
 RANGE_BYTES = 24 << 20
 _PACKED = "range int, docs binary, sizes binary, counts binary, hashes binary"
+_FOUND = "bucket int, docs binary, sizes binary, counts binary, hashes binary, copies binary"
 _SHARED = "doc_id bigint, size bigint, n_shared bigint, hashes binary, copies binary"
 
 Hasher = Callable[[Words], tuple[np.ndarray, np.ndarray]]
 
 
+def pack(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The lower `width` bytes of each hash, as one value of bytes each."""
+    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :width]).view(f"V{width}").ravel()
+
+
+def unpack(data: bytes, width: int) -> np.ndarray:
+    """The hashes in packed bytes, with zeros in place of the upper bytes."""
+    hashes = np.zeros((len(data) // width, 8), np.uint8)
+    hashes[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return hashes.view("<u8").ravel()
+
+
 def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Cut an array into binary values that end at the given items."""
     offsets = np.append(0, ends).astype(np.int64) * data.itemsize
@@ -31,10 +45,10 @@ def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
 
-def _packed(documents: DataFrame, hasher: Hasher, lower: bool, ranges: int) -> DataFrame:
+def _packed(documents: DataFrame, hasher: Hasher, lower: bool, ranges: int, width: int) -> DataFrame:
     """The texts' hashes, one row for each range and block of texts."""
 
-    def pack(batches):
+    def send(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for at, words in blocks(batch.column("text"), WHITESPACE, lower):
@@ -54,48 +68,68 @@ def _packed(documents: DataFrame, hasher: Hasher, lower: bool, ranges: int) -> D
                     _binaries(ids[at + docs].astype(np.int64), doc_ends),
                     _binaries(sizes[docs].astype(np.int64), doc_ends),
                     _binaries(counts, doc_ends),
-                    _binaries(hashes, ends),
+                    _binaries(pack(hashes, width), ends),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["range", "docs", "sizes", "counts", "hashes"])
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(pack, _PACKED)
+    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(send, _PACKED)
 
 
 def _read(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _repeated(rows: pa.Table) -> pa.Table:
-    """Within a range, the hashes of each text that occur more than once, and how often (up to 255)."""
+def _repeated(rows: pa.Table, buckets: int, width: int) -> pa.Table:
+    """Within a range, the hashes of each text that occur more than once, and how often (up to 255),
+    one row for each bucket of documents."""
     docs, sizes, counts = _read(rows["docs"], "<i8"), _read(rows["sizes"], "<i8"), _read(rows["counts"], "<i4")
-    hashes = _read(rows["hashes"], "<u8")
+    hashes = unpack(b"".join(rows["hashes"].to_pylist()), width)
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     repeats = np.diff(np.append(heads, len(ordered)))
     copies = np.empty(len(hashes), np.uint8)
     copies[order] = np.repeat(np.minimum(repeats, 255), repeats)
-    owner = np.repeat(np.arange(len(docs)), counts)
-    shared = copies > 1
-    n_shared = np.bincount(owner[shared], minlength=len(docs))
-    some = np.flatnonzero(n_shared)
-    ends = np.cumsum(n_shared[some])
-    columns = [docs[some], sizes[some], n_shared[some], _binaries(hashes[shared], ends), _binaries(copies[shared], ends)]
+    owner = np.repeat(np.arange(len(docs)), counts)[copies > 1]
+    hashes, copies = hashes[copies > 1], copies[copies > 1]
+    bucket = (mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket[owner], kind="stable")
+    owner, hashes, copies = owner[order], hashes[order], copies[order]
+    heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
+    some, found = owner[heads], np.diff(np.append(heads, len(owner))).astype(np.int32)
+    kinds, begins = np.unique(bucket[owner], return_index=True)
+    ends = np.append(begins[1:], len(owner))
+    doc_ends = np.searchsorted(heads, ends)
+    columns = [pa.array(kinds, pa.int32()), _binaries(docs[some], doc_ends), _binaries(sizes[some], doc_ends)]
+    columns += [_binaries(found, doc_ends), _binaries(pack(hashes, width), ends), _binaries(copies, ends)]
+    return pa.Table.from_arrays(columns, ["bucket", "docs", "sizes", "counts", "hashes", "copies"])
+
+
+def _by_document(rows: pa.Table, width: int, percent: int) -> pa.Table:
+    """Put together what all ranges found for the documents of a bucket."""
+    docs, sizes, counts = _read(rows["docs"], "<i8"), _read(rows["sizes"], "<i8"), _read(rows["counts"], "<i4")
+    hashes, copies = _read(rows["hashes"], f"V{width}"), _read(rows["copies"], np.uint8)
+    ids, first, place = np.unique(docs, return_index=True, return_inverse=True)
+    owner = np.repeat(place, counts)
+    n_shared = np.bincount(owner, minlength=len(ids))
+    enough = 100 * n_shared >= percent * sizes[first]
+    order = np.argsort(owner, kind="stable")
+    order = order[enough[owner[order]]]
+    ends = np.cumsum(n_shared[enough])
+    columns = [ids[enough], sizes[first][enough], n_shared[enough], _binaries(hashes[order], ends), _binaries(copies[order], ends)]
     return pa.Table.from_arrays([pa.array(c) for c in columns], ["doc_id", "size", "n_shared", "hashes", "copies"])
 
 
-def repeated_hashes(documents: DataFrame, hasher: Hasher, lower: bool = False) -> DataFrame:
+def repeated_hashes(documents: DataFrame, hasher: Hasher, lower: bool = False, width: int = 8, percent: int = 0) -> DataFrame:
     """The hashes of each document (doc_id, text) that occur more than once in all documents.
 
-    `hasher` gives the text numbers, in order, and the hashes of a block of texts. Returns, for
-    documents that have any, doc_id, size (all its hashes), n_shared, and parts: packed arrays of
-    hashes and of the number of times they occur.
+    `hasher` gives the text numbers, in order, and the hashes of a block of texts; the lower
+    `width` bytes of a hash are kept. Returns doc_id, size (all its hashes), n_shared, hashes
+    (packed) and copies (how often each occurs, up to 255) for documents that share any, and at
+    least `percent` in a hundred.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = int(total // RANGE_BYTES) + 1
-    shared = _packed(documents, hasher, lower, ranges).groupBy("range").applyInArrow(_repeated, _SHARED)
-    return shared.groupBy("doc_id").agg(
-        F.first("size").alias("size"),
-        F.sum("n_shared").alias("n_shared"),
-        F.collect_list(F.struct("hashes", "copies")).alias("parts"),
-    )
+    packed = _packed(documents, hasher, lower, ranges, width)
+    found = packed.groupBy("range").applyInArrow(lambda rows: _repeated(rows, ranges, width), _FOUND)
+    return found.groupBy("bucket").applyInArrow(lambda rows: _by_document(rows, width, percent), _SHARED)
