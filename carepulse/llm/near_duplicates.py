@@ -19,6 +19,7 @@ formed in two steps:
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 import numpy as np
@@ -29,13 +30,21 @@ from pyspark.sql.types import LongType
 
 from carepulse.llm.shared_hashes import repeated_hashes, unpack
 from carepulse.llm.words import WHITESPACE, Words, blocks, run_hashes, within
-from carepulse.sources.storage import cut_lineage
+from carepulse.sources.storage import warehouse
 
 # Shingles are compared by so many bytes of their hashes: two sets of a thousand shingles
 # then appear to share one that they don't in about one of 300 million pairs.
 HASH_BYTES = 6
 
 
+def _written(step: DataFrame) -> DataFrame:
+    """A step's rows as a table in the shared folder. Unlike a checkpoint, the table carries no
+    constraints of the plan behind it, which would pile up in the driver over many rounds."""
+    path = f"{warehouse(step.sparkSession)}/near-duplicates/{uuid.uuid4().hex}"
+    step.write.parquet(path)
+    return step.sparkSession.read.schema(step.schema).parquet(path)
+
+
 def _sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text of a block: text numbers and hashes, both in order. A text of
     fewer than n words has all of them as its one shingle."""
@@ -107,14 +116,14 @@ def _measured(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
 def connected(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each id by links (a, b), as (doc_id, component)."""
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.col("doc_id")).alias("component")))
+    edges = _written(edges)
+    labels = _written(edges.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.col("doc_id")).alias("component")))
     while True:
         # Take the smallest label of the neighbours, then the label of that label.
         near = edges.join(labels, edges["b"] == labels["doc_id"]).groupBy("a").agg(F.min("component").alias("near"))
         moved = labels.join(near, labels["doc_id"] == near["a"]).select("doc_id", "component", F.least("component", "near").alias("next"))
         jump = labels.select(F.col("doc_id").alias("next"), F.col("component").alias("further"))
-        moved = cut_lineage(moved.join(jump, "next").select("doc_id", "component", F.least("next", "further").alias("now")))
+        moved = _written(moved.join(jump, "next").select("doc_id", "component", F.least("next", "further").alias("now")))
         changed = moved.where("now < component").limit(1).count()
         labels = moved.select("doc_id", F.col("now").alias("component"))
         if not changed:
@@ -132,7 +141,7 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
         # Regions whose documents are all connected are settled.
         regions = regions.join(labels, "doc_id")
         parts = regions.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        regions = cut_lineage(regions.join(parts.where("low < high").select("region"), "region"))
+        regions = _written(regions.join(parts.where("low < high").select("region"), "region"))
         if regions.isEmpty():
             return labels
         chosen = regions.withColumn("n", F.row_number().over(order)).where(F.col("n") <= pivots).select(
@@ -141,7 +150,7 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
         near = F.abs(F.col("far") - F.col("pivot_far")) <= radius + 1e-9
         meet = regions.join(chosen, "region").where("component <> own").where(near)
         pairs = meet.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-        measured = cut_lineage(_measured(pairs, candidates))
+        measured = _written(_measured(pairs, candidates))
         found = measured.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
         links = found if links is None else links.unionByName(found)
         if pivots == 1:
@@ -150,7 +159,7 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
             regions = regions.drop("far").join(near, ["region", "doc_id"], "left").fillna(0.0, ["far"])
         # Pivots were compared with their whole region, so only the others go on.
         done = chosen.select("region", F.col("pivot").alias("doc_id"))
-        regions = cut_lineage(regions.drop("component").join(done, ["region", "doc_id"], "left_anti"))
+        regions = _written(regions.drop("component").join(done, ["region", "doc_id"], "left_anti"))
         known = connected(links)
         labels = candidates.select("doc_id").join(known, "doc_id", "left")
         labels = labels.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -165,12 +174,12 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     component_id, the smallest doc_id reachable by links. A text of fewer words than a
     shingle is one shingle; one without words, or null, has none and is a group of its own.
     """
-    summaries = cut_lineage(_sizes_and_prints(documents, shingle_words))
+    summaries = _written(_sizes_and_prints(documents, shingle_words))
     # Documents with equal sets are represented by the first of them.
     prints = summaries.where("size > 0").groupBy("size", "high", "low").agg(F.min("doc_id").alias("first"))
 
     shared = repeated_hashes(documents, partial(_sets, n=shingle_words), True, HASH_BYTES, percent)
-    candidates = cut_lineage(shared.join(prints.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
+    candidates = _written(shared.join(prints.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
     found = _components(candidates, _regions(candidates, percent), percent)
     found = found.select(F.col("doc_id").alias("first"), "component")
     grouped = summaries.join(prints, ["size", "high", "low"], "left").join(found, "first", "left")

@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.shared_hashes import repeated_hashes
+from carepulse.llm.shared_hashes import repeated_hashes, unpack
 from carepulse.llm.words import WHITESPACE, Words, blocks, run_hashes, within
 
 WINDOW = 35
+# Bytes kept of a window's hash, besides the leading bits that give its range.
+HASH_BYTES = 7
+_KEPT_BITS = np.uint64((1 << 8 * HASH_BYTES) - 1)
 _KEPT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string()})
 
 
@@ -30,7 +33,7 @@ def _covered(hashes: np.ndarray, repeated: np.ndarray, window: int) -> np.ndarra
     """Which words of one text stand in a window whose hash is repeated."""
     change = np.zeros(len(hashes) + 1, np.int64)
     if len(repeated) and len(hashes) >= window:
-        starts = np.flatnonzero(np.isin(run_hashes(hashes, window), repeated))
+        starts = np.flatnonzero(np.isin(run_hashes(hashes, window) & _KEPT_BITS, repeated))
         change[starts] += 1
         change[starts + window] -= 1
     return np.cumsum(change)[:-1] > 0
@@ -55,17 +58,18 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     n_words, n_removed, and text, the words that stay, joined by single spaces. Null and empty
     texts have no words. A column named `passages` is replaced. Runs are judged on the texts as given, not on what is left.
     """
-    found = repeated_hashes(documents.select("doc_id", "text"), partial(_windows, window=window))
+    found = repeated_hashes(documents.select("doc_id", "text"), partial(_windows, window=window), width=HASH_BYTES)
     found = found.select("doc_id", F.col("hashes").alias("repeated"))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,text:string>")
     def remove(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         out = []
         for at, words in blocks(texts, WHITESPACE):
+            hashes = words.hashes
             gone = []
             for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
-                known = np.frombuffer(repeated[at + i].as_py() or b"", "<u8")
-                gone.append(_covered(words.hashes[a:b], known, window))
+                known = unpack(repeated[at + i].as_py() or b"", HASH_BYTES)
+                gone.append(_covered(hashes[a:b], known, window))
             counts = zip(np.diff(words.bounds), gone, _kept_texts(words, np.concatenate(gone)), strict=True)
             out += [{"n_words": int(n), "n_removed": int(g.sum()), "text": t} for n, g, t in counts]
         return pa.array(out, _KEPT)
