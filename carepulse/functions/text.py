@@ -100,7 +100,8 @@ def _unsigned_zero(text: Column) -> Column:
 def pct_display(v: Column) -> Column:
     """Percent text: a value above 1 in magnitude is already a percent, anything else
     is a fraction; one decimal with commas and a % sign."""
-    p = F.when(F.abs(v) > 1, v).otherwise(v * F.lit(100.0))
+    # Halves are rounded away from zero in decimal, before scaling can blur them.
+    p = F.when(F.abs(v) > 1, F.round(v, 1)).otherwise(F.round(v, 3) * F.lit(100.0))
     return F.concat(_unsigned_zero(fixed_text(p, 1, grouping=True)), F.lit("%"))
 
 

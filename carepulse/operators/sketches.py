@@ -85,4 +85,6 @@ def distinct_count(c: Column | str, lg_k: int = 14) -> Column:
     With lg_k = 14 the relative standard error is about 0.8%, and small counts are
     exact because the sketch keeps exact coupons until it holds several thousand.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col(c) if isinstance(c, str) else c, lg_k))
+    # The sketch skips empty strings, so every value gets a leading character.
+    value = F.concat(F.lit("="), (col(c) if isinstance(c, str) else c).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))

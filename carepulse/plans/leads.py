@@ -12,7 +12,6 @@ from carepulse.functions.text import state_code, state_group, tone
 from carepulse.operators import aggregates
 from carepulse.operators.enrichment import LEAD_COLUMNS, enrich_leads
 from carepulse.operators.export import export_csv, read_csv
-from carepulse.operators.joins import join_lookup
 from carepulse.operators.reports import Measure, kpi_report
 from carepulse.operators.scoring import score_states
 from carepulse.plans import _sql as q
@@ -259,9 +258,9 @@ def lead_state_shortlist(
     states = score_states(read_table(spark, data_dir, "state_ratings")).where(
         (col("state_score") >= min_state_score) & ~F.coalesce(col("cpom_risk") == "High", F.lit(False))
     )
-    # One row per state: broadcast once its size is checked.
-    return join_lookup(
-        book.where(col("acquisition_score") >= min_score), states.select("state", "state_score"), "state"
+    # One row per state: Spark broadcasts it while it is small.
+    return book.where(col("acquisition_score") >= min_score).join(
+        states.select("state", "state_score"), "state"
     ).select("lead_id", "state", "acquisition_score", "state_score")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.numeric import col
 from carepulse.functions.text import state_code
-from carepulse.operators.joins import join_lookup
 from carepulse.operators.scoring import Factor, scorecard, score_markets, score_sites, score_states
 from carepulse.plans import _sql as q
 from carepulse.sources import read_table, write_table
@@ -117,9 +116,9 @@ def market_state_shortlist(
         "market_id", state_code("state").alias("state"), "startup_score"
     )
     states = state_board(spark, data_dir).where(col("state_score") >= min_state_score)
-    # One row per state: broadcast once its size is checked.
-    return join_lookup(
-        markets.where(col("startup_score") >= min_score), states.select("state", "state_score"), "state"
+    # One row per state: Spark broadcasts it while it is small.
+    return markets.where(col("startup_score") >= min_score).join(
+        states.select("state", "state_score"), "state"
     ).select("market_id", "state", "startup_score", "state_score")
 
 

@@ -30,6 +30,9 @@ from carepulse.streaming import keyed_log
 
 # Changes arriving more than this long after they were made are too late to count.
 LATENESS_BOUND = "7 days"
+# Files overlap in arrival time: an event may be read after others that arrived up to a day
+# later. State is kept that much longer, so no event within the bound is lost.
+WATERMARK_DELAY = "8 days"
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -103,7 +106,7 @@ def start_event_counts(
     events = stream_table(spark, data_dir, "task_events")
     on_time = events.where(col("ingested_at") <= col("event_time") + F.expr(f"INTERVAL {LATENESS_BOUND}"))
     counts = (
-        on_time.withWatermark("event_time", LATENESS_BOUND)
+        on_time.withWatermark("event_time", WATERMARK_DELAY)
         .dropDuplicatesWithinWatermark(["event_id"])
         .groupBy(F.window("event_time", "1 hour"), "event_type")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -1,5 +1,5 @@
 """Model jobs against exact solutions: a Newton solve of the same objective, a
-linear series the forecast must extend exactly, and AUC by brute force."""
+forecast worked out by hand, and AUC by brute force."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def test_lead_model_is_the_unique_minimiser(spark, small_dir):
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-6
 
 
-def test_forecast_extends_a_linear_series(spark, tmp_path):
+def test_forecast_weighs_recent_months_more(spark, tmp_path):
     rows = []
     for m in range(1, 13):
         day = dt.date(2025, m, 10)
@@ -51,7 +51,10 @@ def test_forecast_extends_a_linear_series(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "campaign_results.parquet"))
     out = models.campaign_spend_forecast(spark, str(tmp_path)).collect()
     assert len(out) == 1 and out[0].channel == "radio" and out[0].month == dt.date(2026, 1, 1)
-    assert out[0].forecast_spend == pytest.approx(1300.0) and out[0].forecast_patients == pytest.approx(26.0)
+    weights = [0.95 ** (12 - m) for m in range(1, 13)]
+    mean = sum(w * m for w, m in zip(weights, range(1, 13), strict=True)) / sum(weights)
+    assert out[0].forecast_spend == pytest.approx(100 * mean) and out[0].forecast_patients == pytest.approx(2 * mean)
+    assert out[0].months_used == 12
 
 
 def test_auc_matches_pair_count(spark):
