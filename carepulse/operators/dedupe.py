@@ -98,38 +98,42 @@ def name_tokens(name: ColumnOrName) -> Column:
 
 def fuzzy_keys(df: DataFrame, name: str, state: str) -> DataFrame:
     """Append the two match keys: ``_name_key`` (the comparable words) and
-    ``_sound_key`` (their Soundex codes, catching misspellings), plus ``_state``."""
+    ``_sound_key`` (their Soundex codes, catching misspellings), plus ``_place``, the
+    state, within which names are compared."""
     tokens = name_tokens(name)
     return df.withColumns(
         {
-            "_state": F.upper(trim_text(state)),
+            "_place": F.upper(trim_text(state)),
             "_name_key": F.array_join(tokens, " "),
             "_sound_key": F.array_join(F.array_sort(F.transform(tokens, lambda w: F.soundex(w))), " "),
         }
     )
 
 
-# Match methods in order of preference: the same comparable words, then the same
-# Soundex codes of those words.
-MATCH_METHODS = (("name_key", "_name_key"), ("phonetic", "_sound_key"))
-_KEYS = ["_state", "method", "_key"]
+_KEYS = ["_place", "method", "_key"]
 
 
-def _stacked(records: DataFrame) -> DataFrame:
-    """One row per record and match method, carrying that method's key."""
-    methods = F.array(
-        *[
-            F.struct(F.lit(rank).alias("_rank"), F.lit(method).alias("method"), col(key).alias("_key"))
-            for rank, (method, key) in enumerate(MATCH_METHODS)
-        ]
-    )
-    return records.select("_id", "_name", "_state", F.explode(methods).alias("_m")).select(
-        "_id", "_name", "_state", "_m.*"
+def _stacked(records: DataFrame, probes: bool) -> DataFrame:
+    """One row per record and match key. Methods in order of preference: the same
+    comparable words (name_key), the same Soundex codes of them (phonetic), and the
+    same words but for one that only the candidate has (added_word) or lacks
+    (missing_word). The last two leave at least two words to compare."""
+    words = F.split("_name_key", " ")
+    shorter = F.when(F.size(words) > 2, F.transform(words, lambda w: F.array_join(F.array_remove(words, w), " ")))
+
+    def key(rank: int, method: str, value: Column) -> Column:
+        return F.struct(F.lit(rank).alias("_rank"), F.lit(method).alias("method"), value.alias("_key"))
+
+    whole, cut = ((2, "added_word"), (3, "missing_word")) if probes else ((3, "missing_word"), (2, "added_word"))
+    keys = F.concat(
+        F.array(key(0, "name_key", col("_name_key")), key(1, "phonetic", col("_sound_key")), key(*whole, col("_name_key"))),
+        F.coalesce(F.transform(shorter, lambda k: key(*cut, k)), F.array()),
     )
+    return records.select("_id", "_name", "_place", F.explode(keys).alias("_m")).select("_id", "_name", "_place", "_m.*")
 
 
 def _per_key(candidates: DataFrame, need_second: bool) -> DataFrame:
-    """One row per (state, method, key): the smallest candidate id and its name, the
+    """One row per (place, method, key): the smallest candidate id and its name, the
     number of candidates and, if asked, the second smallest id and its name.
     Aggregates only; no pairs are formed."""
     first = candidates.groupBy(*_KEYS).agg(
@@ -147,15 +151,15 @@ def _per_key(candidates: DataFrame, need_second: bool) -> DataFrame:
 
 
 def match_names(probes: DataFrame, candidates: DataFrame, same_table: bool, source: str) -> DataFrame:
-    """Match probe records (_id, _name, _state and both keys) to candidate records by
-    exact name key first, then by sound key, within the same state.
+    """Match probe records (_id, _name, _place and both keys) to candidate records of the
+    same place, by the first method that finds any (see :func:`_stacked`).
 
     Each probe gets one row per source: the smallest matching candidate id other than
     itself, the number of candidates sharing its key, and the key itself
     (``match_key``), so the full set of partners is an equi-join on the key away and
     no pairs are ever formed here."""
-    table = _per_key(_stacked(candidates), need_second=same_table)
-    hit = _stacked(probes).join(table, _KEYS)
+    table = _per_key(_stacked(candidates, probes=False), need_second=same_table)
+    hit = _stacked(probes, probes=True).join(table, _KEYS)
     pick_second = F.lit(same_table) & (col("_id") == col("_m1"))
     found = hit.select(
         col("_id").alias("lead_id"),
@@ -164,9 +168,9 @@ def match_names(probes: DataFrame, candidates: DataFrame, same_table: bool, sour
             F.when(pick_second, col("_m2")).otherwise(col("_m1")).alias("match_id"),
             F.when(pick_second, col("_name2")).otherwise(col("_name1")).alias("match_name"),
             col("method"),
-            F.concat_ws("|", col("_state"), col("_key")).alias("match_key"),
+            F.concat_ws("|", col("_place"), col("_key")).alias("match_key"),
             col("_name").alias("probe_name"),
-            (col("_n") - F.when(F.lit(same_table), F.lit(1)).otherwise(F.lit(0))).alias("n_candidates"),
+            (col("_n") - F.when(F.lit(same_table) & (col("_rank") < 2), F.lit(1)).otherwise(F.lit(0))).alias("n_candidates"),
         ).alias("_hit"),
     ).where(col("_hit.match_id").isNotNull())
     # The preferred method wins: the smallest (rank, ...) struct per probe.

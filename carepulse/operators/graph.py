@@ -19,14 +19,14 @@ from carepulse.functions.numeric import col, num
 from carepulse.sources.storage import cut_lineage
 
 
-def chain_roots(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_roots(tasks: DataFrame) -> DataFrame:
     """For every task with a non-null depends_on: the task at the end of its chain
     (root_id; the missing id itself when the chain reaches an unknown task) and the
     number of edges followed (depth). Tasks whose chain enters a cycle get nulls.
 
     Returns (task_id, root_id, depth).
     """
-    state = _doubled_pointers(tasks, max_rounds)
+    state = _doubled_pointers(tasks)
     return state.select(
         "task_id",
         F.when(col("done"), col("ptr")).alias("root_id"),
@@ -34,7 +34,7 @@ def chain_roots(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def _doubled_pointers(tasks: DataFrame, max_rounds: int) -> DataFrame:
+def _doubled_pointers(tasks: DataFrame) -> DataFrame:
     """Pointer doubling along depends_on until no chain finishes in a round.
 
     Returns (task_id, ptr, dist, done): finished chains point at their end, `dist`
@@ -54,9 +54,7 @@ def _doubled_pointers(tasks: DataFrame, max_rounds: int) -> DataFrame:
     )
     state = cut_lineage(state)
     pending = state.where(~col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         hop = state.select(
             col("task_id").alias("ptr"), col("ptr").alias("_ptr2"), col("dist").alias("_dist2"), col("done").alias("_done2")
         )
@@ -76,21 +74,14 @@ def _doubled_pointers(tasks: DataFrame, max_rounds: int) -> DataFrame:
     return state
 
 
-def _pointer_table(parent: DataFrame) -> DataFrame:
-    """(node, anc) with the parent of each node that has one."""
-    return parent.select(col("node"), col("parent").alias("anc")).where(col("anc").isNotNull())
-
-
-def waiting_rollup(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
+def waiting_rollup(tasks: DataFrame) -> DataFrame:
     """For every node some other task waits on, directly or through others: how many
     distinct tasks wait on it (n_waiting) and their summed financial impact
     (impact_waiting, nulls as 0). Nodes include ids that are referenced but unknown.
 
     Method. Nodes on cycles are found first. Cutting the edges out of cycle nodes
     leaves a forest, in which the tasks waiting on a node are exactly its
-    descendants. Every task adds its impact to all its ancestors with binary lifting:
-    its path of length d is split into at most log2(d) aligned jumps, each recorded
-    as a tag (node, level); tags are then pushed down one level per round. A node on
+    descendants, summed by pointer doubling (see :func:`_subtree_sums`). A node on
     a cycle is waited on by every task of its cycle's basin except itself.
     """
     base = tasks.select("task_id", "depends_on", num("financial_impact").alias("impact")).where(
@@ -108,7 +99,7 @@ def waiting_rollup(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
         known.withColumn("is_task", F.lit(True)).unionByName(unknown.withColumn("is_task", F.lit(False)))
     )
 
-    cycle_nodes = _cycle_nodes(graph, max_rounds)
+    cycle_nodes = _cycle_nodes(graph)
     cyc = cycle_nodes.select(col("node"), col("cycle_id"))
 
     # The forest: parents of cycle nodes are removed.
@@ -121,7 +112,7 @@ def waiting_rollup(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
             "cycle_id",
         )
     )
-    sums = _subtree_sums(forest, max_rounds)
+    sums = _subtree_sums(forest)
 
     tree_part = sums.join(forest.select("node", "cycle_id", "impact", "is_task"), "node")
     # Basin totals per cycle: each cycle node's subtree including itself.
@@ -143,7 +134,7 @@ def waiting_rollup(tasks: DataFrame, max_rounds: int = 64) -> DataFrame:
     return out.where(col("n_waiting") > 0).select("task_id", col("n_waiting").cast("long"), "impact_waiting")
 
 
-def _cycle_nodes(graph: DataFrame, max_rounds: int) -> DataFrame:
+def _cycle_nodes(graph: DataFrame) -> DataFrame:
     """Nodes that lie on a cycle, with the smallest node id of their cycle (cycle_id).
 
     Pointers of nodes that never reach a chain end are doubled until the set of
@@ -151,12 +142,12 @@ def _cycle_nodes(graph: DataFrame, max_rounds: int) -> DataFrame:
     doubling continues from where the chain walk left those pointers.
     """
     state = _doubled_pointers(
-        graph.where(col("is_task")).select(col("node").alias("task_id"), col("parent").alias("depends_on")), max_rounds
+        graph.where(col("is_task")).select(col("node").alias("task_id"), col("parent").alias("depends_on"))
     )
     ptr = cut_lineage(state.where(~col("done")).select(col("task_id").alias("node"), "ptr"))
     parent = graph.join(ptr.select("node"), "node", "left_semi").select("node", "parent")
     size = ptr.select("ptr").distinct().count()
-    for _ in range(max_rounds):
+    while True:
         step = ptr.join(ptr.select(col("node").alias("ptr"), col("ptr").alias("_next")), "ptr").select(
             "node", col("_next").alias("ptr")
         )
@@ -171,7 +162,7 @@ def _cycle_nodes(graph: DataFrame, max_rounds: int) -> DataFrame:
     cyc_parent = cut_lineage(
         on_cycle.join(parent, "node").select("node", col("parent").alias("jump"), F.least("node", "parent").alias("low"))
     )
-    for _ in range(max_rounds):
+    while True:
         other = cyc_parent.select(col("node").alias("jump"), col("jump").alias("_jump2"), col("low").alias("_low2"))
         nxt = cyc_parent.join(other, "jump").select(
             "node", col("_jump2").alias("jump"), F.least(col("low"), col("_low2")).alias("low")
@@ -186,74 +177,39 @@ def _cycle_nodes(graph: DataFrame, max_rounds: int) -> DataFrame:
     return cyc_parent.select("node", col("low").alias("cycle_id"))
 
 
-def _subtree_sums(forest: DataFrame, max_rounds: int) -> DataFrame:
+def _subtree_sums(forest: DataFrame) -> DataFrame:
     """Per node of a forest (node, parent, impact, is_task): the number of task
-    descendants (n_below) and their summed impact (impact_below)."""
-    # Binary lifting tables: level k maps a node to its ancestor 2^k edges up.
-    lift = [cut_lineage(_pointer_table(forest))]
-    for _ in range(max_rounds):
-        last = lift[-1]
-        nxt = last.join(last.select(col("node").alias("anc"), col("anc").alias("_up")), "anc").select(
-            "node", col("_up").alias("anc")
-        )
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        lift.append(nxt)
-    top = len(lift) - 1
+    descendants (n_below) and their summed impact (impact_below).
 
-    # Depth of every node below its root: sum of jumps, from the highest level down.
-    depth = forest.select("node", F.lit(0).cast("long").alias("depth"), col("node").alias("at"))
-    for k in range(top, -1, -1):
-        jump = lift[k].select(col("node").alias("at"), col("anc").alias("_to"))
-        depth = depth.join(jump, "at", "left").select(
-            "node",
-            (col("depth") + F.when(col("_to").isNotNull(), F.lit(1 << k)).otherwise(F.lit(0))).alias("depth"),
-            F.coalesce(col("_to"), col("at")).alias("at"),
-        )
-        depth = cut_lineage(depth)
-
-    # Each task adds (1, impact) to its ancestors at distances 1..depth: start at the
-    # parent and take aligned jumps for the bits of depth, highest first, leaving a tag
-    # (y, k) that covers y and the 2^k - 1 nodes above it.
-    walk = (
-        depth.join(forest.select("node", "parent", "impact", "is_task"), "node")
-        .where(col("is_task") & (col("depth") > 0))
-        .select(col("parent").alias("at"), col("depth").alias("left"), F.lit(1).cast("long").alias("n"), "impact")
+    After round k a node holds the sums over its descendants fewer than 2^k steps below
+    it, and `anc` is its ancestor 2^k steps up. The next round adds what the nodes 2^k
+    steps below hold, themselves included, so each round is one sum per ancestor.
+    """
+    state = forest.select(
+        "node",
+        col("parent").alias("anc"),
+        col("is_task").cast("long").alias("own_n"),
+        col("impact").alias("own_impact"),
+        F.lit(0).cast("long").alias("n_below"),
+        F.lit(0.0).alias("impact_below"),
     )
-    walk = cut_lineage(walk.groupBy("at", "left").agg(F.sum("n").alias("n"), F.sum("impact").alias("impact")))
-    tags = []
-    for k in range(top, -1, -1):
-        size = 1 << k
-        takes = walk.where(col("left") >= size)
-        tags.append(takes.select(col("at").alias("node"), F.lit(k).alias("level"), "n", "impact"))
-        jump = lift[k].select(col("node").alias("at"), col("anc").alias("_to"))
-        moved = takes.join(jump, "at", "left").select(
-            col("_to").alias("at"), (col("left") - F.lit(size)).alias("left"), "n", "impact"
+    while not state.where(col("anc").isNotNull()).isEmpty():
+        added = (
+            state.where(col("anc").isNotNull())
+            .groupBy(col("anc").alias("node"))
+            .agg(F.sum(col("own_n") + col("n_below")).alias("_n"), F.sum(col("own_impact") + col("impact_below")).alias("_impact"))
         )
-        walk = walk.where(col("left") < size).unionByName(moved).where((col("left") > 0) & col("at").isNotNull())
-        walk = cut_lineage(walk.groupBy("at", "left").agg(F.sum("n").alias("n"), F.sum("impact").alias("impact")))
-    tag = tags[0]
-    for t in tags[1:]:
-        tag = tag.unionByName(t)
-    tag = cut_lineage(tag.groupBy("node", "level").agg(F.sum("n").alias("n"), F.sum("impact").alias("impact")))
-
-    # Push tags down: a tag at level k on y covers y..(2^k nodes); it splits into
-    # level k-1 tags on y and on y's ancestor 2^(k-1) up.
-    for k in range(top, 0, -1):
-        here = tag.where(col("level") == k)
-        rest = tag.where(col("level") != k)
-        half = lift[k - 1].select(col("node").alias("_y"), col("anc").alias("_up"))
-        upper = here.join(half, here["node"] == half["_y"]).select(
-            col("_up").alias("node"), F.lit(k - 1).alias("level"), "n", "impact"
+        further = state.where(col("anc").isNotNull()).select(col("node").alias("anc"), col("anc").alias("_up"))
+        state = cut_lineage(
+            state.join(added, "node", "left")
+            .join(further, "anc", "left")
+            .select(
+                "node",
+                col("_up").alias("anc"),
+                "own_n",
+                "own_impact",
+                (col("n_below") + F.coalesce(col("_n"), F.lit(0))).alias("n_below"),
+                (col("impact_below") + F.coalesce(col("_impact"), F.lit(0.0))).alias("impact_below"),
+            )
         )
-        lower = here.select("node", F.lit(k - 1).alias("level"), "n", "impact")
-        tag = rest.unionByName(lower).unionByName(upper)
-        tag = cut_lineage(tag.groupBy("node", "level").agg(F.sum("n").alias("n"), F.sum("impact").alias("impact")))
-
-    below = tag.where(col("level") == 0).select("node", col("n").alias("n_below"), col("impact").alias("impact_below"))
-    return forest.select("node").join(below, "node", "left").select(
-        "node",
-        F.coalesce(col("n_below"), F.lit(0)).cast("long").alias("n_below"),
-        F.coalesce(col("impact_below"), F.lit(0.0)).alias("impact_below"),
-    )
+    return state.select("node", "n_below", "impact_below")

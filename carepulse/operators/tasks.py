@@ -42,12 +42,12 @@ def latest_changes(events: DataFrame, keys: list[str] | None = None) -> DataFram
     return events.groupBy(*keys).agg(*[F.max(change_struct(f)).alias(f"_{f}") for f in FIELD_EVENTS])
 
 
-def apply_changes(tasks: DataFrame, latest: DataFrame) -> DataFrame:
-    """Current state of every task: each field takes the value of its latest change if
+def apply_changes(tasks: DataFrame, latest: DataFrame, only_changed: bool = False) -> DataFrame:
+    """Current state of every task, or only of those in `latest`: each field takes the value of its latest change if
     that change happened after the task row's updated_at; updated_at becomes the
     latest change applied. Changes of unknown tasks are ignored; other columns pass
     through. Applying the same changes twice gives the same result."""
-    joined = tasks.join(latest, "task_id", "left")
+    joined = tasks.join(latest, "task_id", "inner" if only_changed else "left")
     applied = {f: col(f"_{f}").isNotNull() & (col(f"_{f}.t") > col("updated_at")) for f in FIELD_EVENTS}
     new_values = {f: F.when(applied[f], col(f"_{f}.v")).otherwise(col(f)) for f in FIELD_EVENTS}
     new_values["updated_at"] = F.greatest(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.numeric import col, num, pmt, ratio
-from carepulse.functions.text import state_code, state_group, tone
+from carepulse.functions.text import state_code, state_group, tone, trim_text
 from carepulse.operators import aggregates
 from carepulse.operators.enrichment import LEAD_COLUMNS, enrich_leads
 from carepulse.operators.export import export_csv, read_csv
@@ -342,23 +342,26 @@ __all__ = [
 def lead_match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match leads to practices already under MSO contract and to other leads despite
     spelling differences in practice names (case, punctuation, abbreviations, legal
-    forms, word order, misspellings), within the same state.
+    forms, word order, misspellings, one word more or less). Contracts match within the
+    state, leads within the city.
 
     Returns lead_id, source ('mso_contract' or 'lead'), match_id (the smallest matching
-    id), match_name, method ('name_key' or 'phonetic'), match_key (state and key shared
-    by all candidates of the match), a 0-1 edit-distance similarity of the two names
+    id), match_name, method ('name_key', 'phonetic', 'added_word' or 'missing_word'),
+    match_key (place and key shared by all candidates of the match), a 0-1 edit-distance similarity of the two names
     and the number of candidates sharing the key.
     """
     from carepulse.operators.dedupe import fuzzy_keys, match_names
     from carepulse.sources.storage import cut_lineage
 
     probes = fuzzy_keys(
-        _leads(spark, data_dir).select(col("lead_id").alias("_id"), col("practice_name").alias("_name"), "state"),
+        _leads(spark, data_dir).select(col("lead_id").alias("_id"), col("practice_name").alias("_name"), "state", "city"),
         "_name",
         "state",
     ).where(col("_name_key") != "")
     # Keys are computed once and reused by both matches.
-    probes = cut_lineage(probes.select("_id", "_name", "_state", "_name_key", "_sound_key"))
+    city = F.upper(trim_text("city")).alias("_city")
+    probes = cut_lineage(probes.select("_id", "_name", "_place", city, "_name_key", "_sound_key"))
+    local = probes.withColumn("_place", F.concat("_place", F.lit("|"), "_city"))
     contracts = fuzzy_keys(
         read_table(spark, data_dir, "mso_contracts").select(
             col("contract_id").alias("_id"), col("client_name").alias("_name"), "state"
@@ -367,7 +370,7 @@ def lead_match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
         "state",
     ).where(col("_name_key") != "")
     return match_names(probes, contracts, False, "mso_contract").unionByName(
-        match_names(probes, probes, True, "lead")
+        match_names(local, local, True, "lead")
     )
 
 

@@ -17,7 +17,7 @@ from carepulse.functions.numeric import col, num
 from carepulse.functions.text import group_key, has_any, tone, trim_text
 from carepulse.operators import aggregates, reports
 from carepulse.operators.scoring import task_priority_score
-from carepulse.operators.tasks import STATE_COLUMNS, apply_changes, latest_changes, quarantine_events
+from carepulse.operators.tasks import STATE_COLUMNS, apply_changes, good_events, latest_changes, quarantine_events
 from carepulse.plans import _sql as q
 from carepulse.sources import read_table, write_table
 
@@ -249,9 +249,12 @@ LEFT JOIN pick i ON i.task_id = k.task_id AND i.event_type = 'impact_change'
 
 
 def task_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the change log; write the bad events, once each, with the first rule
-    they break, to the quarantine table."""
-    bad = quarantine_events(_tasks(spark, data_dir), read_table(spark, data_dir, "task_events"))
+    """Validate the change log. Good events are written unchanged to the table
+    ``task_events_good``; bad ones, once each, with the first rule they break, to the
+    quarantine table, which is returned."""
+    tasks, events = _tasks(spark, data_dir), read_table(spark, data_dir, "task_events")
+    write_table(good_events(tasks, events), "task_events_good", source=data_dir)
+    bad = quarantine_events(tasks, events)
     return write_table(bad, "task_events_quarantine", source=data_dir)
 
 

@@ -148,8 +148,7 @@ def start_task_state(
     snapshot = read_table(spark, data_dir, "tasks")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = snapshot.join(batch.select("task_id"), "task_id", "left_semi")
-        keyed_log.append_batch(apply_changes(touched, batch), f"{root}/task_table", batch_id)
+        keyed_log.append_batch(apply_changes(snapshot, batch, only_changed=True), f"{root}/task_table", batch_id)
 
     return _start(latest, "task_state", root, "update", upsert, once)
 

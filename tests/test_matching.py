@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carepulse.operators.dedupe import fuzzy_keys, match_names, practice_name_key, survivor_map
+from carepulse.plans.leads import lead_match_fuzzy
 
 # Practice names made up for the test, with the spelling variants seen in exports.
 LEADS = [
@@ -68,3 +69,31 @@ def test_fuzzy_matches_are_one_per_lead_and_source(spark):
     assert (5, 1, "phonetic") in out  # Smyth sounds like Smith
     assert not any(lead == 4 for lead, _, _ in out)  # another state
     assert len({lead for lead, _, _ in out}) == len(out)
+
+
+def test_leads_match_contracts_and_leads_of_their_city(spark, tmp_path):
+    # Practices made up for the test.
+    leads = [
+        (1, "Oak Hill Clinic", "TX", "Austin"),
+        (2, "Oak Hill Clinic", "TX", "Dallas"),
+        (3, "Oak Hill Clinic LLC", "tx", " austin"),
+        (4, "Smyth Family Practice", "TX", "Waco"),
+        (5, "River Clinic", "TX", "Waco"),
+        (6, None, "TX", "Waco"),
+        (7, "Oak Hill Clinic", "OK", None),
+    ]
+    contracts = [(50, "Oak Hill Clinic Group", "TX"), (51, "Smith Family Practice", "TX"), (52, "River", "TX"), (53, None, None)]
+    for name, rows, columns in (
+        ("practice_leads", leads, "lead_id long, practice_name string, state string, city string"),
+        ("mso_contracts", contracts, "contract_id long, client_name string, state string"),
+    ):
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {(r.lead_id, r.source, r.match_id, r.method, r.n_candidates) for r in lead_match_fuzzy(spark, str(tmp_path)).collect()}
+    assert found == {
+        (1, "mso_contract", 50, "added_word", 1),
+        (2, "mso_contract", 50, "added_word", 1),
+        (3, "mso_contract", 50, "added_word", 1),
+        (4, "mso_contract", 51, "phonetic", 1),
+        (1, "lead", 3, "name_key", 1),
+        (3, "lead", 1, "name_key", 1),
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carepulse.plans import tasks as task_jobs
 from carepulse.sources import read_table
+from carepulse.sources.schemas import TASK_EVENTS
 from carepulse.streaming import jobs
 from sqlcheck import compare
 
@@ -83,6 +85,27 @@ def test_streams_survive_restart_and_match_batch(spark, split_source):
     assert again.count() == again.select("event_id").distinct().count()
 
 
+def test_late_events_count_when_files_overlap_in_arrival_time(spark, tmp_path):
+    """An event 6 days 23.5 hours late is read after one that arrived two hours later."""
+    made = dt.datetime(2025, 3, 1, 10, 15)
+
+    def write(name, rows):
+        events = spark.createDataFrame(rows, "event_id long, task_id long, event_type string, event_time timestamp, ingested_at timestamp")
+        for field in TASK_EVENTS:
+            if field.name not in events.columns:
+                events = events.withColumn(field.name, F.lit(None).cast(field.dataType))
+        events.select(TASK_EVENTS.names).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    late = made + dt.timedelta(days=6, hours=23, minutes=30)
+    after = late + dt.timedelta(hours=2)
+    root = jobs.stream_root(spark, "counts", str(tmp_path))
+    write("task_events-1", [(1, 1, "comment", after, after)])
+    assert jobs.event_counts_stream(spark, str(tmp_path), root).count() == 1
+    write("task_events-2", [(2, 1, "comment", made, late), (3, 1, "comment", made, made + dt.timedelta(days=7, seconds=1))])
+    counts = jobs.event_counts_stream(spark, str(tmp_path), root)
+    assert sorted(r.n for r in counts.collect()) == [1, 1]
+
+
 def test_latest_row_keeps_the_newest_batch_per_key(spark):
     from carepulse.streaming import keyed_log
 
