@@ -105,12 +105,12 @@ def _common(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _measured(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add the size of the intersection and of the union to pairs (a, b)."""
+    """Add the size of the intersection and of the union to pairs (a, b) and their other columns."""
     sets = candidates.select("doc_id", "size", "hashes")
     one = sets.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("hashes").alias("set_a"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("hashes").alias("set_b"))
     both = pairs.join(two, "b").join(one, "a").withColumn("common", _common("set_a", "set_b"))
-    return both.select("a", "b", "common", (F.col("size_a") + F.col("size_b") - F.col("common")).alias("union"))
+    return both.select(*pairs.columns, "common", (F.col("size_a") + F.col("size_b") - F.col("common")).alias("union"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """Groups of candidates connected by links, as (doc_id, component)."""
-    radius, pivots, links = 1 - percent / 100, 1, None
+    radius, pivots = 1 - percent / 100, 1
     labels = candidates.select("doc_id", F.col("doc_id").alias("component"))
     # `far` is the distance of a document to its region's first pivot, 0 until that is known.
     regions = regions.withColumn("far", F.lit(0.0))
@@ -149,20 +149,24 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
         )
         near = F.abs(F.col("far") - F.col("pivot_far")) <= radius + 1e-9
         meet = regions.join(chosen, "region").where("component <> own").where(near)
-        pairs = meet.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+        ends = F.array_sort(F.array(F.struct("doc_id", "component"), F.struct(F.col("pivot").alias("doc_id"), F.col("own").alias("component"))))
+        pairs = meet.select(ends[0].alias("one"), ends[1].alias("two")).select(
+            F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"), F.col("one.component").alias("low"), F.col("two.component").alias("high")
+        ).distinct()
         measured = _written(_measured(pairs, candidates))
-        found = measured.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
-        links = found if links is None else links.unionByName(found)
+        # Links join whole groups, so only groups are connected anew.
+        links = measured.where(100 * F.col("common") >= percent * F.col("union")).select(F.col("low").alias("a"), F.col("high").alias("b"))
         if pivots == 1:
             near = meet.select("region", "doc_id", "pivot", F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-            near = near.join(measured, ["a", "b"]).select("region", "doc_id", (1 - F.col("common") / F.col("union")).alias("far"))
+            near = near.join(measured.drop("low", "high"), ["a", "b"]).select("region", "doc_id", (1 - F.col("common") / F.col("union")).alias("far"))
             regions = regions.drop("far").join(near, ["region", "doc_id"], "left").fillna(0.0, ["far"])
         # Pivots were compared with their whole region, so only the others go on.
         done = chosen.select("region", F.col("pivot").alias("doc_id"))
         regions = _written(regions.drop("component").join(done, ["region", "doc_id"], "left_anti"))
-        known = connected(links)
-        labels = candidates.select("doc_id").join(known, "doc_id", "left")
-        labels = labels.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+        if not links.isEmpty():
+            known = connected(links).select(F.col("doc_id").alias("component"), F.col("component").alias("joined"))
+            labels = labels.join(known, "component", "left").select("doc_id", F.coalesce("joined", "component").alias("component"))
+            labels = _written(labels)
         pivots *= 16
 
 
