@@ -11,7 +11,7 @@ formed in two steps:
    neighbour may lack without leaving the radius. Linked documents meet in a region.
 2. In each region documents become pivots, first one, then more at a time. The triangle
    inequality leaves out documents whose distances to the region's first pivot differ by more
-   than the radius. What lies within the radius of a pivot is linked to it, so a region of
+   than the radius, and so does the number of shingles that no other document has. What lies within the radius of a pivot is linked to it, so a region of
    copies, however large, is settled by its first pivot. Regions that still hold several
    groups go on with more pivots until every document outside the largest part was one.
 
@@ -83,7 +83,8 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _regions(candidates: DataFrame, percent: int) -> DataFrame:
-    """The regions (by shingle) that each candidate belongs to."""
+    """The regions (by shingle) that each candidate belongs to. `place` counts the document's rarer
+    shared shingles, whose regions it is in as well."""
 
     @F.arrow_udf("array<bigint>")
     def rarest(size: pa.Array, hashes: pa.Array, copies: pa.Array) -> pa.Array:
@@ -94,7 +95,7 @@ def _regions(candidates: DataFrame, percent: int) -> DataFrame:
             out.append(keys[np.lexsort((keys, rare))[:windows]].view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
-    return candidates.select("doc_id", F.explode(rarest("size", "hashes", "copies")).alias("region"))
+    return candidates.select("doc_id", "size", "n_shared", F.posexplode(rarest("size", "hashes", "copies")).alias("place", "region"))
 
 
 @F.arrow_udf(LongType())
@@ -134,9 +135,11 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
     """Groups of candidates connected by links, as (doc_id, component)."""
     radius, pivots = 1 - percent / 100, 1
     labels = candidates.select("doc_id", F.col("doc_id").alias("component"))
-    # `far` is the distance of a document to its region's first pivot, 0 until that is known.
-    regions = regions.withColumn("far", F.lit(0.0))
-    order = Window.partitionBy("region").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # `far` is the distance of a document to its region's first pivot, null if it isn't known.
+    regions = regions.withColumn("far", F.lit(None).cast("double"))
+    # Edits leave shingles that no other document has, so the document with the smallest part of
+    # them is nearest to the middle of its group, and links more of it than any other pivot.
+    order = Window.partitionBy("region").orderBy((F.col("n_shared") / F.col("size")).desc(), F.xxhash64("doc_id"), "doc_id")
     while True:
         # Regions whose documents are all connected are settled.
         regions = regions.join(labels, "doc_id")
@@ -145,9 +148,18 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
         if regions.isEmpty():
             return labels
         chosen = regions.withColumn("n", F.row_number().over(order)).where(F.col("n") <= pivots).select(
-            "region", F.col("doc_id").alias("pivot"), F.col("component").alias("own"), F.col("far").alias("pivot_far")
+            "region",
+            F.col("doc_id").alias("pivot"),
+            F.col("component").alias("own"),
+            F.col("far").alias("pivot_far"),
+            F.col("size").alias("pivot_size"),
+            (F.col("n_shared") - F.col("place")).alias("pivot_left"),
         )
-        near = F.abs(F.col("far") - F.col("pivot_far")) <= radius + 1e-9
+        near = F.coalesce(F.abs(F.col("far") - F.col("pivot_far")) <= radius + 1e-9, F.lit(True))
+        # Two documents need to meet only in the region of the rarest shingle they have in common.
+        # There, they can have no more in common than either's shared shingles from that one on.
+        common = F.least(F.col("n_shared") - F.col("place"), "pivot_left")
+        near &= 100 * common >= percent * (F.col("size") + F.col("pivot_size") - common)
         meet = regions.join(chosen, "region").where("component <> own").where(near)
         ends = F.array_sort(F.array(F.struct("doc_id", "component"), F.struct(F.col("pivot").alias("doc_id"), F.col("own").alias("component"))))
         pairs = meet.select(ends[0].alias("one"), ends[1].alias("two")).select(
@@ -159,7 +171,7 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
         if pivots == 1:
             near = meet.select("region", "doc_id", "pivot", F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
             near = near.join(measured.drop("low", "high"), ["a", "b"]).select("region", "doc_id", (1 - F.col("common") / F.col("union")).alias("far"))
-            regions = regions.drop("far").join(near, ["region", "doc_id"], "left").fillna(0.0, ["far"])
+            regions = regions.drop("far").join(near, ["region", "doc_id"], "left")
         # Pivots were compared with their whole region, so only the others go on.
         done = chosen.select("region", F.col("pivot").alias("doc_id"))
         regions = _written(regions.drop("component").join(done, ["region", "doc_id"], "left_anti"))
