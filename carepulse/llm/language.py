@@ -109,6 +109,11 @@ def learn_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS)
     return LanguageModel(counts)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; a null text has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(model, text: Column) -> Column:
     """Struct of lang, share and langs for a text column; `model` is a broadcast LanguageModel.
     Null texts and texts without a letter are `und` with share 0."""
@@ -121,7 +126,7 @@ def language_of(model, text: Column) -> Column:
         return pa.array(out, _RESULT)
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("share"), F.array().cast("array<string>").alias("langs"))
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), detect(text)).otherwise(unknown)
+    return F.when(has_letter(text), detect(text)).otherwise(unknown)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -129,10 +134,10 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def identify_languages(documents: DataFrame) -> DataFrame:
-    """Add `language` (see language_of) to documents; learns from those of them that have a
-    lang and aren't held out."""
-    model = learn_languages(documents.where(~held_out(F.col("doc_id"))))
+def identify_languages(documents: DataFrame, model: LanguageModel | None = None) -> DataFrame:
+    """Add `language` (see language_of) to documents; without a model, learns from those of them
+    that have a lang and aren't held out."""
+    model = model or learn_languages(documents.where(~held_out(F.col("doc_id"))))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return documents.withColumn("language", language_of(shared, F.col("text")))
 
@@ -141,7 +146,11 @@ def known_language(documents: DataFrame) -> DataFrame:
     """The documents that are written in some language, with their own columns: those without
     a text or without any letter are rejected."""
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", "lang")
-    return identify_languages(rows).where(F.col("language")["lang"] != UNKNOWN).select("row.*")
+    model = learn_languages(rows.where(~held_out(F.col("doc_id"))))
+    # Without labels to learn from, no language can be named, but the texts are still in one. Where
+    # there are labels, `und` may be one of them, so the share tells whether a language was found.
+    known = F.col("language")["share"] > 0 if model.names else has_letter(F.col("text"))
+    return identify_languages(rows, model).where(known).select("row.*")
 
 
 def language_report(documents: DataFrame) -> DataFrame:

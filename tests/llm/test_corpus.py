@@ -135,6 +135,13 @@ def test_languages_are_told_apart_and_mixed_texts_show_both(spark):
     assert [got[i].lang_pred for i in (101, 102, 103)] == ["und"] * 3
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_unlabelled_texts_with_letters_are_kept(spark, lang):
+    rows = [(i, text, lang) for i, text in enumerate(["one two", "Straße", "字", None, "", "12 %"] * 4)]
+    kept = language.known_language(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(24) if i % 6 < 3]
+
+
 def test_vector_search_matches_full_sort(spark):
     dice = random.Random(2)
     vectors = {i: [dice.randint(-3, 3) for _ in range(dice.choice((3, 4)))] for i in range(250)} | {300: None, 301: []}
