@@ -76,7 +76,7 @@ def _sizes_and_prints(documents: DataFrame, n: int) -> DataFrame:
         arrays = [np.concatenate(x) for x in zip(*parts, strict=True)] or [np.zeros(0, np.int64)] * 3
         return pa.StructArray.from_arrays([pa.array(a, pa.int64()) for a in arrays], ["size", "high", "low"])
 
-    return documents.select("doc_id", summary("text").alias("set")).select("doc_id", "set.*")
+    return documents.select("doc_id", "key", summary("text").alias("set")).select("doc_id", "key", "set.*")
 
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -182,29 +182,59 @@ def _components(candidates: DataFrame, regions: DataFrame, percent: int) -> Data
         pivots *= 16
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Add `key`, which tells documents apart even where different texts have the same doc_id. Only
+    rows that repeat both have the same key."""
+    return documents.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
+def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Per row of (doc_id, text, key): doc_id, key, size of its set, its group (the key of one of its
+    documents) and component_id."""
+    summaries = _written(_sizes_and_prints(documents, shingle_words))
+    # Documents with equal sets are represented by one of them.
+    prints = summaries.where("size > 0").groupBy("size", "high", "low").agg(F.min("key").alias("one"), F.min("doc_id").alias("first"))
+
+    keys = documents.select(F.col("key").alias("doc_id"), "text")
+    shared = repeated_hashes(keys, partial(_sets, n=shingle_words), True, HASH_BYTES, percent, once=True)
+    candidates = _written(shared.join(prints.select(F.col("one").alias("doc_id")), "doc_id", "left_semi"))
+    found = _components(candidates, _regions(candidates, percent), percent).select(F.col("doc_id").alias("one"), "component")
+    # Written, so that the join below reads plain rows and a large group can be split over tasks.
+    lowest = _written(found.join(prints.select("one", "first"), "one").groupBy("component").agg(F.min("first").alias("lowest")))
+    found = found.join(lowest, "component")
+    grouped = summaries.join(prints, ["size", "high", "low"], "left").join(found, "one", "left")
+    return grouped.select(
+        "doc_id",
+        "key",
+        "size",
+        F.coalesce("component", "one", "key").alias("group"),
+        F.coalesce("lowest", "first", "doc_id").alias("component_id"),
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) by links between those whose shingle sets have a Jaccard
     similarity of at least `percent` in a hundred.
 
     Words are separated by ASCII white space, with A-Z lower-cased. Returns doc_id, n_shingles and
-    component_id, the smallest doc_id reachable by links. A text of fewer words than a
-    shingle is one shingle; one without words, or null, has none and is a group of its own.
+    component_id, the smallest doc_id reachable by links, for each row. A text of fewer words than
+    a shingle is one shingle; one without words, or null, has none and is a group of its own.
+    Different texts with the same doc_id are compared as different documents.
     """
-    summaries = _written(_sizes_and_prints(documents, shingle_words))
-    # Documents with equal sets are represented by the first of them.
-    prints = summaries.where("size > 0").groupBy("size", "high", "low").agg(F.min("doc_id").alias("first"))
-
-    shared = repeated_hashes(documents, partial(_sets, n=shingle_words), True, HASH_BYTES, percent)
-    candidates = _written(shared.join(prints.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
-    found = _components(candidates, _regions(candidates, percent), percent)
-    found = found.select(F.col("doc_id").alias("first"), "component")
-    grouped = summaries.join(prints, ["size", "high", "low"], "left").join(found, "first", "left")
-    return grouped.select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")
-    )
+    groups = _grouped(_keyed(documents.select("doc_id", "text")), shingle_words, percent)
+    return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id, with all its columns."""
-    groups = near_duplicate_groups(documents.select("doc_id", "text"), shingle_words, percent)
-    return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """One document of each group, the one with the smallest doc_id, with all its columns. Of rows that
+    repeat it, one stays."""
+    rows = _keyed(documents.select(F.struct("*").alias("row"), "doc_id", "text"))
+    groups = _written(_grouped(rows.select("doc_id", "text", "key"), shingle_words, percent).where("size > 0"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = groups.groupBy("group").agg(F.min(order)["key"].alias("key"))
+    kept = rows.join(groups.join(first, "key", "left_anti").select("key"), "key", "left_anti")
+    repeated = _written(groups.groupBy("key").count().where("count > 1").select("key"))
+    if not repeated.isEmpty():
+        single = kept.join(repeated, "key", "left_anti")
+        kept = single.unionByName(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

@@ -79,11 +79,17 @@ def _read(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _repeated(rows: pa.Table, buckets: int, width: int) -> pa.Table:
+def _repeated(rows: pa.Table, buckets: int, width: int, once: bool) -> pa.Table:
     """Within a range, the hashes of each text that occur more than once, and how often (up to 255),
     one row for each bucket of documents."""
     docs, sizes, counts = _read(rows["docs"], "<i8"), _read(rows["sizes"], "<i8"), _read(rows["counts"], "<i4")
     hashes = unpack(b"".join(rows["hashes"].to_pylist()), width)
+    if once:
+        # A text's hashes in a range come together, so a further entry is another row of the document.
+        new = np.zeros(len(docs), bool)
+        new[np.unique(docs, return_index=True)[1]] = True
+        hashes = hashes[np.repeat(new, counts)]
+        docs, sizes, counts = docs[new], sizes[new], counts[new]
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
@@ -120,16 +126,18 @@ def _by_document(rows: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c) for c in columns], ["doc_id", "size", "n_shared", "hashes", "copies"])
 
 
-def repeated_hashes(documents: DataFrame, hasher: Hasher, lower: bool = False, width: int = 8, percent: int = 0) -> DataFrame:
+def repeated_hashes(
+    documents: DataFrame, hasher: Hasher, lower: bool = False, width: int = 8, percent: int = 0, once: bool = False
+) -> DataFrame:
     """The hashes of each document (doc_id, text) that occur more than once in all documents.
 
     `hasher` gives the text numbers, in order, and the hashes of a block of texts; the lower
     `width` bytes of a hash are kept. Returns doc_id, size (all its hashes), n_shared, hashes
     (packed) and copies (how often each occurs, up to 255) for documents that share any, and at
-    least `percent` in a hundred.
+    least `percent` in a hundred. With `once`, equal rows that repeat a doc_id count as one.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = int(total // RANGE_BYTES) + 1
     packed = _packed(documents, hasher, lower, ranges, width)
-    found = packed.groupBy("range").applyInArrow(lambda rows: _repeated(rows, ranges, width), _FOUND)
+    found = packed.groupBy("range").applyInArrow(lambda rows: _repeated(rows, ranges, width, once), _FOUND)
     return found.groupBy("bucket").applyInArrow(lambda rows: _by_document(rows, width, percent), _SHARED)

@@ -97,6 +97,19 @@ def test_near_duplicates_match_all_pairs(documents, texts, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_near_duplicates_with_repeated_rows_and_ids(spark):
+    def text(a, b):
+        return " ".join(f"w{i}" for i in range(a, b))
+
+    # 1 and 2 have half of their shingles in common; 3 has two texts, of which one is a near copy of 1.
+    rows = [(1, text(0, 104)), (2, text(50, 154)), (3, text(0, 105)), (3, text(500, 604)), (4, text(700, 720))]
+    documents = spark.createDataFrame(rows + rows, "doc_id bigint, text string")
+    groups = near_duplicates.near_duplicate_groups(documents).collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups) == sorted([(1, 1), (2, 2), (3, 1), (3, 3), (4, 4)] * 2)
+    kept = near_duplicates.without_near_duplicates(documents)
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[1], rows[3], rows[4]]
+
+
 def test_passage_removal_matches_window_counts(documents, texts):
     words = {i: re.findall(SPACED, t or "") for i, t in texts.items()}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
