@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.llm import (
     decontamination,
     language,
+    licenses,
     line_dedup,
     mixing,
     near_duplicates,
@@ -65,3 +66,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages that occur twice in the corpus are removed."""
     return passage_dedup.passage_report(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and how much they restrict its reuse."""
+    return licenses.license_report(_table(spark, data_dir, "documents"))
