@@ -8,6 +8,7 @@ from carepulse.sources.storage import (
     table_location,
     warehouse,
     write_table,
+    written_step,
 )
 from carepulse.sources.tables import read_table, stream_table, table_path
 
@@ -22,4 +23,5 @@ __all__ = [
     "table_path",
     "warehouse",
     "write_table",
+    "written_step",
 ]

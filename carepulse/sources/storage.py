@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_step(df: DataFrame) -> DataFrame:
+    """A step's rows as a table in a new folder of the warehouse, read back.
+
+    Like :func:`cut_lineage`, but columnar and compressed, with a size that the planner knows,
+    and without the constraints of the plan behind it, which pile up over many rounds."""
+    path = f"{warehouse(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Location of an output table in the warehouse; with a source folder, the table
     built from that folder (so runs over different inputs never overwrite each other)."""
