@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.llm import (
     decontamination,
+    importance,
     language,
     licenses,
     line_dedup,
@@ -71,3 +72,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and how much they restrict its reuse."""
     return licenses.license_report(_table(spark, data_dir, "documents"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a draw by likeness to the benchmark's texts takes, and in what order."""
+    return importance.importance_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -11,14 +11,13 @@ and its siblings are what is left of the parent's interval without its own.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.operators.running import with_rank
-from carepulse.sources.storage import warehouse
+from carepulse.sources.storage import written_step
 
 FAN_OUT = 16
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
@@ -49,12 +48,7 @@ def proof_digest(path: Column) -> Column:
     return _digest(F.array_join(F.transform(path, lambda step: F.concat(step["before"], step["after"])), ""))
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _levels(leaves: DataFrame, folder: str) -> list[DataFrame]:
+def _levels(leaves: DataFrame) -> list[DataFrame]:
     """Hash each group's leaves up to one node. `leaves` and every level above have group, low,
     high (the ranks covered, high not included) and digest; those above also their children."""
     levels = [leaves]
@@ -68,7 +62,7 @@ def _levels(leaves: DataFrame, folder: str) -> list[DataFrame]:
         # Only a group that is down to one node has a single child at its start.
         parents = parents.where((F.col("low") > 0) | (F.size("children") > 1))
         parents = parents.withColumn("digest", _digest(F.array_join("children.digest", "")))
-        level = _written(parents, f"{folder}/level-{len(levels)}")
+        level = written_step(parents)
         if level.isEmpty():
             return levels
         levels.append(level)
@@ -120,20 +114,18 @@ def with_proofs(documents: DataFrame, fields: list[str] = FIELDS, keep: list[str
     root. Sources are ordered by their bytes, null first; rows by doc_id, null first, then by leaf.
     Equal rows are leaves of their own. A kept column named `proof` is replaced.
     """
-    spark = documents.sparkSession
-    folder = f"{warehouse(spark)}/manifests/{uuid.uuid4().hex}"
     kept = [F.col(f"`{c}`") for c in documents.columns if c != "proof" and (keep is None or c in keep)]
     leaves = documents.select(
         F.col("source").alias("group"), F.col("doc_id").alias("id"), leaf_digest(fields).alias("digest"), F.struct(*kept).alias("row")
     )
-    ranked = with_rank(_written(leaves, f"{folder}/leaves"), ["id", "digest"], ["group"])
+    ranked = with_rank(written_step(leaves), ["id", "digest"], ["group"])
     ranked = ranked.withColumns({"low": F.col("rank") - 1, "high": F.col("rank")}).drop("id", "rank")
-    sources = _levels(_written(ranked, f"{folder}/ranked"), f"{folder}/sources")
+    sources = _levels(written_step(ranked))
 
     tops = with_rank(_roots(sources).withColumnRenamed("group", "source"), ["source"])
     tops = tops.select(F.lit(0).alias("group"), (F.col("rank") - 1).alias("low"), F.col("rank").alias("high"), "digest", "source")
-    whole = _levels(_written(tops, f"{folder}/tops"), f"{folder}/whole")
-    tops = _written(_with_paths(whole).select("source", F.struct("root", "path").alias("top")), f"{folder}/top-paths")
+    whole = _levels(written_step(tops))
+    tops = written_step(_with_paths(whole).select("source", F.struct("root", "path").alias("top")))
 
     rows = _with_paths(sources).join(tops, F.col("group").eqNullSafe(F.col("source")))
     proof = F.struct(
