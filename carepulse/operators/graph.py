@@ -74,6 +74,39 @@ def _doubled_pointers(tasks: DataFrame) -> DataFrame:
     return state
 
 
+def latest_blockers(tasks: DataFrame) -> DataFrame:
+    """For every task waiting on others of the table, directly or through others, the latest due
+    date among these (latest_due) and the task due then (blocking_task_id, the smallest id).
+
+    `tasks` has task_id, depends_on and due_date; a chain ends at an id missing from it. Round k
+    knows the latest task within 2^k steps and adds what the one 2^k steps on knows. When
+    that changes nothing anywhere, every task knows its whole chain; this also ends cycles. A
+    task on a cycle may find itself there. Returns task_id, due_date, latest_due and
+    blocking_task_id; both are null if no task waited on has a due date.
+    """
+    own = F.when(col("due_date").isNotNull(), F.struct(col("due_date").alias("due"), F.bitwise_not("task_id").alias("id")))
+    nodes = tasks.where(col("task_id").isNotNull()).select("task_id", "depends_on", "due_date", own.alias("own"))
+    further = nodes.select(col("task_id").alias("jump"), col("own").alias("latest"))
+    state = cut_lineage(
+        nodes.join(further, nodes["depends_on"] == further["jump"]).select("task_id", "due_date", "jump", "latest")
+    )
+    while True:
+        hop = state.select(col("task_id").alias("jump"), col("jump").alias("_jump"), col("latest").alias("_latest"))
+        latest = F.greatest("latest", "_latest")
+        # A task whose chain has ended has no further jump.
+        state = cut_lineage(
+            state.join(hop, "jump", "left").select(
+                "task_id", "due_date", col("_jump").alias("jump"), latest.alias("latest"), (~latest.eqNullSafe(col("latest"))).alias("_new")
+            )
+        )
+        if state.where("_new").isEmpty():
+            break
+        state = state.drop("_new")
+    return state.select(
+        "task_id", "due_date", col("latest.due").alias("latest_due"), F.bitwise_not("latest.id").alias("blocking_task_id")
+    )
+
+
 def waiting_rollup(tasks: DataFrame) -> DataFrame:
     """For every node some other task waits on, directly or through others: how many
     distinct tasks wait on it (n_waiting) and their summed financial impact

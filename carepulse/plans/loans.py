@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.functions.numeric import col, num
+from carepulse.functions.numeric import col, num, pmt, ratio
 from carepulse.operators.reports import debt_service
 from carepulse.plans import _sql as q
+from carepulse.plans.leads import LEAD_BOOK_SQL, lead_book
 from carepulse.sources import read_table
 
 
@@ -112,3 +113,45 @@ q AS (SELECT lender, loan_id, CAST(last_day(date_trunc('quarter', on_day) + INTE
 SELECT lender, quarter_end, count(*) FILTER (WHERE bal > 0.005) AS n_loans, sum(greatest(bal, 0e0)) AS outstanding
 FROM q GROUP BY 1, 2
 """
+
+
+def lead_loan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each financed practice earns enough to carry its actual acquisition loans (today and
+    after optimisation), and by how much these exceed the debt planned in the lead book.
+
+    A monthly rate above 1 is an annual percent keyed in by mistake. Loans are summed per lead
+    before they meet the book.
+    """
+    rate = num("monthly_rate")
+    payment = pmt(num("principal"), F.when(rate > 1, rate / 1200).otherwise(rate), num("months"))
+    per_lead = (
+        read_table(spark, data_dir, "practice_loans")
+        .groupBy("lead_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_loans"),
+            F.sum(num("principal")).alias("principal"),
+            (F.sum(payment) * 12).alias("annual_debt_service"),
+        )
+    )
+    service = col("annual_debt_service")
+    return lead_book(spark, data_dir).join(per_lead, "lead_id").select(
+        "lead_id",
+        "n_loans",
+        "principal",
+        "annual_debt_service",
+        ratio(num("estimated_ebitda"), service).alias("current_dscr"),
+        ratio(col("optimized_ebitda"), service).alias("optimized_dscr"),
+        (col("principal") - col("debt_required")).alias("excess_debt"),
+    )
+
+
+_RATE = f"(CASE WHEN {q.n('monthly_rate')} > 1 THEN {q.n('monthly_rate')} / 1200e0 ELSE {q.n('monthly_rate')} END)"
+
+LEAD_LOAN_COVERAGE_SQL = f"""
+SELECT lead_id, n_loans, principal, s AS annual_debt_service, {q.r(q.n('estimated_ebitda'), 's')} AS current_dscr,
+       {q.r('optimized_ebitda', 's')} AS optimized_dscr, principal - debt_required AS excess_debt
+FROM ({LEAD_BOOK_SQL})
+JOIN (SELECT lead_id, count(*) AS n_loans, sum({q.n('principal')}) AS principal,
+             12e0 * sum({q.pmt(q.n('principal'), _RATE, q.n('months'))}) AS s
+      FROM practice_loans GROUP BY 1) USING (lead_id)
+"""

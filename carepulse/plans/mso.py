@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.numeric import col, num, ratio
@@ -109,3 +109,50 @@ def mso_kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     measures = [Measure(name, aggregates[name], "auto") for name, _ in MSO_KPIS]
     return kpi_report(book, "segment", measures)
+
+
+def mso_recurring_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly recurring revenue of the contracts, past and contracted, with what starts and what
+    runs out: one row per month from the first to the last in which a contract runs.
+
+    A contract runs for its term (a month at least) from the month it was signed in. It adds its
+    revenue in its first month and takes it away after its last, so contracts are summed per
+    month, not spread over their months. Sums are decimal: a month without contracts is exactly 0.
+    """
+    exact = "decimal(28,10)"
+    start = F.trunc("signed_on", "month")
+    term = F.greatest(F.coalesce(col("contract_term"), F.lit(0)), F.lit(1))
+    revenue = col("monthly_revenue").cast(exact)
+    none = F.lit(0).cast(exact)
+    turns = contract_book(spark, data_dir).select(
+        F.explode(
+            F.array(
+                F.struct(start.alias("month"), F.lit(1).alias("n"), revenue.alias("started"), none.alias("ended")),
+                F.struct(F.add_months(start, term).alias("month"), F.lit(-1).alias("n"), none.alias("started"), revenue.alias("ended")),
+            )
+        ).alias("turn")
+    )
+    per_month = turns.groupBy("turn.month").agg(*[F.sum(f"turn.{c}").alias(c) for c in ("n", "started", "ended")])
+    months = per_month.agg(F.min("month").alias("first"), F.add_months(F.max("month"), -1).alias("last")).where(col("first").isNotNull())
+    months = months.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # a row per calendar month
+    filled = months.join(per_month, "month", "left").fillna(0)
+    return filled.select(
+        "month",
+        F.sum("n").over(so_far).alias("n_contracts"),
+        F.sum(col("started") - col("ended")).over(so_far).cast("double").alias("revenue"),
+        col("started").cast("double").alias("started"),
+        col("ended").cast("double").alias("ended"),
+    )
+
+
+MSO_RECURRING_REVENUE_SQL = f"""
+WITH c AS (SELECT date_trunc('month', signed_on) AS a, monthly_revenue AS r,
+                  date_trunc('month', signed_on) + to_months(greatest(1, coalesce(contract_term, 0))) AS b
+           FROM ({CONTRACT_BOOK_SQL})),
+m AS (SELECT unnest(generate_series(min(a), max(b) - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS month FROM c)
+SELECT CAST(month AS DATE) AS month, count(a) AS n_contracts, coalesce(sum(r), 0) AS revenue,
+       coalesce(sum(r) FILTER (WHERE a = month), 0) AS started,
+       coalesce((SELECT sum(r) FROM c e WHERE e.b = m.month), 0) AS ended
+FROM m LEFT JOIN c ON a <= month AND month < b GROUP BY m.month
+"""

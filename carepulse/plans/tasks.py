@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.dates import date_lit, days_overdue, is_open, resolve_as_of
+from carepulse.functions.dates import date_lit, days_overdue, is_open, resolve_as_of, utc_day
 from carepulse.functions.numeric import col, num
 from carepulse.functions.text import group_key, has_any, tone, trim_text
 from carepulse.operators import aggregates, reports
+from carepulse.operators.graph import latest_blockers
 from carepulse.operators.scoring import task_priority_score
 from carepulse.operators.tasks import STATE_COLUMNS, apply_changes, good_events, latest_changes, quarantine_events
 from carepulse.plans import _sql as q
@@ -343,6 +344,28 @@ FROM pairs p JOIN tasks t ON t.task_id = p.src GROUP BY 1
 """
 
 
+def task_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tasks that cannot be done on time, because an open task that they wait on (directly
+    or through others) is due later: which one, when, and how many days too late."""
+    tasks = _tasks(spark, data_dir).select("task_id", "depends_on", "due_date", is_open("status").alias("open"))
+    waiting = latest_blockers(tasks.where(col("open")))
+    return waiting.where(col("latest_due") > col("due_date")).select(
+        "task_id", "blocking_task_id", "latest_due", F.datediff("latest_due", "due_date").alias("days_short")
+    )
+
+
+TASK_SCHEDULE_CONFLICTS_SQL = f"""
+WITH RECURSIVE t AS (SELECT task_id, depends_on, due_date FROM tasks WHERE {q.open_status('status')}),
+w AS (SELECT t.task_id, b.task_id AS other FROM t JOIN t b ON b.task_id = t.depends_on
+      UNION SELECT w.task_id, b.task_id FROM w JOIN t ON t.task_id = w.other JOIN t b ON b.task_id = t.depends_on),
+l AS (SELECT DISTINCT ON (w.task_id) w.task_id, b.task_id AS blocking_task_id, b.due_date AS latest_due
+      FROM w JOIN t b ON b.task_id = w.other WHERE b.due_date IS NOT NULL AND w.other <> w.task_id
+      ORDER BY w.task_id, b.due_date DESC, b.task_id)
+SELECT l.*, CAST(date_diff('day', t.due_date, latest_due) AS INTEGER) AS days_short
+FROM l JOIN t ON t.task_id = l.task_id WHERE latest_due > t.due_date
+"""
+
+
 def status_events(events: DataFrame, with_null_status: bool = True) -> DataFrame:
     """Status changes of the log, each event once (copies removed by a shuffle on
     the event's columns, which spreads evenly whatever the task skew)."""
@@ -420,8 +443,8 @@ def task_overdue_trend(
 ) -> DataFrame:
     """Open and overdue tasks at each month end, replaying the change log.
 
-    The state of a task at month end M applies every change made up to M (midnight
-    UTC starting that day) to its snapshot row. Nothing is expanded per task and
+    The state of a task at month end M applies every change made until that day ends
+    (in UTC) to its snapshot row. A task is overdue if it is open and due before M. Nothing is expanded per task and
     month: changes are reduced to the latest status and due-date change per (task,
     month), a partial aggregate; a running max over a task's change months (at most
     `months` rows) gives the state in force from each change on. Between changes a
@@ -439,11 +462,7 @@ def task_overdue_trend(
     def month_index(day: F.Column) -> F.Column:
         return (F.year(day) - F.year(first)) * 12 + (F.month(day) - F.month(first))
 
-    # Month of a change: the first month end M with event_time <= M 00:00 UTC.
-    day_before = F.date_from_unix_date(
-        F.floor((F.unix_micros("event_time") - F.lit(1)) / F.lit(86_400_000_000)).cast("int")
-    )
-    staged = events.withColumn("m", F.greatest(month_index(F.last_day(F.date_add(day_before, 1))), F.lit(0)))
+    staged = events.withColumn("m", F.greatest(month_index(utc_day("event_time")), F.lit(0)))
     per_month = latest_changes(staged.where(col("m") < months), ["task_id", "m"]).select(
         "task_id", "m", "_status", "_due_date"
     )
@@ -469,14 +488,12 @@ def task_overdue_trend(
     segments = changed.unionByName(before, allowMissingColumns=True).where(col("b") >= col("a"))
     status = F.when(col("_status").isNotNull(), col("_status.v")).otherwise(col("status"))
     due = F.when(col("_due_date").isNotNull(), col("_due_date.v")).otherwise(col("due_date"))
-    flagged = segments.select(
-        "a", "b", is_open(status).alias("_open"), due.alias("_due"), has_any(status, "complete", "cancelled").alias("_done")
-    )
+    flagged = segments.select("a", "b", is_open(status).alias("_open"), due.alias("_due"))
     # Overdue from the first month end after the due date (a task due on a month end
     # is not late on it).
     due_month = month_index(col("_due")) + F.when(col("_due") == F.last_day(col("_due")), 1).otherwise(0)
     late_from = F.greatest(col("a"), due_month)
-    can_be_late = col("_due").isNotNull() & ~col("_done") & (late_from <= col("b"))
+    can_be_late = col("_due").isNotNull() & col("_open") & (late_from <= col("b"))
     one = F.lit(1).cast("long")
     zero = F.lit(0).cast("long")
     deltas = flagged.select(
@@ -513,7 +530,7 @@ l AS (SELECT * FROM (
         SELECT m.month_end, e.task_id, e.event_type, e.new_status, e.new_due_date,
           row_number() OVER (PARTITION BY m.month_end, e.task_id, e.event_type
                              ORDER BY e.event_time DESC, e.event_id DESC) AS rn
-        FROM e JOIN m ON e.event_time <= CAST(m.month_end AS TIMESTAMPTZ)
+        FROM e JOIN m ON e.event_time < CAST(m.month_end + 1 AS TIMESTAMPTZ)
         WHERE e.event_type IN ('status_change', 'due_change')) WHERE rn = 1),
 st AS (SELECT m.month_end, t.task_id,
          CASE WHEN s.task_id IS NOT NULL THEN s.new_status ELSE t.status END AS status,
@@ -522,6 +539,6 @@ st AS (SELECT m.month_end, t.task_id,
        LEFT JOIN l s ON s.task_id = t.task_id AND s.month_end = m.month_end AND s.event_type = 'status_change'
        LEFT JOIN l d ON d.task_id = t.task_id AND d.month_end = m.month_end AND d.event_type = 'due_change')
 SELECT month_end, count(*) FILTER (WHERE {q.open_status('status')}) AS n_open,
-       count(*) FILTER (WHERE {q.days_overdue('due_date', 'status', 'month_end')} > 0) AS n_overdue
+       count(*) FILTER (WHERE {q.open_status('status')} AND due_date < month_end) AS n_overdue
 FROM st GROUP BY 1
 """

@@ -9,6 +9,7 @@ from carepulse.functions.numeric import col, num, ratio
 from carepulse.functions.text import group_key, tone
 from carepulse.operators.enrichment import TRIAL_COLUMNS, enrich_trials
 from carepulse.operators.scoring import site_score
+from carepulse.operators.running import with_running
 from carepulse.plans import _sql as q
 from carepulse.plans.places import SITE_BOARD_SQL
 from carepulse.sources import read_table, write_table
@@ -127,7 +128,7 @@ def sponsor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sponsor's share of projected revenue and the running cumulative share,
     largest sponsor first (ties by sponsor name in byte order).
 
-    The ranking runs over one row per sponsor after aggregation, a small table.
+    Sponsors are ranked across sorted ranges, so any number of them can be.
     """
     per_sponsor = (
         _trials(spark, data_dir)
@@ -135,18 +136,11 @@ def sponsor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sponsor")
         .agg(F.sum(num("net_projected_revenue")).alias("revenue"))
     )
-    order = Window.orderBy(col("revenue").desc(), col("sponsor").asc())
-    whole = Window.partitionBy()
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = per_sponsor.withColumns(
-        {
-            "share": ratio(col("revenue"), F.sum("revenue").over(whole)),
-            "rank": F.row_number().over(order),
-        }
-    )
-    return out.withColumn("cumulative_share", F.sum("share").over(running)).select(
-        "sponsor", "revenue", "share", "rank", "cumulative_share"
-    )
+    total = per_sponsor.agg(F.sum("revenue")).first()[0] or 0.0
+    shares = per_sponsor.withColumn("share", ratio(col("revenue"), F.lit(total)))
+    totals = {"rank": ("sum", F.lit(1).cast("long")), "cumulative_share": ("sum", col("share"))}
+    ranked = with_running(shares, [col("revenue").desc(), "sponsor"], totals)
+    return ranked.withColumn("rank", col("rank").cast("int"))
 
 
 SPONSOR_CONCENTRATION_SQL = f"""
@@ -253,3 +247,34 @@ SELECT *, {q.r('n_trials::DOUBLE', 'coordinators::DOUBLE')} AS trials_per_coordi
     SELECT site_id, count(*) AS n, sum({_E}) AS e FROM trials WHERE site_id IS NOT NULL GROUP BY 1) t USING (site_id)
   GROUP BY 1)
 """
+
+
+def trial_enrollment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected enrolment of every trial at its planned end, to flag trials that will miss their target.
+
+    Enrolment is taken to go on at its mean pace since the start. A trial counted on or after
+    its planned end has what it has. Without a plan, or counted before it
+    started, a trial has no forecast.
+    """
+    plans = read_table(spark, data_dir, "trial_plans")
+    enrolled, target = num("enrolled"), num("enrollment_target")
+    grown = enrolled * F.datediff("planned_end", "start_date") / F.datediff("counted_on", "start_date")
+    expected = F.when(col("counted_on") >= col("planned_end"), enrolled).when(col("start_date") < col("counted_on"), grown)
+    forecast = _trials(spark, data_dir).join(plans, "trial_id", "left")
+    return forecast.select("trial_id", expected.alias("expected_enrolled"), target.alias("_target")).select(
+        "trial_id",
+        "expected_enrolled",
+        F.when(col("expected_enrolled").isNotNull(), F.greatest(col("_target") - col("expected_enrolled"), F.lit(0.0))).alias("shortfall"),
+        (col("expected_enrolled") < col("_target")).alias("will_miss"),
+    )
+
+
+TRIAL_ENROLLMENT_FORECAST_SQL = f"""
+SELECT trial_id, e AS expected_enrolled, CASE WHEN e IS NOT NULL THEN greatest(0e0, target - e) END AS shortfall,
+       e < target AS will_miss
+FROM (SELECT trial_id, {q.n('enrollment_target')} AS target,
+        CASE WHEN counted_on >= planned_end THEN {q.n('enrolled')}
+             WHEN start_date < counted_on
+             THEN {q.n('enrolled')} * date_diff('day', start_date, planned_end) / date_diff('day', start_date, counted_on) END AS e
+      FROM trials LEFT JOIN trial_plans USING (trial_id))
+"""

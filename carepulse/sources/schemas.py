@@ -127,6 +127,12 @@ TRIALS = _schema(
     ("start_date", DATE, True),
 )
 
+TRIAL_PLANS = _schema(
+    ("trial_id", L, False),
+    ("planned_end", DATE, True),
+    ("counted_on", DATE, False),
+)
+
 STATE_RATINGS = _schema(
     ("state", S, False),
     ("state_name", S, False),
@@ -187,6 +193,7 @@ SCHEMAS: dict[str, StructType] = {
     "markets": MARKETS,
     "research_sites": RESEARCH_SITES,
     "trials": TRIALS,
+    "trial_plans": TRIAL_PLANS,
     "state_ratings": STATE_RATINGS,
     "campaign_results": CAMPAIGN_RESULTS,
     "mso_contracts": MSO_CONTRACTS,

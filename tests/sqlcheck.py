@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "task_events", "tasks", "practice_leads", "markets", "research_sites", "trials",
-    "state_ratings", "campaign_results", "mso_contracts", "practice_loans",
+    "state_ratings", "campaign_results", "mso_contracts", "practice_loans", "trial_plans",
 ]
 
 

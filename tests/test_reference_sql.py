@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from carepulse.plans import campaigns, events, leads, loans, mso, places, portfolio, tasks, trials
+from carepulse.plans import audit, backtest, campaigns, events, history, leads, loans, mso, places, portfolio, tasks, trials
 from sqlcheck import compare
 
 JOBS = [
@@ -63,6 +63,13 @@ JOBS = [
     (leads.lead_pipeline_by_deal_status, leads.LEAD_PIPELINE_BY_DEAL_STATUS_SQL),
     (loans.loan_book_maturity, loans.LOAN_BOOK_MATURITY_SQL),
     (trials.site_capacity_by_state, trials.SITE_CAPACITY_BY_STATE_SQL),
+    (tasks.task_schedule_conflicts, tasks.TASK_SCHEDULE_CONFLICTS_SQL),
+    (history.task_history, history.TASK_HISTORY_SQL),
+    (backtest.outcome_backtest, backtest.OUTCOME_BACKTEST_SQL),
+    (trials.trial_enrollment_forecast, trials.TRIAL_ENROLLMENT_FORECAST_SQL),
+    (loans.lead_loan_coverage, loans.LEAD_LOAN_COVERAGE_SQL),
+    (mso.mso_recurring_revenue, mso.MSO_RECURRING_REVENUE_SQL),
+    (audit.raw_data_audit, audit.RAW_DATA_AUDIT_SQL),
 ]
 
 

@@ -13,8 +13,8 @@ def test_running_totals_equal_a_plain_loop(spark):
     dice = random.Random(3)
     rows = [(dice.choice(["a", "a", "a", "b", None]), i, dice.choice([None, 1, 2, 5])) for i in range(2000)]
     df = spark.createDataFrame(dice.sample(rows, len(rows)), "k string, i int, v int")
-    got = with_running(df, ["i"], {"total": ("sum", F.col("v")), "top": ("max", F.struct("v", "i")), "low": ("min", F.col("v"))}, ["k"])
-    assert got.columns == ["k", "i", "v", "total", "top", "low"]
+    got = with_running(df, ["i"], {"total": ("sum", F.col("v")), "top": ("max", F.struct("v", "i")), "low": ("min", F.col("v"))}, ["k"], {"last": ("max", F.col("i"))})
+    assert got.columns == ["k", "i", "v", "total", "top", "low", "last"]
     seen: dict = {}
     expected = []
     for k, i, v in rows:
@@ -22,7 +22,7 @@ def test_running_totals_equal_a_plain_loop(spark):
         seen[k] = old + [(v, i)]
         known = [x for x, _ in seen[k] if x is not None]
         top = max(seen[k], key=lambda x: (x[0] is not None, x[0] or 0, x[1]))
-        expected.append((k, i, v, sum(known) if known else None, top, min(known, default=None)))
+        expected.append((k, i, v, sum(known) if known else None, top, min(known, default=None), old[-1][1] if old else None))
     assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == expected
 
 
