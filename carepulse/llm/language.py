@@ -90,8 +90,15 @@ def _fit(likely: np.ndarray) -> tuple[np.ndarray, float]:
 def learn_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from rows of (doc_id, text, lang); rows without text or lang are ignored. At most
     `per_language` documents of a language are used, chosen by a hash of their id."""
+    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}  # a row for each language
+    if not sizes:
+        return LanguageModel({})
+    # Only rows with low hashes, twice as many as are wanted, are sorted and sent to other tasks.
+    low = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2 * per_language / n))])
+    place = (F.xxhash64("doc_id") / 2.0**64) + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    chosen = labelled.where(place <= low[F.col("lang")])
     chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
 
     def count(batches):
@@ -142,15 +149,21 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None = None)
     return documents.withColumn("language", language_of(shared, F.col("text")))
 
 
-def known_language(documents: DataFrame) -> DataFrame:
-    """The documents that are written in some language, with their own columns: those without
-    a text or without any letter are rejected."""
+def keep_languages(documents: DataFrame, languages: list[str] | None = None, min_share: float = 0.5) -> DataFrame:
+    """The documents of which one of the given languages (any that is known, by default) accounts
+    for at least `min_share` of the words. They keep their columns; a missing lang is filled in.
+
+    Texts without a letter are in no language. Where no document has a lang to learn from,
+    every text with a letter stays as it is.
+    """
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", "lang")
     model = learn_languages(rows.where(~held_out(F.col("doc_id"))))
-    # Without labels to learn from, no language can be named, but the texts are still in one. Where
-    # there are labels, `und` may be one of them, so the share tells whether a language was found.
-    known = F.col("language")["share"] > 0 if model.names else has_letter(F.col("text"))
-    return identify_languages(rows, model).where(known).select("row.*")
+    if not model.names:
+        return documents.where(has_letter(F.col("text")))
+    found = F.col("language")
+    wanted = found["lang"].isin(languages) if languages is not None else F.lit(True)
+    kept = identify_languages(rows, model).where(wanted & (found["share"] > 0) & (found["share"] >= min_share))
+    return kept.select(F.col("row").withField("lang", F.coalesce(F.col("row")["lang"], found["lang"])).alias("row")).select("row.*")
 
 
 def language_report(documents: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.size(words), F.lit(0)).cast("long")
 
 
+def _text_hash() -> Column:
+    """Tells rows with the same doc_id apart by their texts, and a missing doc_id from 0."""
+    return F.xxhash64("text", F.col("doc_id").isNull())
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2
 ) -> DataFrame:
@@ -87,22 +92,22 @@ def mix_sources(
 ) -> DataFrame:
     """What the mix takes of each document, from columns doc_id, source and text.
 
-    Returns doc_id, size (words), source_size, target (of its source), taken (words, repeats
+    Returns doc_id, text_hash, size (words), source_size, target (of its source), taken (words, repeats
     counted) and pieces: the word ranges to take, one for each repeat. A source comes within
     a few blocks of its target. The same documents and seed give the same mix. Null and
     wordless texts have size 0 and are never taken; null is a source of its own.
     """
-    sizes = cut_lineage(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sizes = cut_lineage(documents.select("doc_id", _text_hash().alias("text_hash"), "source", word_count(F.col("text")).alias("size")))
     targets = source_targets(sizes, weights, share, repeats)
     # Null sources must meet in joins, so the key is a struct-free pair of text and flag.
     key = [F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("source")]
     targets = targets.select(*key, "source_size", "target")
     shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_WORDS)))
-    sized = sizes.select("doc_id", "size", *key).join(targets, ["unnamed", "source"])
+    sized = sizes.select("doc_id", "text_hash", "size", *key).join(targets, ["unnamed", "source"])
     sized = sized.withColumn("source", F.struct("unnamed", "source")).drop("unnamed").withColumn("shard", shard)
     quotas = _shard_quotas(sized, block, repeats)
 
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "text_hash")
     stop = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = sized.withColumn("stop", stop).join(quotas, ["source", "shard"], "left")
     # Every block is taken quota / blocks times; the rest is one run of blocks from a
@@ -121,15 +126,25 @@ def mix_sources(
     pieces = F.filter(F.coalesce(pieces, F.array()), lambda p: p["stop"] > p["start"])
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["stop"] - p["start"])
     return placed.withColumn("pieces", pieces).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces"
+        "doc_id", "text_hash", "size", "source_size", "target", taken.alias("taken"), "pieces"
     )
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of `documents`, one row for each piece taken, whose text is
-    cut to the piece's words (with the white space after them)."""
-    pieces = mix_sources(documents, **options).where("taken > 0").select("doc_id", "size", F.explode("pieces").alias("piece"))
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(pieces, "doc_id")
+    cut to the piece's words (with the white space after them). Rows that repeat a doc_id each have
+    pieces of their own."""
+    row_id = F.coalesce("doc_id", F.lit(0)).alias("id")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        """Equal rows get numbers; which of them has which is all the same."""
+        return rows.withColumn("number", F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("text_hash")))
+
+    taken = numbered(mix_sources(documents, **options).select(row_id, "text_hash", "size", "pieces")).withColumnRenamed("number", "copy")
+    rows = numbered(documents.select(row_id, _text_hash().alias("text_hash"), F.struct("*").alias("row")))
+    # Numbers are compared as a range, not as a key, so that texts stay in the task where they were numbered.
+    rows = rows.join(taken, ["id", "text_hash"]).where(F.col("number").between(F.col("copy"), F.col("copy")))
+    rows = rows.select("row", "size", F.explode("pieces").alias("piece"))
     text, piece = F.col("row")["text"], F.col("piece")
     words = F.split(F.ltrim(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     cut = F.array_join(F.slice(words, (piece["start"] + 1).cast("int"), (piece["stop"] - piece["start"]).cast("int")), "")
@@ -140,4 +155,4 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
 def mixture_report(documents: DataFrame) -> DataFrame:
     """Per document: its words, its source's words and target, and the words taken."""
-    return mix_sources(documents).drop("pieces")
+    return mix_sources(documents).drop("pieces", "text_hash")

@@ -58,7 +58,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     n_words, n_removed, and text, the words that stay, joined by single spaces. Null and empty
     texts have no words. A column named `passages` is replaced. Runs are judged on the texts as given, not on what is left.
     """
-    found = repeated_hashes(documents.select("doc_id", "text"), partial(_windows, window=window), width=HASH_BYTES)
+    found = repeated_hashes(documents.select("doc_id", "text"), partial(_windows, window=window), width=HASH_BYTES, counted=False)
     found = found.select("doc_id", F.col("hashes").alias("repeated"))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,text:string>")

@@ -2,8 +2,8 @@
 
 Hashes travel as packed arrays: a block of texts gives one row for each hash range, and a
 range is counted in one task. What it finds goes back the same way, one row for each group of
-documents. The number of ranges and groups follows the amount of text, so a task's share
-stays the same at any size, and no hash, however common, fills a task of its own.
+documents. The number of ranges and groups follows the amount of text. All entries of one hash
+meet in its range; where hashes need no exact count, that is two for each block of texts, however common it is.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from carepulse.llm.words import WHITESPACE, Words, blocks, mix
 
 # Text bytes whose hashes go to one range.
 RANGE_BYTES = 24 << 20
-_PACKED = "range int, docs binary, sizes binary, counts binary, hashes binary"
+_PACKED = "range int, known boolean, docs binary, sizes binary, counts binary, hashes binary"
 _FOUND = "bucket int, docs binary, sizes binary, counts binary, hashes binary, copies binary"
 _SHARED = "doc_id bigint, size bigint, n_shared bigint, hashes binary, copies binary"
 
@@ -45,8 +45,19 @@ def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
 
-def _packed(documents: DataFrame, hasher: Hasher, lower: bool, ranges: int, width: int) -> DataFrame:
-    """The texts' hashes, one row for each range and block of texts."""
+def _known(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have two equal ones before them."""
+    order = np.argsort(hashes, kind="stable")
+    known = np.zeros(len(hashes), bool)
+    known[order[2:]] = hashes[order[2:]] == hashes[order[:-2]]
+    return known
+
+
+def _packed(documents: DataFrame, hasher: Hasher, lower: bool, ranges: int, width: int, counted: bool) -> DataFrame:
+    """The texts' hashes, one row for each range and block of texts.
+
+    Unless they are `counted`, a block sends a hash twice at most to its range. Further ones are known to
+    repeat and only return to their documents, so they are spread over all ranges."""
 
     def send(batches):
         for batch in batches:
@@ -55,6 +66,9 @@ def _packed(documents: DataFrame, hasher: Hasher, lower: bool, ranges: int, widt
                 texts, hashes = hasher(words)
                 sizes = np.bincount(texts, minlength=1)
                 part = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+                if not counted:
+                    known = np.flatnonzero(_known(hashes))
+                    part[known] = ranges + mix(ids[at + texts[known]].astype(np.uint64)) % np.uint64(ranges)
                 order = np.argsort(part, kind="stable")
                 part, texts, hashes = part[order], texts[order], hashes[order]
                 heads = np.flatnonzero(np.append(True, (np.diff(texts) != 0) | (np.diff(part) != 0))[: len(texts)])
@@ -64,13 +78,14 @@ def _packed(documents: DataFrame, hasher: Hasher, lower: bool, ranges: int, widt
                 doc_ends = np.searchsorted(heads, ends)
                 docs = texts[heads]
                 columns = [
-                    pa.array(kinds, pa.int32()),
+                    pa.array(kinds % ranges, pa.int32()),
+                    pa.array(kinds >= ranges),
                     _binaries(ids[at + docs].astype(np.int64), doc_ends),
                     _binaries(sizes[docs].astype(np.int64), doc_ends),
                     _binaries(counts, doc_ends),
                     _binaries(pack(hashes, width), ends),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["range", "docs", "sizes", "counts", "hashes"])
+                yield pa.RecordBatch.from_arrays(columns, ["range", "known", "docs", "sizes", "counts", "hashes"])
 
     return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(send, _PACKED)
 
@@ -96,6 +111,9 @@ def _repeated(rows: pa.Table, buckets: int, width: int, once: bool) -> pa.Table:
     repeats = np.diff(np.append(heads, len(ordered)))
     copies = np.empty(len(hashes), np.uint8)
     copies[order] = np.repeat(np.minimum(repeats, 255), repeats)
+    if not once:
+        in_row = [len(part.as_py()) // width for part in rows["hashes"]]
+        copies[np.repeat(rows["known"].to_numpy(), in_row) & (copies < 2)] = 2
     owner = np.repeat(np.arange(len(docs)), counts)[copies > 1]
     hashes, copies = hashes[copies > 1], copies[copies > 1]
     bucket = (mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
@@ -127,7 +145,7 @@ def _by_document(rows: pa.Table, width: int, percent: int) -> pa.Table:
 
 
 def repeated_hashes(
-    documents: DataFrame, hasher: Hasher, lower: bool = False, width: int = 8, percent: int = 0, once: bool = False
+    documents: DataFrame, hasher: Hasher, lower: bool = False, width: int = 8, percent: int = 0, once: bool = False, counted: bool = True
 ) -> DataFrame:
     """The hashes of each document (doc_id, text) that occur more than once in all documents.
 
@@ -135,9 +153,11 @@ def repeated_hashes(
     `width` bytes of a hash are kept. Returns doc_id, size (all its hashes), n_shared, hashes
     (packed) and copies (how often each occurs, up to 255) for documents that share any, and at
     least `percent` in a hundred. With `once`, equal rows that repeat a doc_id count as one.
+    Unless they are `counted`, copies only tell that a hash repeats, and a hash that a third of all documents
+    have is spread over many tasks.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = int(total // RANGE_BYTES) + 1
-    packed = _packed(documents, hasher, lower, ranges, width)
+    packed = _packed(documents, hasher, lower, ranges, width, counted)
     found = packed.groupBy("range").applyInArrow(lambda rows: _repeated(rows, ranges, width, once), _FOUND)
     return found.groupBy("bucket").applyInArrow(lambda rows: _by_document(rows, width, percent), _SHARED)

@@ -28,6 +28,8 @@ from carepulse.sources.storage import warehouse
 ARCHIVE_BYTES = 256 << 20
 # Reads are joined over gaps of up to GAP bytes, up to READ bytes in all.
 GAP, READ = 64 << 10, 8 << 20
+# Bytes of archives that a task reads.
+TASK_BYTES = 16 << 20
 _INDEX = "page_id bigint, url string, payload_digest string, archive string, offset bigint, length bigint"
 _RECORD = "page_id bigint, record_type string, url string, payload binary, payload_bytes bigint, payload_digest string, refers_to bigint"
 
@@ -36,13 +38,18 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _record_id(page_id: int) -> str:
-    """A UUID whose last 64 bits are the page_id."""
-    return f"<urn:uuid:{uuid.UUID(int=page_id % (1 << 64))}>"
+_NO_PAGE = 1 << 64
 
 
-def _page_id(record_id: str) -> int:
+def _record_id(page_id: int | None) -> str:
+    """A UUID whose last 64 bits are the page_id; a missing one has a number of its own."""
+    return f"<urn:uuid:{uuid.UUID(int=_NO_PAGE if page_id is None else page_id % (1 << 64))}>"
+
+
+def _page_id(record_id: str) -> int | None:
     number = uuid.UUID(record_id[10:-1]).int
+    if number == _NO_PAGE:
+        return None
     return number - (1 << 64) if number >> 63 else number
 
 
@@ -67,7 +74,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_bytes: int =
     shared folder.
 
     Of pages with equal payloads of at least `min_bytes` bytes, the one with the smallest page_id is
-    written whole, as a response; the others are revisits that refer to it. A null html is an empty
+    written whole, as a response; the others are revisits that refer to it. Rows that repeat a page_id
+    have a record each. A null html is an empty
     payload, a null URL is left out of the record. `date` is the capture date of all pages.
     """
     spark = pages.sparkSession
@@ -75,8 +83,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_bytes: int =
     html = F.coalesce("html", F.lit("")).cast("binary")
     payloads = pages.where(F.octet_length(html) >= min_bytes).select("page_id", F.sha1(html).alias("sha1"))
     first = payloads.groupBy("sha1").agg(F.min("page_id").alias("refers_to"))
-    revisits = payloads.join(first, "sha1").where("page_id > refers_to").select("page_id", "refers_to")
-    rows = pages.select("page_id", "url", html.alias("payload")).join(revisits, "page_id", "left")
+    revisits = payloads.distinct().join(first, "sha1").where("page_id > refers_to").select("page_id", "sha1", "refers_to")
+    rows = pages.select("page_id", "url", html.alias("payload"), F.sha1(html).alias("sha1"))
+    rows = rows.join(revisits, ["page_id", "sha1"], "left").drop("sha1")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -170,7 +179,9 @@ def read_records(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_parse(zlib.decompress(m, 31)) for m in members], _RECORD_SCHEMA)
 
     places = index.select("archive", "offset", "length")
-    ordered = places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # The index is small, so tasks are measured by the records that they will read.
+    tasks = int(index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    ordered = places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(read, _RECORD)
 
 

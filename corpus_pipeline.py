@@ -24,8 +24,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents that are in no language: those without a text or a letter."""
-    return language.known_language(docs)
+    """Keep documents of which at least half is in one known language, and fill in a missing lang."""
+    return language.keep_languages(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

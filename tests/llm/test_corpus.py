@@ -8,10 +8,11 @@ import itertools
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 
-from carepulse.llm import chat, decontamination, language, line_dedup, mixing, near_duplicates, passage_dedup, url_filter, vector_search, warc
+from carepulse.llm import chat, decontamination, language, line_dedup, mixing, near_duplicates, passage_dedup, shared_hashes, url_filter, vector_search, warc
 
 SPACED = r"[^\x20\x09-\x0D]+"
 
@@ -136,6 +137,26 @@ def test_mixture_meets_its_targets_and_repeats_itself(documents, texts):
     assert sum(len(re.findall(SPACED, r.text)) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_repeated_rows_of_the_mixture_each_have_their_pieces(spark):
+    rows = [(1, "a b c", "s"), (1, "a b c", "s"), (1, "d e f g", "s"), (None, "h i", "s"), (None, None, "s"), (0, "h i", "s")]
+    df = spark.createDataFrame(rows * 40, "doc_id bigint, text string, source string")
+    words = sum(len(r.text.split()) for r in mixing.mixed_documents(df, block=50).collect())
+    planned = mixing.mix_sources(df, block=50).agg({"taken": "sum"}).first()[0]
+    assert words == planned and abs(planned - 1.5 * 14 * 40) <= 100
+
+
+def test_a_passage_that_most_documents_share_is_spread(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    df = spark.createDataFrame([(i, f"w{i} {passage} x{i}") for i in range(400)], "doc_id bigint, text string").coalesce(2)
+    packed = shared_hashes._packed(df, partial(passage_dedup._windows, window=35), False, 10, 7, counted=False)
+    sent = {r["range"]: 0 for r in packed.collect()}
+    for r in packed.where("not known").collect():
+        sent[r["range"]] += len(r["hashes"]) // 7
+    # Each of the 6 shared windows goes twice from each task to its own range; 800 others are in one text only.
+    assert len(sent) == 10 and sum(sent.values()) == 6 * 2 * 2 + 800
+    assert {(r.n_words, r.n_removed) for r in passage_dedup.passage_report(df).collect()} == {(42, 40)}
+
+
 def test_languages_are_told_apart_and_mixed_texts_show_both(spark):
     dice = random.Random(1)
     # Two made-up languages of different letters.
@@ -148,13 +169,24 @@ def test_languages_are_told_apart_and_mixed_texts_show_both(spark):
     assert [got[i].lang_pred for i in (101, 102, 103)] == ["und"] * 3
 
 
-@pytest.mark.parametrize("lang", [None, "und"])
-def test_unlabelled_texts_with_letters_are_kept(spark, lang):
-    rows = [(i, text, lang) for i, text in enumerate(["one two", "Straße", "字", None, "", "12 %"] * 4)]
-    kept = language.known_language(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+def test_unlabelled_texts_with_letters_are_kept(spark):
+    rows = [(i, text, None) for i, text in enumerate(["one two", "Straße", "字", None, "", "12 %"] * 4)]
+    kept = language.keep_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(24) if i % 6 < 3]
 
 
+def test_documents_are_kept_by_language_and_share(spark):
+    dice = random.Random(1)
+    # Two made-up languages of different letters, and texts that mix them in unequal parts.
+    aa, zz = (lambda: "".join(dice.choices("abcde", k=6))), (lambda: "".join(dice.choices("vwxyü", k=6)))
+    rows = [(i, " ".join((aa, zz)[i % 2]() for _ in range(30)), ("aa", "zz")[i % 2]) for i in range(60)]
+    rows += [(100, " ".join([aa()] * 14 + [zz()] * 6), None), (101, "12 %", "aa"), (102, None, "aa")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in language.keep_languages(df).collect()} == {(i, lang or "aa") for i, _, lang in rows[:61]}
+    strict = language.keep_languages(df, ["aa"], min_share=0.9)
+    assert strict.columns == df.columns and sorted(r.doc_id for r in strict.collect()) == list(range(0, 60, 2))
+
+
 def test_vector_search_matches_full_sort(spark):
     dice = random.Random(2)
     vectors = {i: [dice.randint(-3, 3) for _ in range(dice.choice((3, 4)))] for i in range(250)} | {300: None, 301: []}
@@ -200,6 +232,13 @@ def test_archives_read_back_with_revisits(spark):
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if first == i else ("revisit", first))
 
 
+def test_repeated_pages_have_a_record_each(spark):
+    pages = [(1, "http://a/1", "x"), (1, "http://a/1", "x"), (2, "http://a/2", "x"), (2, "http://a/2", "x"), (2, "http://a/2", "y"), (None, None, "z")]
+    got = warc.archive_report(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    kinds = sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in got)
+    assert kinds == [(0, "response", 0), (1, "response", 0), (1, "response", 0), (2, "response", 0), (2, "revisit", 1), (2, "revisit", 1)]
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
