@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.llm.sampling import lowest_hashes
 from carepulse.llm.words import Words, blocks
 
 UNKNOWN = "und"
@@ -91,15 +92,7 @@ def learn_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS)
     """Learn from rows of (doc_id, text, lang); rows without text or lang are ignored. At most
     `per_language` documents of a language are used, chosen by a hash of their id."""
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}  # a row for each language
-    if not sizes:
-        return LanguageModel({})
-    # Only rows with low hashes, twice as many as are wanted, are sorted and sent to other tasks.
-    low = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2 * per_language / n))])
-    place = (F.xxhash64("doc_id") / 2.0**64) + 0.5
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where(place <= low[F.col("lang")])
-    chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    chosen = lowest_hashes(labelled, "lang", "doc_id", per_language)
 
     def count(batches):
         for batch in batches:
