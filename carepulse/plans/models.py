@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from carepulse.functions.text import channel_name
 from carepulse.operators.campaigns import clean_campaign_days
 from carepulse.operators.models import fit_logistic, predicted
 from carepulse.plans import mso
-from carepulse.sources import read_table
+from carepulse.sources import read_table, written_step
 
 LEAD_FEATURES = [
     "ebitda_margin",
@@ -175,15 +177,16 @@ DELAY_FEATURES = [
 ]
 
 
-def task_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_delay_features(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per task: outcome so far and features from its snapshot and change history.
 
     A task is done at its first status change to a completed status (not
-    'incomplete'); late means done after its due date. For done tasks only changes
+    'incomplete'); late means done after its due date, or still open when that has passed. For done tasks only changes
     before completion count, so the features are those known while the task was open.
-    All history features are partial aggregates per task.
+    All history features are partial aggregates per task. `today` is the report date, or
+    the day of the last change if that is earlier, since nothing is known of later days.
     """
-    from carepulse.functions.dates import utc_day
+    from carepulse.functions.dates import date_lit, is_open, resolve_as_of, utc_day
     from carepulse.functions.text import has_any
     from carepulse.operators.scoring import priority_points
     from carepulse.operators.tasks import snapshot_merge
@@ -205,13 +208,16 @@ def task_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(col("event_type") == "due_change").alias("n_due_changes"),
     )
     base = tasks.join(done, "task_id", "left").join(counts, "task_id", "left")
+    last_change = events.agg(utc_day(F.max("event_time"))).first()[0]
+    today = date_lit(min(filter(None, (resolve_as_of(spark, as_of), last_change))))
+    passed = is_open("status") & (col("due_date") < today)
     created = utc_day("created_at")
     return base.select(
         "task_id",
         "status",
         "due_date",
         "done_at",
-        F.when(col("done_at").isNotNull(), utc_day("done_at") > col("due_date")).alias("late"),
+        F.when(col("done_at").isNotNull(), utc_day("done_at") > col("due_date")).when(passed, True).alias("late"),
         priority_points("priority").alias("priority_points"),
         F.log1p(F.greatest(num("financial_impact"), F.lit(0.0))).alias("log_impact"),
         num("dependency_importance").alias("dependency_importance"),
@@ -221,14 +227,13 @@ def task_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def task_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which open tasks will run late: a logistic model learned from completed
-    tasks with a due date (done after it = late), applied to open tasks with a due
-    date (task_id, due_date, p_late)."""
+def task_delay_model(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Predict which open tasks will run late: a logistic model learned from tasks whose outcome is
+    known (done, or past their due date), applied to open tasks that are not late yet
+    (task_id, due_date, p_late)."""
     from carepulse.functions.dates import is_open
 
-    rows = task_delay_features(spark, data_dir).where(col("due_date").isNotNull())
-    train = rows.where(col("late").isNotNull())
-    fit = fit_logistic(train, DELAY_FEATURES, "late")
-    open_tasks = rows.where(col("done_at").isNull() & is_open("status"))
-    return predicted(open_tasks, fit, "p_late").select("task_id", "due_date", "p_late")
+    rows = written_step(task_delay_features(spark, data_dir, as_of).where(col("due_date").isNotNull()))
+    fit = fit_logistic(rows.where(col("late").isNotNull()), DELAY_FEATURES, "late")
+    undecided = rows.where(col("done_at").isNull() & col("late").isNull() & is_open("status"))
+    return predicted(undecided, fit, "p_late").select("task_id", "due_date", "p_late")

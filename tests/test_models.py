@@ -80,7 +80,10 @@ def test_delay_model_scores_open_tasks(spark, small_dir):
     out = task_delay_model(spark, small_dir)
     rows = out.collect()
     assert rows and all(0.0 <= r.p_late <= 1.0 for r in rows)
+    last_day = spark.read.parquet(f"{small_dir}/task_events.parquet").agg({"event_time": "max"}).first()[0].date()
+    assert min(r.due_date for r in rows) >= last_day - dt.timedelta(days=1)  # none is late already
     feats = task_delay_features(spark, small_dir)
+    assert feats.where("late and done_at is null").count() > 0
     assert feats.where("late is not null").count() > 0
     assert len({r.task_id for r in rows}) == len(rows)
 
