@@ -153,9 +153,11 @@ def keep_languages(documents: DataFrame, languages: list[str] | None = None, min
     model = learn_languages(rows.where(~held_out(F.col("doc_id"))))
     if not model.names:
         return documents.where(has_letter(F.col("text")))
-    found = F.col("language")
+    # As generated rows, languages are found once, not again for the filter.
+    rows = identify_languages(rows, model).select("row", F.explode(F.array("language")).alias("found"))
+    found = F.col("found")
     wanted = found["lang"].isin(languages) if languages is not None else F.lit(True)
-    kept = identify_languages(rows, model).where(wanted & (found["share"] > 0) & (found["share"] >= min_share))
+    kept = rows.where(wanted & (found["share"] > 0) & (found["share"] >= min_share))
     return kept.select(F.col("row").withField("lang", F.coalesce(F.col("row")["lang"], found["lang"])).alias("row")).select("row.*")
 
 
