@@ -5,6 +5,7 @@ from carepulse.sources.storage import (
     cut_lineage,
     ensure_checkpoint_dir,
     source_tag,
+    stored_table,
     table_location,
     warehouse,
     write_table,
@@ -18,6 +19,7 @@ __all__ = [
     "ensure_checkpoint_dir",
     "read_table",
     "source_tag",
+    "stored_table",
     "stream_table",
     "table_location",
     "table_path",

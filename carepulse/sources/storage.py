@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.carepulse.warehouse"
 
@@ -95,8 +97,12 @@ def write_table(
     replace_partitions: bool = False,
     source: str | None = None,
 ) -> DataFrame:
-    """Write a DataFrame as a Parquet table and return the table read back (so callers
-    continue from the written data).
+    """Write a DataFrame as a table and return the table read back (so callers continue
+    from the written data). :func:`stored_table` reads it later.
+
+    Rows go to a new folder, and only when all are written does one small file name that
+    folder as the table's version. So a write that fails leaves the last table as it was, and
+    whoever is reading it reads on. Earlier versions are kept.
 
     By default the whole table is replaced. With ``replace_partitions`` only the
     partitions present in `df` are replaced and all others are kept, so reloading a
@@ -104,10 +110,30 @@ def write_table(
     """
     spark = df.sparkSession
     path = location or table_location(spark, name, source)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*(partition_by or [])).parquet(f"{path}/rows/version={version}")
+    replaces = F.array(*[F.lit(c) for c in partition_by or []]) if replace_partitions else F.lit(None)
+    row = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), replaces.cast("array<string>").alias("replaces"))
+    row.write.mode("append").parquet(f"{path}/versions")
+    if replace_partitions:
+        return stored_table(spark, path)
+    return spark.read.parquet(f"{path}/rows/version={version}")
+
+
+def stored_table(spark: SparkSession, location: str) -> DataFrame:
+    """The table that :func:`write_table` last wrote to a location: its last whole version, with
+    the partitions that later versions replaced."""
+    log = spark.read.schema("version string, replaces array<string>").parquet(f"{location}/versions")
+    whole = log.where(F.col("replaces").isNull()).agg(F.max("version").alias("whole"))
+    live = log.join(whole, F.col("whole").isNull() | (F.col("version") >= F.col("whole")))
+    versions = live.select("version", "replaces").orderBy("version").collect()  # a row per reload
+    if not versions:
+        raise FileNotFoundError(f"no table has been written to {location}")
+    folders = [f"{location}/rows/version={v.version}" for v in versions]
+    if len(folders) == 1:
+        return spark.read.parquet(folders[0])
+    rows = spark.read.option("basePath", f"{location}/rows").parquet(*folders)
+    keys = versions[-1].replaces
+    latest = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("version").alias("_version"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(latest, [F.col("version") == F.col("_version"), *same], "left_semi").drop("version")

@@ -16,15 +16,19 @@ job running with their own trigger.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from carepulse.functions.numeric import col, num
+from carepulse.functions.text import has_any
+from carepulse.operators.sequence import HOUR_MICROS
 from carepulse.operators.tasks import FIELD_EVENTS, STATE_COLUMNS, apply_changes, change_struct
-from carepulse.sources import read_table, source_tag, stream_table, warehouse
+from carepulse.sources import read_table, source_tag, stream_table, warehouse, write_table
 from carepulse.sources.schemas import TASK_EVENTS
 from carepulse.streaming import keyed_log
 
@@ -47,6 +51,22 @@ def run_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{warehouse(spark)}/streams/{job}/{source_tag(data_dir)}/run-{uuid.uuid4().hex[:12]}"
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on executor disks, not in memory: for state that
+    grows with the source. A query that resumes keeps the store it was first started with."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -79,7 +99,8 @@ def start_event_dedup(
     """
     root = root or stream_root(spark, "event_dedup_stream", data_dir)
     once_each = stream_table(spark, data_dir, "task_events").dropDuplicates(["event_id"])
-    return _start(once_each, "event_dedup", root, "append", None, once, sink=f"{root}/events")
+    with _rocksdb_state(spark):
+        return _start(once_each, "event_dedup", root, "append", None, once, sink=f"{root}/events")
 
 
 def event_dedup_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -166,162 +187,116 @@ def task_state_stream(spark: SparkSession, data_dir: str, root: str | None = Non
 
 # --- campaign_spend_stream ----------------------------------------------------------
 
-CAMPAIGN_TOTALS_SCHEMA = "campaign_id long, n_days long, spend double, leads long, patients_acquired long"
-# A campaign's current figures, one entry per report day (days since 1970-01-01).
-CAMPAIGN_DAYS_STATE = (
-    "days array<int>, loaded array<long>, spend array<double>, leads array<long>, patients array<long>"
-)
-_DAY_COLUMNS = ["day", "loaded", "spend", "leads", "patients"]
-
-
-def campaign_days_updater():
-    """The per-campaign state function: it folds a micro-batch of one campaign's loads
-    into its per-day figures (the load with the greatest loaded_at wins; copies are
-    identical) and emits the campaign's new totals.
-
-    The state holds one entry per report day, so it is bounded by the calendar, not
-    by the number of reloads or restatements. The function is built as a closure so
-    it ships to executors by value, without the package installed there.
-    """
-    columns = list(_DAY_COLUMNS)
-
-    def update(key, batches, state):
-        import pandas as pd
-
-        (campaign_id,) = key
-        frames = [pdf for pdf in batches]
-        current = (
-            pd.DataFrame(dict(zip(columns, (list(v) for v in state.get))))
-            if state.exists
-            else pd.DataFrame({c: [] for c in columns})
-        )
-        merged = pd.concat([current.astype({"day": "int64", "loaded": "int64"}), *frames], ignore_index=True)
-        latest = merged.sort_values(["day", "loaded"], kind="stable").drop_duplicates("day", keep="last")
-        state.update(
-            (
-                latest["day"].astype("int32").tolist(),
-                latest["loaded"].astype("int64").tolist(),
-                latest["spend"].astype("float64").tolist(),
-                latest["leads"].astype("int64").tolist(),
-                latest["patients"].astype("int64").tolist(),
-            )
-        )
-        yield pd.DataFrame(
-            {
-                "campaign_id": [campaign_id],
-                "n_days": [len(latest)],
-                "spend": [float(latest["spend"].sum())],
-                "leads": [int(latest["leads"].sum())],
-                "patients_acquired": [int(latest["patients"].sum())],
-            }
-        )
-
-    return update
+CAMPAIGN_DAY_SCHEMA = "campaign_id long, report_date date, spend double, leads long, patients_acquired long"
 
 
 def start_campaign_spend(
     spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
 ) -> StreamingQuery:
-    """Running totals per campaign where a restatement replaces its day's figures.
+    """Keep the latest figures of every campaign day, a restatement replacing its day's earlier ones.
 
-    Loads are grouped by campaign in each micro-batch and folded into the campaign's
-    per-day state (see :func:`campaign_days_updater`); the new totals of the touched
-    campaigns are upserted into the totals table. No batch reads earlier output.
+    The state store holds one load per campaign and day, the one with the greatest loaded_at.
+    Loads combine before the shuffle, so a campaign with a third of all loads is spread over its
+    days. Touched days are upserted; :func:`campaign_totals` adds them up.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     root = root or stream_root(spark, "campaign_spend_stream", data_dir)
-    loads = stream_table(spark, data_dir, "campaign_results").select(
-        "campaign_id",
-        F.unix_date("report_date").cast("long").alias("day"),
-        F.unix_micros("loaded_at").alias("loaded"),
+    figures = F.struct(
         num("spend").alias("spend"),
         num("leads").cast("long").alias("leads"),
-        num("patients_acquired").cast("long").alias("patients"),
+        num("patients_acquired").cast("long").alias("patients_acquired"),
     )
-    totals = loads.groupBy("campaign_id").applyInPandasWithState(
-        campaign_days_updater(),
-        CAMPAIGN_TOTALS_SCHEMA,
-        CAMPAIGN_DAYS_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
+    days = (
+        stream_table(spark, data_dir, "campaign_results")
+        .groupBy("campaign_id", "report_date")
+        .agg(F.max_by(figures, "loaded_at").alias("figures"))
+        .select("campaign_id", "report_date", "figures.*")
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.append_batch(batch, f"{root}/totals", batch_id)
+        keyed_log.append_batch(batch, f"{root}/days", batch_id)
+
+    with _rocksdb_state(spark):
+        return _start(days, "campaign_spend", root, "update", upsert, once)
+
 
-    return _start(totals, "campaign_spend", root, "update", upsert, once)
+def campaign_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per campaign over the days that the stream of a root folder has upserted so far."""
+    log = keyed_log.read_log(spark, f"{root}/days", StructType.fromDDL(CAMPAIGN_DAY_SCHEMA))
+    days = keyed_log.latest_row(log, ["campaign_id", "report_date"])
+    sums = [F.sum(c).alias(c) for c in ("spend", "leads", "patients_acquired")]
+    return days.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n_days"), *sums)
 
 
 def campaign_spend_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Final totals per campaign (campaign_id, n_days, spend, leads, patients_acquired)."""
+    """The table of totals per campaign (campaign_id, n_days, spend, leads, patients_acquired)."""
     root = root or run_root(spark, "campaign_spend_stream", data_dir)
     _run(start_campaign_spend(spark, data_dir, root))
-    schema = spark.createDataFrame([], CAMPAIGN_TOTALS_SCHEMA).schema
-    return keyed_log.latest_row(keyed_log.read_log(spark, f"{root}/totals", schema), ["campaign_id"])
+    return write_table(campaign_totals(spark, root), "campaign_spend_totals", source=data_dir)
 
 
 # --- blocked_alert_stream -----------------------------------------------------------
 
-# Hash buckets of task_id in the status history of the alert stream: more buckets
-# let a small batch read less history, at the cost of more files per batch.
-HISTORY_BUCKETS = 16
+TASK_HOUR_SCHEMA = (
+    "task_id long, hour long, starts_blocked boolean, ends_blocked boolean, "
+    "alerts array<struct<event_time: timestamp, event_id: long, new_status: string>>"
+)
 
 
 def start_blocked_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, once: bool = True
 ) -> StreamingQuery:
-    """Alert whenever a task moves into a blocked status.
-
-    Each micro-batch appends its status changes to the status history, then
-    re-evaluates the alerts of the tasks it touched over their history, so a late
-    change re-orders its task correctly; the touched tasks' alert sets replace the
-    earlier ones in the alert table (an empty set is recorded as a marker row). The
-    history is partitioned by a hash bucket of task_id, so a batch reads only the
-    buckets of the tasks it touched.
-    """
-    from carepulse.plans.tasks import blocked_alerts
+    """Find where tasks move into a blocked status.
 
+    The state store holds the status changes of every task and hour. A late change puts only its
+    own hour in order anew: no batch reads earlier changes from files, and a task with a third of
+    all changes is spread over its hours. An hour's first change may follow a blocked one of an
+    earlier hour; :func:`current_alerts` settles that from one small row per hour.
+    """
     root = root or stream_root(spark, "blocked_alert_stream", data_dir)
-    changes = stream_table(spark, data_dir, "task_events").where(col("event_type") == "status_change")
-    changes = changes.select("event_id", "task_id", "event_time", "event_type", "new_status")
-    history_schema = spark.createDataFrame(
-        [], "event_id long, task_id long, event_time timestamp, event_type string, new_status string, bucket int"
-    ).schema
+    changes = F.array_sort(F.collect_set(F.struct("event_time", "event_id", "new_status")))
+
+    def blocked(change: Column) -> Column:
+        return has_any(change["new_status"], "blocked")
+
+    ordered = col("changes")
+    hours = (
+        stream_table(spark, data_dir, "task_events")
+        .where(col("event_type") == "status_change")
+        .groupBy("task_id", F.floor(F.unix_micros("event_time") / HOUR_MICROS).alias("hour"))
+        .agg(changes.alias("changes"))
+        .select(
+            "task_id",
+            "hour",
+            blocked(F.get(ordered, F.lit(0))).alias("starts_blocked"),
+            blocked(F.element_at(ordered, -1)).alias("ends_blocked"),
+            F.filter(ordered, lambda change, i: blocked(change) & ~blocked(F.get(ordered, i - 1))).alias("alerts"),
+        )
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        bucketed = batch.distinct().withColumn("bucket", F.pmod(F.xxhash64("task_id"), F.lit(HISTORY_BUCKETS)))
-        keyed_log.append_batch(bucketed, f"{root}/history", batch_id, partition_by=["bucket"])
-        touched = bucketed.select("task_id", "bucket").distinct()
-        # At most HISTORY_BUCKETS small integers reach the driver.
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        history = (
-            keyed_log.read_log(session, f"{root}/history", history_schema)
-            .where(col("bucket").isin(buckets))
-            .drop(keyed_log.BATCH, "bucket")
-        )
-        touched = touched.select("task_id")
-        alerts = blocked_alerts(history.join(touched, "task_id", "left_semi"))
-        marked = touched.join(alerts, "task_id", "left").select("task_id", "event_id", "event_time", "new_status")
-        keyed_log.append_batch(marked, f"{root}/alerts", batch_id)
+        keyed_log.append_batch(batch, f"{root}/hours", batch_id)
 
-    return _start(changes, "blocked_alerts", root, "append", upsert, once)
+    with _rocksdb_state(spark):
+        return _start(hours, "blocked_alerts", root, "update", upsert, once)
+
+
+def current_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of all changes that the stream of a root folder has read so far."""
+    log = keyed_log.read_log(spark, f"{root}/hours", StructType.fromDDL(TASK_HOUR_SCHEMA))
+    before = F.lag("ends_blocked", 1, False).over(Window.partitionBy("task_id").orderBy("hour"))
+    hours = keyed_log.latest_row(log, ["task_id", "hour"]).withColumn("was_blocked", before)
+    # Only an hour that starts blocked can have a first alert that is none.
+    alerts = F.when(col("starts_blocked") & col("was_blocked"), F.slice("alerts", 2, F.size("alerts"))).otherwise(col("alerts"))
+    return hours.select("task_id", F.explode(alerts).alias("alert")).select(
+        "alert.event_id", "task_id", "alert.event_time", "alert.new_status"
+    )
 
 
 def blocked_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Final alerts (event_id, task_id, event_time, new_status)."""
+    """The table of alerts (event_id, task_id, event_time, new_status)."""
     root = root or run_root(spark, "blocked_alert_stream", data_dir)
     _run(start_blocked_alerts(spark, data_dir, root))
-    schema = spark.createDataFrame(
-        [], "task_id long, event_id long, event_time timestamp, new_status string"
-    ).schema
-    log = keyed_log.read_log(spark, f"{root}/alerts", schema)
-    return (
-        keyed_log.current(log, ["task_id"])
-        .where(col("event_id").isNotNull())
-        .select("event_id", "task_id", "event_time", "new_status")
-    )
+    return write_table(current_alerts(spark, root), "blocked_alerts", source=data_dir)
 
 
 EVENT_DEDUP_STREAM_SQL = "SELECT DISTINCT ON (event_id) * FROM task_events"

@@ -3,8 +3,7 @@
 Each micro-batch writes its rows into its own ``batch_id=<n>`` partition with
 dynamic partition overwrite, so a batch replayed after a failure rewrites exactly
 the same partition and nothing is counted twice. The current table is the row of
-the latest batch for every key (upsert semantics); rows whose value columns are
-all null act as deletions. No row is ever rewritten in place, so a reader never
+the latest batch for every key (upsert semantics). No row is ever rewritten in place, so a reader never
 sees a half-written table.
 """
 
@@ -17,17 +16,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH = "batch_id"
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to its own partition of the log (idempotent).
-
-    ``partition_by`` adds leading partition columns (for example a hash bucket of the
-    key) so readers can prune the log to the part they need.
-    """
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own partition of the log (idempotent)."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*(partition_by or []), BATCH)
+        .partitionBy(BATCH)
         .parquet(root)
     )
 
@@ -44,13 +39,6 @@ def read_log(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
         raise
 
 
-def current(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of the latest batch per key (several rows per key if that batch wrote
-    several), without the batch id."""
-    latest = log.groupBy(*keys).agg(F.max(BATCH).alias("_latest"))
-    return log.join(latest, keys).where(F.col(BATCH) == F.col("_latest")).drop(BATCH, "_latest")
-
-
 def latest_row(log: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the row of its latest batch.
 

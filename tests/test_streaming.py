@@ -106,6 +106,29 @@ def test_late_events_count_when_files_overlap_in_arrival_time(spark, tmp_path):
     assert sorted(r.n for r in counts.collect()) == [1, 1]
 
 
+def test_a_late_change_moves_an_alert(spark, tmp_path):
+    """Changes of one task over two hours and two batches."""
+    hour = dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc)
+
+    def write(name, *rows):
+        changes = [(i, 1, "status_change", hour + dt.timedelta(minutes=m), status) for i, m, status in rows]
+        events = spark.createDataFrame(changes, "event_id long, task_id long, event_type string, event_time timestamp, new_status string")
+        for field in TASK_EVENTS:
+            if field.name not in events.columns:
+                events = events.withColumn(field.name, F.lit(None).cast(field.dataType))
+        events.select(TASK_EVENTS.names).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def alerts():
+        return sorted(r.event_id for r in jobs.blocked_alert_stream(spark, str(tmp_path), root).collect())
+
+    root = jobs.stream_root(spark, "late-alerts", str(tmp_path))
+    write("task_events-1", (1, 5, "Open"), (2, 70, "Blocked: legal"), (3, 80, "blocked"), (3, 80, "blocked"), (4, 90, None), (5, 95, "BLOCKED"))
+    assert alerts() == [2, 5]
+    # Blocked before the second hour began, and open again between 2 and 3.
+    write("task_events-2", (6, 50, "blocked"), (7, 75, "Open"))
+    assert alerts() == [3, 5, 6]
+
+
 def test_latest_row_keeps_the_newest_batch_per_key(spark):
     from carepulse.streaming import keyed_log
 

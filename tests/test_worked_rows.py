@@ -14,7 +14,7 @@ from carepulse.operators.graph import latest_blockers
 from carepulse.plans import audit, loans, mso, tasks, trials
 from carepulse.plans.backtest import ranking_quality
 from carepulse.plans.history import state_periods
-from carepulse.sources import SCHEMAS, read_table, table_location
+from carepulse.sources import SCHEMAS, read_table, stored_table, table_location
 
 D = dt.date
 
@@ -158,7 +158,7 @@ def test_audit_lists_the_rows_to_correct(spark, folder):
     data = folder(**tables)
     got = {(r.table_name, r.column_name): (r.n_missing, r.n_bad) for r in audit.raw_data_audit(spark, data).collect()}
     assert len(got) == 15 and got["practice_leads", "medicare_pct"] == (1, 1) and got["mso_contracts", "churn_probability"] == (1, 0)
-    assert rows(spark.read.parquet(table_location(spark, "raw_data_faults", data))) == [
+    assert rows(stored_table(spark, table_location(spark, "raw_data_faults", data))) == [
         ("mso_contracts", "state", "unknown_state", "N/A", 7),
         ("practice_leads", "medicare_pct", "percent", "45.0", 5),
         ("practice_leads", "state", "unknown_state", "", 6),
