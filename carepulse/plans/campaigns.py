@@ -47,6 +47,38 @@ def campaign_daily_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 CAMPAIGN_DAILY_CLEAN_SQL = CLEAN
 
 
+def campaign_day_anomalies(spark: SparkSession, data_dir: str, limit: float = 3.5) -> DataFrame:
+    """Campaign days whose spend or leads break with the campaign's usual level: outages, runaway
+    ads and typing errors, to be looked at before they enter budgets.
+
+    A day's deviation is its distance from the campaign's median on a log scale, in units of the
+    median distance (times 0.6745, which makes it comparable to a standard deviation). Neither
+    median moves with the outliers. A clean campaign has one row per day, so its window is
+    bounded by the calendar, however many loads it had.
+    """
+    metrics = [F.struct(F.lit(m).alias("metric"), F.nanvl(col(m).cast("double"), F.lit(None)).alias("value")) for m in ("spend", "leads")]
+    days = clean_days(spark, data_dir).select("campaign_id", "report_date", F.explode(F.array(*metrics)).alias("m"))
+    level = F.log(1 + F.greatest(col("value"), F.lit(0.0)))
+    of_campaign = Window.partitionBy("campaign_id", "metric")
+    levels = days.select("campaign_id", "report_date", "m.*").where(col("value").isNotNull()).withColumn("_x", level)
+    usual = levels.withColumn("_m", F.median("_x").over(of_campaign))
+    spread = usual.withColumn("_d", F.median(F.abs(col("_x") - col("_m"))).over(of_campaign)).where(col("_d") > 0)
+    deviation = (0.6745 * (col("_x") - col("_m")) / col("_d")).alias("deviation")
+    found = spread.select("campaign_id", "report_date", "metric", "value", (F.exp("_m") - 1).alias("usual"), deviation)
+    return found.where(F.abs("deviation") > limit)
+
+
+CAMPAIGN_DAY_ANOMALIES_SQL = f"""
+WITH x AS (SELECT campaign_id, report_date, metric, value, ln(1 + greatest(value, 0)) AS x
+           FROM (SELECT campaign_id, report_date, 'spend' AS metric, spend AS value FROM ({CLEAN})
+                 UNION ALL SELECT campaign_id, report_date, 'leads', leads::DOUBLE FROM ({CLEAN})) WHERE value IS NOT NULL),
+m AS (SELECT campaign_id, metric, median(x) AS m FROM x GROUP BY ALL),
+d AS (SELECT campaign_id, metric, m, median(abs(x - m)) AS d FROM x JOIN m USING (campaign_id, metric) GROUP BY ALL)
+SELECT campaign_id, report_date, metric, value, exp(m) - 1 AS usual, 0.6745e0 * (x - m) / d AS deviation
+FROM x JOIN d USING (campaign_id, metric) WHERE d > 0 AND abs(0.6745e0 * (x - m) / d) > 3.5e0
+"""
+
+
 def campaign_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each campaign's clean days, derive unit costs, ROAS and ROI on the totals,
     and write the campaign book keyed by campaign_id."""

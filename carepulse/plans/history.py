@@ -1,14 +1,19 @@
-"""The history of every task's state, so that any past board can be looked up."""
+"""The history of every task's state, to look up any past board and to see how long tasks take."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepulse.functions.dates import CLOSED_WORDS, instant_lit, resolve_cutoff
 from carepulse.functions.numeric import col
+from carepulse.functions.text import group_key, has_any
 from carepulse.operators.running import with_running
 from carepulse.operators.sequence import with_neighbors
 from carepulse.operators.tasks import FIELD_EVENTS
+from carepulse.plans import _sql as q
 from carepulse.sources import read_table, write_table
 
 
@@ -80,3 +85,46 @@ starts AS (SELECT * FROM states WINDOW w AS (PARTITION BY task_id ORDER BY t)
            QUALIFY row_number() OVER w = 1 OR {" OR ".join(f"{f} IS DISTINCT FROM lag({f}) OVER w" for f in FIELD_EVENTS)})
 SELECT task_id, t AS valid_from, lead(t) OVER (PARTITION BY task_id ORDER BY t) AS valid_to, {", ".join(FIELD_EVENTS)} FROM starts
 """
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def task_completion_curve(spark: SparkSession, data_dir: str, as_of: dt.datetime | str = "2026-12-31") -> DataFrame:
+    """How long tasks really take per workstream: the share still open after so many days.
+
+    An average over finished tasks leaves out those that drag on. Here an open task counts as
+    at risk up to its present age (the Kaplan-Meier estimate). A task ends when it is first
+    completed, closed or cancelled, even if reopened later. Tasks are counted per workstream and
+    age before they are ordered, so a window holds a row per day of age.
+    """
+    tasks, events = read_table(spark, data_dir, "tasks"), read_table(spark, data_dir, "task_events")
+    now = instant_lit(resolve_cutoff(spark, as_of))
+    closed_at = F.when(has_any("status", *CLOSED_WORDS), col("valid_from"))
+    spans = state_periods(tasks, events).groupBy("task_id").agg(F.min("valid_from").alias("first"), F.min(closed_at).alias("closed"))
+    known = tasks.select("task_id", "workstream", "created_at").join(spans, "task_id")
+    begun = known.withColumn("start", F.least("created_at", "first")).where(col("start") < now)
+    ended = F.coalesce(col("closed") < now, F.lit(False))
+    micros = F.unix_micros(F.when(ended, col("closed")).otherwise(now)) - F.unix_micros("start")
+    ages = begun.groupBy(group_key("workstream").alias("workstream"), F.floor(micros / DAY_MICROS).cast("int").alias("days"))
+    counts = ages.agg(F.count(F.lit(1)).alias("n"), F.count_if(ended).alias("n_ended"))
+    by_age = Window.partitionBy("workstream").orderBy("days")
+    at_risk = F.sum("n").over(by_age.rowsBetween(0, Window.unboundedFollowing))
+    kept = F.product(1 - col("n_ended") / col("n_at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, 0))
+    curve = counts.withColumn("n_at_risk", at_risk).withColumn("share_open", kept)
+    return curve.where(col("n_ended") > 0).select("workstream", "days", "n_at_risk", "n_ended", "share_open")
+
+
+TASK_COMPLETION_CURVE_SQL = f"""
+WITH p AS (SELECT task_id, min(valid_from) AS first, min(valid_from) FILTER (NOT {q.open_status("status")}) AS closed
+           FROM ({TASK_HISTORY_SQL}) GROUP BY 1),
+s AS (SELECT {q.unknown("workstream")} AS workstream, least(created_at, first) AS a, closed, TIMESTAMPTZ '2026-12-31 00:00:00+00' AS z
+      FROM tasks JOIN p USING (task_id)),
+t AS (SELECT workstream, coalesce(closed < z, false) AS ended,
+             CAST((epoch_us(CASE WHEN closed < z THEN closed ELSE z END) - epoch_us(a)) // {DAY_MICROS} AS INTEGER) AS days
+      FROM s WHERE a < z),
+r AS (SELECT workstream, days, count(*) AS n_ended,
+             (SELECT count(*) FROM t o WHERE o.workstream = t.workstream AND o.days >= t.days) AS n_at_risk
+      FROM t WHERE ended GROUP BY workstream, days)
+SELECT *, product(1 - n_ended / n_at_risk) OVER (PARTITION BY workstream ORDER BY days) AS share_open FROM r
+"""

@@ -115,22 +115,25 @@ FROM q GROUP BY 1, 2
 """
 
 
+def actual_payment() -> Column:
+    """A loan's level monthly payment. A monthly rate above 1 is an annual percent keyed in by mistake."""
+    rate = num("monthly_rate")
+    return pmt(num("principal"), F.when(rate > 1, rate / 1200).otherwise(rate), num("months"))
+
+
 def lead_loan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each financed practice earns enough to carry its actual acquisition loans (today and
     after optimisation), and by how much these exceed the debt planned in the lead book.
 
-    A monthly rate above 1 is an annual percent keyed in by mistake. Loans are summed per lead
-    before they meet the book.
+    Loans are summed per lead before they meet the book.
     """
-    rate = num("monthly_rate")
-    payment = pmt(num("principal"), F.when(rate > 1, rate / 1200).otherwise(rate), num("months"))
     per_lead = (
         read_table(spark, data_dir, "practice_loans")
         .groupBy("lead_id")
         .agg(
             F.count(F.lit(1)).alias("n_loans"),
             F.sum(num("principal")).alias("principal"),
-            (F.sum(payment) * 12).alias("annual_debt_service"),
+            (F.sum(actual_payment()) * 12).alias("annual_debt_service"),
         )
     )
     service = col("annual_debt_service")
@@ -147,11 +150,13 @@ def lead_loan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RATE = f"(CASE WHEN {q.n('monthly_rate')} > 1 THEN {q.n('monthly_rate')} / 1200e0 ELSE {q.n('monthly_rate')} END)"
 
+ACTUAL_PAYMENT_SQL = q.pmt(q.n("principal"), _RATE, q.n("months"))
+
 LEAD_LOAN_COVERAGE_SQL = f"""
 SELECT lead_id, n_loans, principal, s AS annual_debt_service, {q.r(q.n('estimated_ebitda'), 's')} AS current_dscr,
        {q.r('optimized_ebitda', 's')} AS optimized_dscr, principal - debt_required AS excess_debt
 FROM ({LEAD_BOOK_SQL})
 JOIN (SELECT lead_id, count(*) AS n_loans, sum({q.n('principal')}) AS principal,
-             12e0 * sum({q.pmt(q.n('principal'), _RATE, q.n('months'))}) AS s
+             12e0 * sum({ACTUAL_PAYMENT_SQL}) AS s
       FROM practice_loans GROUP BY 1) USING (lead_id)
 """

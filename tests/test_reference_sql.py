@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from carepulse.plans import audit, backtest, campaigns, events, history, leads, loans, mso, places, portfolio, tasks, trials
+from carepulse.plans import acquisition, audit, backtest, campaigns, cash, events, history, leads, loans, mso, places, portfolio, tasks, trials
 from sqlcheck import compare
 
 JOBS = [
@@ -70,6 +70,10 @@ JOBS = [
     (loans.lead_loan_coverage, loans.LEAD_LOAN_COVERAGE_SQL),
     (mso.mso_recurring_revenue, mso.MSO_RECURRING_REVENUE_SQL),
     (audit.raw_data_audit, audit.RAW_DATA_AUDIT_SQL),
+    (acquisition.lead_master, acquisition.LEAD_MASTER_SQL),
+    (campaigns.campaign_day_anomalies, campaigns.CAMPAIGN_DAY_ANOMALIES_SQL),
+    (history.task_completion_curve, history.TASK_COMPLETION_CURVE_SQL),
+    (cash.portfolio_cash_plan, cash.PORTFOLIO_CASH_PLAN_SQL),
 ]
 
 
@@ -79,7 +83,14 @@ def blocked_alerts_job(spark, data_dir):
     return tasks.blocked_alerts(read_table(spark, data_dir, "task_events"))
 
 
-JOBS.append((blocked_alerts_job, tasks.BLOCKED_ALERTS_SQL))
+def merged_loans_job(spark, data_dir):
+    from carepulse.sources import stored_table, table_location
+
+    acquisition.lead_master(spark, data_dir)
+    return stored_table(spark, table_location(spark, "practice_loans_merged", data_dir))
+
+
+JOBS += [(blocked_alerts_job, tasks.BLOCKED_ALERTS_SQL), (merged_loans_job, acquisition.MERGED_LOANS_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
