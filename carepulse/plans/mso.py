@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.numeric import col, num, ratio
+from carepulse.functions.numeric import clamp, col, num, ratio
 from carepulse.functions.text import group_key
 from carepulse.operators.enrichment import CLIENT_COLUMNS, enrich_clients
+from carepulse.operators.risk import quantiles_with_losses
 from carepulse.plans import _sql as q
 from carepulse.sources import read_table, write_table
 
@@ -156,3 +157,30 @@ SELECT CAST(month AS DATE) AS month, count(a) AS n_contracts, coalesce(sum(r), 0
        coalesce((SELECT sum(r) FROM c e WHERE e.b = m.month), 0) AS ended
 FROM m LEFT JOIN c ON a <= month AND month < b GROUP BY m.month
 """
+
+
+def mso_contribution_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far next year's contribution could fall if contracts churn as foretold, per segment and
+    for all contracts (null segment), to size reserves: p05 is a bad year, one in twenty.
+
+    A churn probability above 1 is a percent. Contracts already lost are left out.
+    """
+    stated = num("churn_probability")
+    chance = clamp(F.when(stated > 1, stated / 100).otherwise(stated), 0.0, 1.0)
+    contracts = contract_book(spark, data_dir).where(~F.coalesce(col("churned"), F.lit(False)))
+    parts = contracts.select(
+        F.explode(F.array(group_key("segment"), F.lit(None).cast("string"))).alias("segment"),
+        "contract_id",
+        "ebitda_contribution",
+        chance.alias("chance"),
+    )
+    risk = quantiles_with_losses(parts, "segment", "contract_id", "ebitda_contribution", "chance")
+    return risk.withColumnRenamed("n", "n_contracts")
+
+
+MSO_EXPECTED_CONTRIBUTION_SQL = f"""
+WITH c AS (SELECT {q.unknown('segment')} AS segment, ebitda_contribution AS x,
+                  least(1, greatest(0, CASE WHEN p > 1 THEN p / 100 ELSE p END)) AS p
+           FROM (SELECT *, {q.n('churn_probability')} AS p FROM ({CONTRACT_BOOK_SQL})) WHERE churned IS NOT true)
+SELECT segment, count(*) AS n_contracts, sum(x) AS full, sum(x * (1 - p)) AS expected FROM c GROUP BY GROUPING SETS ((segment), ())
+"""

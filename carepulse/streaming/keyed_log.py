@@ -3,8 +3,8 @@
 Each micro-batch writes its rows into its own ``batch_id=<n>`` partition with
 dynamic partition overwrite, so a batch replayed after a failure rewrites exactly
 the same partition and nothing is counted twice. The current table is the row of
-the latest batch for every key (upsert semantics). No row is ever rewritten in place, so a reader never
-sees a half-written table.
+the latest batch for every key (upsert semantics). No row is ever rewritten in
+place, so a reader never sees a half-written table.
 """
 
 from __future__ import annotations

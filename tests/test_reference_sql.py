@@ -90,6 +90,11 @@ def merged_loans_job(spark, data_dir):
     return stored_table(spark, table_location(spark, "practice_loans_merged", data_dir))
 
 
+def expected_contribution_job(spark, data_dir):
+    return mso.mso_contribution_risk(spark, data_dir).drop("p05", "p50", "p95")
+
+
+JOBS += [(expected_contribution_job, mso.MSO_EXPECTED_CONTRIBUTION_SQL)]
 JOBS += [(blocked_alerts_job, tasks.BLOCKED_ALERTS_SQL), (merged_loans_job, acquisition.MERGED_LOANS_SQL)]
 
 
