@@ -1,4 +1,4 @@
-"""From leads to purchases: one record per practice, and what to buy with a budget."""
+"""From leads to purchases: one record per practice, fair prices, and what to buy with a budget."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from carepulse.functions.numeric import col, num, orelse
+from carepulse.functions.numeric import col, norm, num, orelse, ratio
 from carepulse.functions.text import trim_text
 from carepulse.operators.budget import within_budget
 from carepulse.operators.dedupe import survivor_map
+from carepulse.operators.nearest import nearest_peers
 from carepulse.plans import _sql as q
-from carepulse.plans.leads import LEAD_DEDUPE_SQL, lead_book
+from carepulse.plans.leads import LEAD_BOOK_SQL, LEAD_DEDUPE_SQL, lead_book
 from carepulse.sources import SCHEMAS, read_table, write_table
 
 
@@ -83,3 +84,51 @@ def purchase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquisition_plan(spark: SparkSession, data_dir: str, budget: float = 10_000_000.0) -> DataFrame:
     """Which open practices to buy with a cash budget so that the value gained is greatest."""
     return within_budget(purchase_candidates(spark, data_dir), "lead_id", "cash_required", "gain", budget)
+
+
+def lead_market_value(spark: SparkSession, data_dir: str, peers: int = 10) -> DataFrame:
+    """What each open practice is worth by the multiples paid for the most similar practices already
+    acquired, to tell fair asking prices from inflated ones.
+
+    Practices are similar in margin, revenue and share of Medicare patients, each on the scale that
+    the acquisition score uses. The price is the peers' median multiple times EBITDA.
+    """
+    asking, ebitda = num("asking_price"), num("estimated_ebitda")
+    leads = lead_book(spark, data_dir).select(
+        "lead_id",
+        "acquired",
+        asking.alias("asking"),
+        ebitda.alias("ebitda"),
+        orelse(num("valuation_multiple"), ratio(asking, ebitda)).alias("multiple"),
+        norm(col("ebitda_margin"), 0.05, 0.25).alias("margin"),
+        norm(num("estimated_revenue"), 1e6, 7e6).alias("revenue"),
+        norm(num("medicare_pct"), 0.25, 0.65).alias("medicare"),
+    )
+    place = ["margin", "revenue", "medicare"]
+    sold = leads.where(col("acquired") & (col("multiple") > 0)).select(*place, "lead_id", "multiple")
+    offered = leads.where(col("acquired").isNull())
+    found = nearest_peers(offered, sold, place, "lead_id", peers)
+    prices = found.groupBy(*place).agg(F.count(F.lit(1)).cast("int").alias("n_peers"), F.median("multiple").alias("peer_multiple"))
+    price = col("peer_multiple") * col("ebitda")
+    return offered.join(prices, place, "left").select(
+        "lead_id",
+        F.coalesce("n_peers", F.lit(0)).alias("n_peers"),
+        "peer_multiple",
+        price.alias("market_price"),
+        F.when(col("asking") != 0, col("asking") - price).alias("asking_gap"),
+    )
+
+
+LEAD_MARKET_VALUE_SQL = f"""
+WITH l AS (SELECT lead_id, acquired, {q.n("asking_price")} AS asking, {q.n("estimated_ebitda")} AS ebitda,
+    CASE WHEN {q.n("valuation_multiple")} <> 0 THEN {q.n("valuation_multiple")}
+         ELSE {q.r(q.n("asking_price"), q.n("estimated_ebitda"))} END AS v,
+    {q.norm("ebitda_margin", 0.05, 0.25)} AS a, {q.norm(q.n("estimated_revenue"), 1e6, 7e6)} AS b, {q.norm(q.n("medicare_pct"), 0.25, 0.65)} AS c
+  FROM ({LEAD_BOOK_SQL}) JOIN (SELECT lead_id, medicare_pct FROM practice_leads) USING (lead_id)),
+p AS (SELECT o.lead_id, s.v FROM l o JOIN l s ON o.acquired IS NULL AND s.acquired AND s.v > 0
+      QUALIFY row_number() OVER (PARTITION BY o.lead_id ORDER BY round(abs(o.a - s.a) + abs(o.b - s.b) + abs(o.c - s.c), 6), s.lead_id) <= 10),
+m AS (SELECT lead_id, count(*) AS n, median(v) AS m FROM p GROUP BY 1)
+SELECT lead_id, CAST(coalesce(n, 0) AS INTEGER) AS n_peers, m AS peer_multiple, m * ebitda AS market_price,
+       CASE WHEN asking <> 0 THEN asking - m * ebitda END AS asking_gap
+FROM l LEFT JOIN m USING (lead_id) WHERE acquired IS NULL
+"""

@@ -1,4 +1,4 @@
-"""Purchases within a budget and sums that may lose parts, against plain versions on small rows."""
+"""Purchases within a budget, nearest peers and sums that may lose parts, against plain versions on small rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import random
 import pytest
 
 from carepulse.operators.budget import within_budget
+from carepulse.operators.nearest import nearest_peers
 from carepulse.operators.risk import quantiles_with_losses
 from carepulse.plans.acquisition import acquisition_plan, purchase_candidates
 
@@ -49,6 +50,23 @@ def test_no_purchases_without_items(spark):
     assert within_budget(nothing, "id", "cost", "gain", 5.0).count() == 0
 
 
+def test_nearest_peers_are_exact(spark):
+    """Peers crowd at one place and along an edge; some places are far from all of them."""
+    rng = random.Random(3)
+    crowd = [(0.0, 0.0)] * 15 + [(rng.random() / 20, 0.0) for _ in range(200)] + [(rng.random(), rng.random()) for _ in range(40)]
+    peers = [(x, y, i) for i, (x, y) in enumerate(crowd)]
+    rng.shuffle(peers)
+    places = [(0.0, 0.0), (0.0, 0.0), (1.0, 1.0), (0.031, 0.0), (0.5, 0.01)] + [(rng.random(), rng.random()) for _ in range(20)]
+    rows = spark.createDataFrame(places, "x double, y double")
+    found = nearest_peers(rows, spark.createDataFrame(peers, "x double, y double, id long"), ["x", "y"], "id", 4)
+    wanted = set()
+    for x, y in places:
+        near = sorted((round(abs(x - a) + abs(y - b), 6), i) for a, b, i in peers)[:4]
+        wanted |= {(x, y, i) for _, i in near}
+    got = [tuple(r) for r in found.select("x", "y", "id").collect()]
+    assert len(got) == len(set(got)) and set(got) == wanted
+
+
 def test_quantiles_match_all_outcomes(spark):
     groups = {
         "few": [(100.0, 0.3), (50.0, 0.5), (-20.0, 0.1), (7.0, 0.0), (9.0, 1.0), (30.0, 0.9)],

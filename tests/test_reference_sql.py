@@ -71,6 +71,7 @@ JOBS = [
     (mso.mso_recurring_revenue, mso.MSO_RECURRING_REVENUE_SQL),
     (audit.raw_data_audit, audit.RAW_DATA_AUDIT_SQL),
     (acquisition.lead_master, acquisition.LEAD_MASTER_SQL),
+    (acquisition.lead_market_value, acquisition.LEAD_MARKET_VALUE_SQL),
     (campaigns.campaign_day_anomalies, campaigns.CAMPAIGN_DAY_ANOMALIES_SQL),
     (history.task_completion_curve, history.TASK_COMPLETION_CURVE_SQL),
     (cash.portfolio_cash_plan, cash.PORTFOLIO_CASH_PLAN_SQL),
