@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.numeric import col, num, pmt, ratio
+from carepulse.functions.text import group_key
 from carepulse.operators.reports import debt_service
 from carepulse.plans import _sql as q
 from carepulse.plans.leads import LEAD_BOOK_SQL, lead_book
@@ -35,7 +36,16 @@ def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     previous balance times r and the principal repaid is the payment less interest.
     Loans without a positive term or principal give no rows.
     """
-    loans = read_table(spark, data_dir, "practice_loans").where((col("months") > 0) & (col("principal") > 0))
+    return amortization(repaid_loans(spark, data_dir))
+
+
+def repaid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with a positive term and principal."""
+    return read_table(spark, data_dir, "practice_loans").where((col("months") > 0) & (col("principal") > 0))
+
+
+def amortization(loans: DataFrame, *kept: str) -> DataFrame:
+    """The monthly schedule of `loans`, each row with the loan's `kept` columns."""
     r = num("monthly_rate")
     p = col("principal")
     n = col("months").cast("double")
@@ -44,7 +54,7 @@ def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     payment = F.when(flat, p / n).otherwise(p * r / (F.lit(1.0) - F.pow(F.lit(1.0) + r, -n)))
     base = loans.select(
         "loan_id", p.alias("_p"), r.alias("_r"), n.alias("_n"), payment.alias("payment"), col("months"),
-        flat.alias("_flat"),
+        flat.alias("_flat"), *kept,
     )
     rows = base.select("*", F.explode(F.sequence(F.lit(1), col("months"))).alias("month"))
 
@@ -64,6 +74,7 @@ def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
         interest.alias("interest"),
         principal_paid.alias("principal_paid"),
         (prev - principal_paid).alias("balance"),
+        *kept,
     )
 
 
@@ -75,20 +86,18 @@ def loan_book_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     origination), or the full principal before the first payment. Built from the
     amortization schedule: one row per loan and month, reduced to the last payment
     per (loan, quarter) by a partial aggregate, then summed per lender and quarter.
+    The schedule carries lender and origination along, so it is never joined, and loans
+    are dealt out before they fan out to months, so their schedules stay where they are.
     """
-    from carepulse.functions.text import group_key
-
-    schedule = loan_amortization_schedule(spark, data_dir)
-    loans = read_table(spark, data_dir, "practice_loans").where((col("months") > 0) & (col("principal") > 0))
-    info = loans.select("loan_id", group_key("lender").alias("lender"), "originated_on", "principal")
-    paid = schedule.join(info, "loan_id").select(
-        "loan_id", "lender", F.add_months("originated_on", col("month")).alias("_on"), col("month"), "balance"
-    )
-    opened = info.select(
-        "loan_id", "lender", col("originated_on").alias("_on"), F.lit(0).alias("month"), col("principal").alias("balance")
+    loans = repaid_loans(spark, data_dir).withColumn("lender", group_key("lender")).repartition("loan_id")
+    schedule = amortization(loans, "lender", "originated_on", "principal")
+    paid = F.struct("month", "balance")
+    opened = F.struct(F.lit(0).alias("month"), col("principal").alias("balance"))
+    rows = schedule.select(
+        "loan_id", "lender", "originated_on", F.inline(F.when(col("month") == 1, F.array(opened, paid)).otherwise(F.array(paid)))
     )
-    quarter_end = F.last_day(F.add_months(F.trunc(col("_on"), "quarter"), 2))
-    rows = paid.unionByName(opened).withColumn("quarter_end", quarter_end)
+    quarter_end = F.last_day(F.add_months(F.trunc(F.add_months("originated_on", col("month")), "quarter"), 2))
+    rows = rows.withColumn("quarter_end", quarter_end)
     per_loan = rows.groupBy("lender", "loan_id", "quarter_end").agg(
         F.max_by("balance", "month").alias("_balance")
     )

@@ -121,6 +121,17 @@ def test_enrollment_forecast(spark, folder):
     assert rows(got) == [(0, 30.0, 0.0, False), (1, 28.0, 2.0, True), (2, 31.0, 0.0, False), (3, 0.0, 30.0, True), (4, None, None, None)]
 
 
+def test_loan_maturity_without_broadcasting_schedules(spark, folder):
+    """A small table of loans fans out to many months, which must not be collected for a join."""
+    book = [
+        {"loan_id": 1, "lender": "A", "principal": 800.0, "months": 8, "monthly_rate": 0.0, "originated_on": D(2024, 1, 31)},
+        {"loan_id": 2, "lender": "A", "principal": 90.0, "months": 1, "originated_on": D(2024, 3, 1)},
+    ]
+    got = loans.loan_book_maturity(spark, folder(practice_loans=book))
+    assert "Join" not in got._jdf.queryExecution().toString()
+    assert rows(got) == [("A", D(2024, 3, 31), 2, 690.0), ("A", D(2024, 6, 30), 1, 300.0), ("A", D(2024, 9, 30), 0, 0.0)]
+
+
 def test_loan_coverage(spark, folder):
     leads = [{"lead_id": 1, "estimated_ebitda": 2400.0, "estimated_revenue": 24000.0, "asking_price": 1000.0}, {"lead_id": 2}]
     book = [
