@@ -19,10 +19,10 @@ def nearest_peers(rows: DataFrame, peers: DataFrame, place: list[str], key: str,
     differences, rounded to six decimals; equal distances go by the smaller `key`.
 
     Space is cut into cells, and peers are compared with the places of their own and adjoining cells
-    only. A place is settled when its k-th peer is nearer than a cell is wide, as nothing outside
-    the adjoining cells can be. The rest goes on to cells four times as wide, up to the whole space,
-    so no peer is missed. The first cells get narrower as the peers grow in number. Rows at one place share
-    their search, and of peers at one place only the first k can count.
+    only. Pairs nearer than a cell is wide are all among these; the others are dropped as they are
+    compared, before any sorting. A place with k such pairs is settled. The rest goes on to cells twice
+    as wide, up to the whole space, so no peer is missed. The first cells get narrower as the peers grow
+    in number. Rows at one place share their search, and of peers at one place only the first k can count.
     """
     by_key = Window.partitionBy(*place).orderBy(key)
     peers = written_step(peers.withColumn("_nth", F.row_number().over(by_key)).where(col("_nth") <= k).drop("_nth"))
@@ -30,21 +30,29 @@ def nearest_peers(rows: DataFrame, peers: DataFrame, place: list[str], key: str,
     open_places = written_step(rows.select(*place).distinct())
     nearest = Window.partitionBy(*place).orderBy("_distance", key)
     settled = []
-    for level in range(math.ceil(math.log(max(peers.count(), 1), 16)), -1, -1):
-        width = 4.0**-level
-        cells = [F.floor(col(c) / width) for c in place]
-        spread = peers.select(*others, *[col(c).alias(f"_peer_{c}") for c in place], *[x.alias(f"_cell_{c}") for x, c in zip(cells, place, strict=True)])
-        for c in place:
-            spread = spread.withColumn(f"_cell_{c}", F.explode(F.array(*[col(f"_cell_{c}") + step for step in (-1, 0, 1)])))
-        located = open_places.withColumns({f"_cell_{c}": x for x, c in zip(cells, place, strict=True)})
-        distance = reduce(Column.__add__, [F.abs(col(c) - col(f"_peer_{c}")) for c in place])
-        pairs = located.join(spread, [f"_cell_{c}" for c in place]).withColumn("_distance", F.round(distance, 6))
-        found = pairs.withColumn("_nth", F.row_number().over(nearest)).where(col("_nth") <= k)
-        found = written_step(found.select(*place, *others, "_nth", "_distance"))
-        if level:
-            # A margin for the rounding of distances.
-            done = found.where((col("_nth") == k) & (col("_distance") < width - 1e-6)).select(*place)
-            found = found.join(done, place, "left_semi")
-            open_places = written_step(open_places.join(done, place, "left_anti"))
-        settled.append(found.select(*place, *others))
+    width = 2.0 ** -math.ceil(math.log(max(peers.count(), 1), 4))
+    # No distance reaches the number of columns, so the last width leaves nothing out.
+    while width <= len(place) and not open_places.isEmpty():
+        pairs = pairs_within(open_places, peers, place, width)
+        found = written_step(pairs.withColumn("_nth", F.row_number().over(nearest)).where(col("_nth") <= k))
+        done = found.where(col("_nth") == k).select(*place)
+        settled.append(found.join(done, place, "left_semi").select(*place, *others))
+        open_places = written_step(open_places.join(done, place, "left_anti"))
+        width *= 2
+    pairs = pairs_within(open_places, peers, place, width)
+    settled.append(pairs.withColumn("_nth", F.row_number().over(nearest)).where(col("_nth") <= k).select(*place, *others))
     return reduce(DataFrame.unionByName, settled)
+
+
+def pairs_within(places: DataFrame, peers: DataFrame, place: list[str], width: float) -> DataFrame:
+    """Each place with every peer nearer than `width`: the place, the peer's other columns and _distance."""
+    others = [c for c in peers.columns if c not in place]
+    cells = {f"_cell_{c}": F.floor(col(c) / width) for c in place}
+    spread = peers.select(*others, *[col(c).alias(f"_peer_{c}") for c in place], *[x.alias(c) for c, x in cells.items()])
+    for c in cells:
+        spread = spread.withColumn(c, F.explode(F.array(*[col(c) + step for step in (-1, 0, 1)])))
+    distance = F.round(reduce(Column.__add__, [F.abs(col(c) - col(f"_peer_{c}")) for c in place]), 6)
+    # The copies for adjoining cells are many times the peers that the planner sees: too many to broadcast.
+    pairs = places.withColumns(cells).join(spread.hint("merge"), list(cells))
+    # A margin for the rounding of distances.
+    return pairs.where(distance < width - 1e-6).select(*place, *others, distance.alias("_distance"))

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from carepulse.operators.budget import within_budget
-from carepulse.operators.nearest import nearest_peers
+from carepulse.operators.nearest import nearest_peers, pairs_within
 from carepulse.operators.risk import quantiles_with_losses
 from carepulse.plans.acquisition import acquisition_plan, purchase_candidates
 
@@ -67,6 +67,15 @@ def test_nearest_peers_are_exact(spark):
     assert len(got) == len(set(got)) and set(got) == wanted
 
 
+def test_only_near_pairs_are_kept(spark):
+    """Adjoining cells hold many peers that are farther than a cell is wide; none of these is sorted."""
+    grid = spark.range(1600).selectExpr("id", "(id % 40) / 40D x", "floor(id / 40) / 40D y")
+    pairs = pairs_within(grid.select("x", "y"), grid, ["x", "y"], 0.06)
+    # Two steps of the grid are 0.05: a place, its 4 neighbours and the 8 at two steps.
+    steps = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a) + abs(b) <= 2]
+    assert pairs.count() == sum((40 - abs(a)) * (40 - abs(b)) for a, b in steps)
+
+
 def test_quantiles_match_all_outcomes(spark):
     groups = {
         "few": [(100.0, 0.3), (50.0, 0.5), (-20.0, 0.1), (7.0, 0.0), (9.0, 1.0), (30.0, 0.9)],
